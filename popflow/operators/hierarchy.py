@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popflow.operators.pivot import SETTLEMENT_POP_SQL
+from popflow.operators.pivot import SETTLEMENT_POP_LATEST_SQL, SETTLEMENT_POP_SQL
 from popflow.operators.zones import EFFECTIVE_LOOKUPS_CTE, zone_settlement_pop_cte
 from popflow.schemas import MEASURES
 
@@ -130,17 +130,18 @@ LGA_SNAPSHOT_SQL = "SELECT name AS lga_name, code AS lga_code, state_code, geom
 WARD_SNAPSHOT_SQL = "SELECT name AS ward_name, code AS ward_code, lga_code, geom FROM wards"
 
 
-def _level_query(final: str) -> str:
+def level_query(final: str) -> str:
+    """DuckDB query over the level CTEs `zsp`, `zw`, `zl` and `zs_`."""
     return f"WITH {zone_settlement_pop_cte(SETTLEMENT_POP_SQL)},{rollup_ctes()}\n{final}"
 
 
 # DuckDB: zone settlement rows, ward, LGA and state levels, and zone totals,
 # each by joining first and grouping after, straight from the definitions.
-ZONE_SETTLEMENT_POP_SQL = _level_query("SELECT * FROM zsp")
-ZONE_WARD_POP_SQL = _level_query("SELECT * FROM zw")
-ZONE_LGA_POP_SQL = _level_query("SELECT * FROM zl")
-ZONE_STATE_POP_SQL = _level_query("SELECT * FROM zs_")
-ZONE_POPULATION_TOTALS_SQL = _level_query(f"SELECT zone_code, gender, {_sum_list()} FROM zs_ GROUP BY zone_code, gender")
+ZONE_SETTLEMENT_POP_SQL = level_query("SELECT * FROM zsp")
+ZONE_WARD_POP_SQL = level_query("SELECT * FROM zw")
+ZONE_LGA_POP_SQL = level_query("SELECT * FROM zl")
+ZONE_STATE_POP_SQL = level_query("SELECT * FROM zs_")
+ZONE_POPULATION_TOTALS_SQL = level_query(f"SELECT zone_code, gender, {_sum_list()} FROM zs_ GROUP BY zone_code, gender")
 
 # DuckDB: the flattened ward register with left joins.
 WARD_HIERARCHY_SQL = f"""
@@ -151,3 +152,9 @@ LEFT JOIN local_government_areas l ON w.lga_code = l.code
 LEFT JOIN states s ON l.state_code = s.code
 LEFT JOIN bridge b ON w.code = b.ward_code
 """
+
+# DuckDB: zone totals computed from the current pivot instead of the plain one.
+LATEST_ZONE_TOTALS_SQL = (
+    f"WITH {zone_settlement_pop_cte(SETTLEMENT_POP_LATEST_SQL)},{rollup_ctes()}\n"
+    f"SELECT zone_code, gender, {_sum_list()} FROM zs_ GROUP BY zone_code, gender"
+)

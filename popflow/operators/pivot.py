@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import band_condition, round_to_int
+from popflow.operators.revisions import latest_estimates_sql
 from popflow.schemas import ADJUSTED_SOURCES, AGE_BANDS, BAND_COLUMNS, MEASURES, PIVOT_KEYS
 
 ESTIMATE_GROUP = ["global_id", "ward_code", "source", "gender"]
@@ -130,3 +131,10 @@ WITH p AS ({SETTLEMENT_POP_SQL})
 SELECT source, gender, {', '.join(f'CAST(SUM({m}) AS BIGINT) AS {m}' for m in MEASURES)}
 FROM p GROUP BY source, gender
 """
+
+# DuckDB: the pivot over current estimates only.
+SETTLEMENT_POP_LATEST_SQL = settlement_pop_sql(f"({latest_estimates_sql('pop_estimates')})")
+
+# DuckDB: the current pivot as of 2026-05-15 00:00 UTC.
+_DELIVERED_BY_MOMENT = "(SELECT * FROM pop_estimates WHERE loaded_at <= TIMESTAMPTZ '2026-05-15 00:00:00+00')"
+SETTLEMENT_POP_AS_OF_SQL = settlement_pop_sql(f"({latest_estimates_sql(_DELIVERED_BY_MOMENT)})")

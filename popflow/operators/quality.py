@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import is_banded, round_to_int
+from popflow.operators.zones import EFFECTIVE_LOOKUPS_CTE
 
 
 # -- declared constraints ---------------------------------------------------
@@ -317,3 +318,35 @@ SELECT source, count(*) AS rows,
        min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
 FROM pop_estimates GROUP BY source
 """
+
+# DuckDB: exact row counts of wards holding at least one percent of all rows.
+HEAVY_WARDS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM pop_estimates)
+SELECT ward_code, count(*) AS rows, count(*)::DOUBLE / (SELECT n FROM n) AS share
+FROM pop_estimates GROUP BY ward_code HAVING count(*) >= 0.01 * (SELECT n FROM n)
+"""
+
+
+def _dropped_estimates_sql() -> str:
+    return f"""
+WITH {EFFECTIVE_LOOKUPS_CTE},
+r AS (
+  SELECT CASE
+    WHEN e.gender IS NULL OR e.gender = 'MF' THEN 'gender_excluded'
+    WHEN NOT EXISTS (SELECT 1 FROM settlement_areas s WHERE s.global_id = e.global_id) THEN 'no_settlement'
+    WHEN e.ward_code IS NULL OR NOT EXISTS (SELECT 1 FROM bridge b WHERE b.ward_code = e.ward_code) THEN 'no_zone'
+    WHEN NOT EXISTS (SELECT 1 FROM wards w WHERE w.code = e.ward_code) THEN 'no_ward'
+    WHEN NOT EXISTS (SELECT 1 FROM wards w JOIN local_government_areas l ON w.lga_code = l.code
+                     WHERE w.code = e.ward_code) THEN 'no_lga'
+    WHEN NOT EXISTS (SELECT 1 FROM wards w JOIN local_government_areas l ON w.lga_code = l.code
+                     JOIN states st ON l.state_code = st.code WHERE w.code = e.ward_code) THEN 'no_state'
+    ELSE 'kept' END AS reason,
+    CAST(e.value AS INTEGER) AS v
+  FROM pop_estimates e
+)
+SELECT reason, count(*) AS rows, CAST(sum(v) AS BIGINT) AS value_sum FROM r GROUP BY reason
+"""
+
+
+# DuckDB: every estimate row with the first reason it is lost, or kept.
+DROPPED_ESTIMATES_SQL = _dropped_estimates_sql()

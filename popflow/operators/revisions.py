@@ -120,15 +120,20 @@ def mf_consistency(latest: DataFrame, share: float = 0.05) -> DataFrame:
 
 KEY_SQL = "global_id, ward_code, source, gender, age_group_to"
 
-# DuckDB: latest row per natural key (nulls in the key match each other).
-LATEST_ESTIMATES_SQL = f"""
+def latest_estimates_sql(relation: str) -> str:
+    """DuckDB text of the latest row per natural key of an estimates relation."""
+    return f"""
 SELECT {KEY_SQL}, max(value) AS value, max(loaded_at) AS loaded_at
 FROM (
-  SELECT *, max(loaded_at) OVER (PARTITION BY {KEY_SQL}) AS last_at FROM pop_estimates
+  SELECT *, max(loaded_at) OVER (PARTITION BY {KEY_SQL}) AS last_at FROM {relation}
 ) WHERE loaded_at = last_at
 GROUP BY {KEY_SQL}
 """
 
+
+# DuckDB: latest row per natural key (nulls in the key match each other).
+LATEST_ESTIMATES_SQL = latest_estimates_sql("pop_estimates")
+
 # DuckDB: keys delivered more than once.
 DUPLICATE_ESTIMATES_SQL = f"""
 SELECT {KEY_SQL}, count(*) AS rows, count(DISTINCT value) AS distinct_values,
