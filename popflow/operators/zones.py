@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import merged_band
+from popflow.operators.pivot import SETTLEMENT_POP_SQL
 from popflow.schemas import (
     BAND_COLUMNS,
     PIVOT_KEYS,
@@ -227,3 +228,21 @@ p AS ({pivot_sql}),
 zsp AS (SELECT b.zone_code, p.*, s.category, s.geom
         FROM p JOIN bridge b ON p.ward_code = b.ward_code
         JOIN settlement_areas s ON p.global_id = s.global_id)"""
+
+
+def _zone_settlement_pop_fn_sql(zone_code: str) -> str:
+    early = ", ".join(f"p.{b}" for b in BAND_COLUMNS[:14])
+    return f"""
+WITH {EFFECTIVE_LOOKUPS_CTE},
+p AS ({SETTLEMENT_POP_SQL})
+SELECT p.global_id, s.name AS settlement_name, s.ward_code, p.gender, {early},
+       CASE WHEN p.pop70_74 IS NULL AND p.pop75_100 IS NULL THEN NULL
+            ELSE coalesce(p.pop70_74, 0) + coalesce(p.pop75_100, 0) END AS pop70_100,
+       CAST(p.pop_total AS INTEGER) AS pop_total, s.geom
+FROM p JOIN settlement_areas s ON p.global_id = s.global_id
+WHERE p.ward_code IN (SELECT ward_code FROM bridge WHERE zone_code = '{zone_code}')
+"""
+
+
+# DuckDB: the table function for zone NE.
+ZONE_SETTLEMENT_POP_FN_SQL = _zone_settlement_pop_fn_sql("NE")

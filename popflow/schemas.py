@@ -168,3 +168,21 @@ def pivot_schema() -> T.StructType:
     fields += [T.StructField(b, T.IntegerType()) for b in BAND_COLUMNS]
     fields.append(T.StructField("pop_total", T.LongType()))
     return T.StructType(fields)
+
+
+def level_schema(level: str) -> T.StructType:
+    """Schema of a zone level: ``settlement``, ``ward``, ``lga`` or ``state``."""
+    zone = [T.StructField("zone_code", T.StringType())]
+    if level == "settlement":
+        return T.StructType(
+            zone + pivot_schema().fields + [T.StructField("category", T.StringType()), T.StructField("geom", T.BinaryType())]
+        )
+    heads = {
+        "ward": ["ward_code", "ward_name", "lga_code"],
+        "lga": ["lga_code", "lga_name", "state_code"],
+        "state": ["state_code", "state_name"],
+    }[level]
+    fields = zone + [T.StructField(c, T.StringType()) for c in heads + ["gender"]]
+    fields += [T.StructField(m, T.LongType()) for m in MEASURES]
+    fields.append(T.StructField("geom", T.BinaryType()))
+    return T.StructType(fields)

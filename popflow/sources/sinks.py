@@ -24,8 +24,9 @@ overwrite modes on paths this namespace owns.
 
 from __future__ import annotations
 
+import tempfile
+import time
 import uuid
-from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,25 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("output", T.StringType()),
         T.StructField("zone_code", T.StringType()),
         T.StructField("build", T.StringType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("written_at", T.LongType()),
     ]
 )
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: the cluster's ``spark.checkpoint.dir``."""
+    """Shared folder for job outputs: the cluster's ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a folder every executor can reach.
+    Only a local-mode session without the setting gets a fresh folder of its
+    own, recorded in the session so later calls share it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="popflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -75,38 +86,44 @@ class OutputNamespace:
         return f"{self.root}/_completed/{key}"
 
     # -- markers -------------------------------------------------------------
+    # The marker log is append-only: each record says that an output (or one
+    # zone of a level) became complete with a given build, or stopped being
+    # complete because it is about to be rewritten.  The latest record of each
+    # output decides.
     def markers(self) -> dict[tuple[str, str | None], str]:
-        """All completion markers, ``(output, zone) -> build``; one small read."""
+        """Complete outputs, ``(output, zone) -> build``; one small read of the log."""
         try:
-            rows = (
-                self.spark.read.schema(MARKER_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_completed")
-                .collect()
-            )
+            rows = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_completed").collect()
         except AnalysisException:
             return {}
-        return {(r.output, r.zone_code): r.build for r in rows}
+        latest: dict[tuple[str, str | None], tuple[int, bool, str]] = {}
+        for r in rows:
+            key = (r.output, r.zone_code)
+            if key not in latest or r.written_at >= latest[key][0]:
+                latest[key] = (r.written_at, r.complete, r.build)
+        return {k: build for k, (_, complete, build) in latest.items() if complete}
+
+    def _log(self, output: str, entries: list[tuple[str | None, str]], complete: bool) -> None:
+        now = time.time_ns()
+        rows = [(output, zone, build, complete, now) for zone, build in entries]
+        self.spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_completed")
 
     def mark(self, output: str, zone_code: str | None = None, build: str = "") -> None:
         """Record that ``output`` (or one zone of it) is complete."""
-        self.mark_many(output, [(zone_code, build)])
+        self._log(output, [(zone_code, build)], True)
 
-    def mark_many(self, output: str, zones_builds: Iterable[tuple[str | None, str]]) -> None:
-        for zone_code, build in zones_builds:
-            (
-                self.spark.createDataFrame([(output, zone_code, build)], MARKER_SCHEMA)
-                .coalesce(1)
-                .write.mode("overwrite")
-                .json(self._marker_path(output, zone_code))
-            )
+    def unmark(self, output: str, zone_codes: list[str | None]) -> None:
+        """Record that ``output`` (or some of its zones) is about to be rewritten."""
+        self._log(output, [(z, "") for z in zone_codes], False)
 
     # -- plain tables ----------------------------------------------------------
     def write_table(self, df: DataFrame, name: str, refresh: bool = False, done: dict | None = None) -> bool:
         """Write ``df`` as table ``name`` unless a complete copy exists; True if written."""
         done = self.markers() if done is None else done
-        if not refresh and (name, None) in done:
-            return False
+        if (name, None) in done:
+            if not refresh:
+                return False
+            self.unmark(name, [None])
         df.write.mode("overwrite").parquet(self.path(name))
         self.mark(name)
         return True
@@ -117,58 +134,84 @@ class OutputNamespace:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    # -- zone-partitioned levels ----------------------------------------------
-    def write_zone_level(
+    # -- partitioned datasets with per-partition builds -------------------------
+    def write_partitioned(
         self,
         df: DataFrame,
-        level: str,
-        zone_codes: list[str],
+        dataset: str,
+        key: str,
+        values: list[str],
         refresh: bool = False,
         done: dict | None = None,
+        one_file_per_value: bool = False,
     ) -> list[str]:
-        """Write the rows of the listed zones of ``df`` (which has ``zone_code``).
+        """Write the rows of ``df`` whose string column ``key`` is in ``values``.
 
-        Zones already complete are skipped unless ``refresh``.  Returns the
-        zones written.  Zones with no rows are still marked complete, so they
-        read as empty tables.
+        Values already complete are skipped unless ``refresh``.  Returns the
+        values written.  A value with no rows is still marked complete, so it
+        reads as empty.  ``one_file_per_value`` shuffles on ``key`` first so
+        that each value is written by one task as one file.
         """
         done = self.markers() if done is None else done
-        todo = [z for z in zone_codes if refresh or (level, z) not in done]
+        todo = [v for v in values if refresh or (dataset, v) not in done]
         if not todo:
             return []
-        complete_elsewhere = [z for (o, z) in done if o == level and z not in todo]
+        complete_elsewhere = [v for (o, v) in done if o == dataset and v not in todo]
+        previously = [v for v in todo if (dataset, v) in done]
+        if previously:
+            self.unmark(dataset, previously)
         build = new_build_id()
-        rows = df.where(F.col("zone_code").isin(todo)).withColumn("build", F.lit(build))
-        writer = rows.write.partitionBy("zone_code", "build").mode("overwrite")
-        if complete_elsewhere:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(level))
-        self.mark_many(level, [(z, build) for z in todo])
+        rows = df.where(F.col(key).isin(todo)).withColumn("build", F.lit(build))
+        if one_file_per_value:
+            rows = rows.repartition(key)
+        mode = "dynamic" if complete_elsewhere else "static"
+        (
+            rows.write.partitionBy(key, "build")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .parquet(self.path(dataset))
+        )
+        self._log(dataset, [(v, build) for v in todo], True)
         return todo
 
-    def read_zone_level(self, level: str, schema: T.StructType, zone_codes: list[str] | None = None, done: dict | None = None) -> DataFrame:
-        """Rows of the current build of each complete zone of ``level``.
+    def read_partitioned(
+        self, dataset: str, schema: T.StructType, key: str, values: list[str] | None = None, done: dict | None = None
+    ) -> DataFrame:
+        """Rows of the current build of each complete value of ``key``.
 
-        ``schema`` is the level's schema including ``zone_code``; the result
-        has the same columns.  Filters on the partition columns prune the
-        scan to the listed zones' current builds.
+        ``schema`` includes ``key``; the result has its columns.  The filter
+        names only partition columns, so the scan is pruned to the current
+        builds of the requested values.
         """
         done = self.markers() if done is None else done
-        builds = {z: b for (o, z), b in done.items() if o == level and (zone_codes is None or z in zone_codes)}
-        full = T.StructType([f for f in schema.fields if f.name != "zone_code"] + [
-            T.StructField("zone_code", T.StringType()),
-            T.StructField("build", T.StringType()),
-        ])
+        builds: dict[str, list[str]] = {}
+        for (o, v), b in done.items():
+            if o == dataset and v is not None and (values is None or v in values):
+                builds.setdefault(b, []).append(v)
         if not builds:
             return self.spark.createDataFrame([], schema)
+        full = T.StructType(
+            [f for f in schema.fields if f.name != key]
+            + [T.StructField(key, T.StringType()), T.StructField("build", T.StringType())]
+        )
         cond = None
-        for z, b in builds.items():
-            c = (F.col("zone_code") == F.lit(z)) & (F.col("build") == F.lit(b))
+        for b, vs in builds.items():
+            c = (F.col("build") == F.lit(b)) & F.col(key).isin(vs)
             cond = c if cond is None else cond | c
         try:
-            df = self.spark.read.schema(full).parquet(self.path(level))
+            df = self.spark.read.schema(full).parquet(self.path(dataset))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         return df.where(cond).select(*schema.fieldNames())
+
+    def write_zone_level(
+        self, df: DataFrame, level: str, zone_codes: list[str], refresh: bool = False, done: dict | None = None
+    ) -> list[str]:
+        """Write the listed zones of a zone level (a dataset keyed by ``zone_code``)."""
+        return self.write_partitioned(df, level, "zone_code", zone_codes, refresh, done)
+
+    def read_zone_level(
+        self, level: str, schema: T.StructType, zone_codes: list[str] | None = None, done: dict | None = None
+    ) -> DataFrame:
+        """Current rows of the complete zones of a zone level."""
+        return self.read_partitioned(level, schema, "zone_code", zone_codes, done)
