@@ -62,6 +62,8 @@ class PopulationUpdate:
         self.ns = OutputNamespace(spark, out)
 
     # -- steps -----------------------------------------------------------------
+    # Each step reads the marker log once, writes what is missing and logs
+    # the markers of everything it wrote in one append.
     def write_lookups(self, refresh: bool = False) -> None:
         done = self.ns.markers()
         if not refresh and ("zones", None) in done and ("zone_states", None) in done:
@@ -70,19 +72,25 @@ class PopulationUpdate:
             self.spark, read_table(self.spark, self.location, "zones"), read_table(self.spark, self.location, "zone_states")
         )
         # Reloading the zones always reloads their dependant pairs.
-        self.ns.write_table(z, "zones", refresh=refresh, done=done)
-        self.ns.write_table(zs, "zone_states", refresh=refresh or zones_reseeded, done=done)
+        records = self.ns.write_table(z, "zones", refresh, done, defer_marks=True)
+        records += self.ns.write_table(zs, "zone_states", refresh or zones_reseeded, done, defer_marks=True)
+        if records:
+            self.ns.log_many(records)
 
-    def write_snapshots(self, refresh: bool = False) -> None:
+    def write_snapshots(self, refresh: bool = False, tables: list[str] | None = None) -> None:
         done = self.ns.markers()
-        self.ns.write_table(hierarchy.snapshot_states(read_table(self.spark, self.location, "states")), "states", refresh, done)
-        self.ns.write_table(
-            hierarchy.snapshot_lgas(read_table(self.spark, self.location, "local_government_areas")),
-            "local_government_areas",
-            refresh,
-            done,
-        )
-        self.ns.write_table(hierarchy.snapshot_wards(read_table(self.spark, self.location, "wards")), "wards", refresh, done)
+        plans = {
+            "states": lambda: hierarchy.snapshot_states(read_table(self.spark, self.location, "states")),
+            "local_government_areas": lambda: hierarchy.snapshot_lgas(
+                read_table(self.spark, self.location, "local_government_areas")
+            ),
+            "wards": lambda: hierarchy.snapshot_wards(read_table(self.spark, self.location, "wards")),
+        }
+        records = []
+        for name in tables or list(plans):
+            records += self.ns.write_table(plans[name](), name, refresh, done, defer_marks=True)
+        if records:
+            self.ns.log_many(records)
 
     def write_pivot(self, refresh: bool = False) -> None:
         df = pivot.settlement_pop(read_estimates(self.spark, self.location), read_table(self.spark, self.location, "settlement_areas"))
@@ -227,25 +235,25 @@ def zone_tables_one_zone(spark: SparkSession, location: str, zone_codes: list[st
     return job.zone_table_report([c for c in codes if c in ZONE_BUILD_ORDER])
 
 
-def _written(spark: SparkSession, location: str, step: str, table: str) -> DataFrame:
+def _snapshot(spark: SparkSession, location: str, table: str) -> DataFrame:
     job = PopulationUpdate(spark, location, fresh_namespace(spark, table))
-    job.run(until=step)
+    job.write_snapshots(tables=[table])
     return job.ns.read_table(table)
 
 
 def state_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The states register written with the output's column names."""
-    return _written(spark, location, "snapshots", "states")
+    return _snapshot(spark, location, "states")
 
 
 def lga_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The LGA register written with the output's column names."""
-    return _written(spark, location, "snapshots", "local_government_areas")
+    return _snapshot(spark, location, "local_government_areas")
 
 
 def ward_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The ward register written with the output's column names."""
-    return _written(spark, location, "snapshots", "wards")
+    return _snapshot(spark, location, "wards")
 
 
 def effective_zone_seeds(spark: SparkSession, location: str) -> DataFrame:

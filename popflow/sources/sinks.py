@@ -15,11 +15,12 @@ readers take only that build, so:
 * building a few zones never touches the others (dynamic partition
   overwrite writes only the new ``(zone, build)`` partitions);
 * a zone that became empty reads as empty even though old files remain;
-* a rebuild of every zone uses a plain overwrite, which lets Spark replace
-  the whole level folder.
+* a rebuild never removes the build that is current until its replacement
+  is complete, so readers and restarts always find a whole build.
 
-Nothing here deletes files itself; replacing outputs is left to Spark's
-overwrite modes on paths this namespace owns.
+Nothing here deletes files itself.  Plain tables are replaced by Spark's
+overwrite mode (their marker is withdrawn first); superseded builds of
+partitioned datasets stay on disk until the namespace is rebuilt.
 """
 
 from __future__ import annotations
@@ -104,9 +105,24 @@ class OutputNamespace:
         return {k: build for k, (_, complete, build) in latest.items() if complete}
 
     def _log(self, output: str, entries: list[tuple[str | None, str]], complete: bool) -> None:
+        self.log_many([(output, zone, build, complete) for zone, build in entries])
+
+    def log_many(self, records: list[tuple[str, str | None, str, bool]]) -> None:
+        """Append ``(output, zone, build, complete)`` records to the marker log in one write."""
         now = time.time_ns()
-        rows = [(output, zone, build, complete, now) for zone, build in entries]
-        self.spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_completed")
+        # Literal rows built in the JVM: no Python data crosses into Spark.
+        structs = [
+            F.struct(
+                F.lit(o).alias("output"),
+                F.lit(z).cast("string").alias("zone_code"),
+                F.lit(b).alias("build"),
+                F.lit(c).alias("complete"),
+                F.lit(now).cast("long").alias("written_at"),
+            )
+            for o, z, b, c in records
+        ]
+        rows = self.spark.range(1).select(F.inline(F.array(*structs)))
+        rows.write.mode("append").json(f"{self.root}/_completed")
 
     def mark(self, output: str, zone_code: str | None = None, build: str = "") -> None:
         """Record that ``output`` (or one zone of it) is complete."""
@@ -117,16 +133,26 @@ class OutputNamespace:
         self._log(output, [(z, "") for z in zone_codes], False)
 
     # -- plain tables ----------------------------------------------------------
-    def write_table(self, df: DataFrame, name: str, refresh: bool = False, done: dict | None = None) -> bool:
-        """Write ``df`` as table ``name`` unless a complete copy exists; True if written."""
+    def write_table(
+        self, df: DataFrame, name: str, refresh: bool = False, done: dict | None = None, defer_marks: bool = False
+    ) -> list[tuple[str, str | None, str, bool]]:
+        """Write ``df`` as table ``name`` unless a complete copy exists.
+
+        Returns the marker records of what was written (empty if skipped);
+        they are logged here unless ``defer_marks``.  Rewriting a complete
+        table first withdraws its marker, because the overwrite removes the
+        old copy before the new one is complete.
+        """
         done = self.markers() if done is None else done
         if (name, None) in done:
             if not refresh:
-                return False
+                return []
             self.unmark(name, [None])
         df.write.mode("overwrite").parquet(self.path(name))
-        self.mark(name)
-        return True
+        records = [(name, None, "", True)]
+        if not defer_marks:
+            self.log_many(records)
+        return records
 
     def read_table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -143,36 +169,41 @@ class OutputNamespace:
         values: list[str],
         refresh: bool = False,
         done: dict | None = None,
-        one_file_per_value: bool = False,
-    ) -> list[str]:
+        spread_key: bool = False,
+        defer_marks: bool = False,
+    ) -> tuple[list[str], list[tuple[str, str | None, str, bool]]]:
         """Write the rows of ``df`` whose string column ``key`` is in ``values``.
 
         Values already complete are skipped unless ``refresh``.  Returns the
-        values written.  A value with no rows is still marked complete, so it
-        reads as empty.  ``one_file_per_value`` shuffles on ``key`` first so
-        that each value is written by one task as one file.
+        values written and their marker records (already logged unless
+        ``defer_marks``, in which case the caller logs them together with
+        its own).  A value with no rows is still marked complete, so it reads
+        as empty.  The first write of a dataset replaces its folder; later
+        writes add new ``(value, build)`` partitions beside the current ones,
+        which stay readable until the new markers are logged, so a stop
+        half-way never leaves a value without a complete build.
+        ``spread_key`` asks adaptive execution to rebalance the rows on
+        ``key`` so each value is written as few, evenly sized files.
         """
         done = self.markers() if done is None else done
         todo = [v for v in values if refresh or (dataset, v) not in done]
         if not todo:
-            return []
-        complete_elsewhere = [v for (o, v) in done if o == dataset and v not in todo]
-        previously = [v for v in todo if (dataset, v) in done]
-        if previously:
-            self.unmark(dataset, previously)
+            return [], []
+        anything_complete = any(o == dataset for (o, _) in done)
         build = new_build_id()
         rows = df.where(F.col(key).isin(todo)).withColumn("build", F.lit(build))
-        if one_file_per_value:
-            rows = rows.repartition(key)
-        mode = "dynamic" if complete_elsewhere else "static"
+        if spread_key:
+            rows = rows.hint("rebalance", key)
         (
             rows.write.partitionBy(key, "build")
             .mode("overwrite")
-            .option("partitionOverwriteMode", mode)
+            .option("partitionOverwriteMode", "dynamic" if anything_complete else "static")
             .parquet(self.path(dataset))
         )
-        self._log(dataset, [(v, build) for v in todo], True)
-        return todo
+        records = [(dataset, v, build, True) for v in todo]
+        if not defer_marks:
+            self.log_many(records)
+        return todo, records
 
     def read_partitioned(
         self, dataset: str, schema: T.StructType, key: str, values: list[str] | None = None, done: dict | None = None
@@ -208,7 +239,7 @@ class OutputNamespace:
         self, df: DataFrame, level: str, zone_codes: list[str], refresh: bool = False, done: dict | None = None
     ) -> list[str]:
         """Write the listed zones of a zone level (a dataset keyed by ``zone_code``)."""
-        return self.write_partitioned(df, level, "zone_code", zone_codes, refresh, done)
+        return self.write_partitioned(df, level, "zone_code", zone_codes, refresh, done)[0]
 
     def read_zone_level(
         self, level: str, schema: T.StructType, zone_codes: list[str] | None = None, done: dict | None = None

@@ -39,7 +39,6 @@ from popflow.schemas import ESTIMATES, MEASURES, pivot_schema
 from popflow.sources.sinks import OutputNamespace
 from popflow.sources.tables import conform_estimates, read_table
 
-DEFAULT_BUCKETS = 64
 
 
 def bucket_of(global_id: Column | str, buckets: int) -> Column:
@@ -56,12 +55,14 @@ class IncrementalPivot:
         spark: SparkSession,
         location: str,
         root: str,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
         zone_totals: bool = False,
     ):
         self.spark = spark
         self.location = location
-        self.buckets = buckets
+        # By default one bucket per shuffle partition: the parallelism the
+        # cluster is configured for is also a sensible number of files.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.ns = OutputNamespace(spark, root)
         self.keep_zone_totals = zone_totals
         self._bridge: DataFrame | None = None
@@ -84,23 +85,24 @@ class IncrementalPivot:
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of delivered estimates; False if it was already applied."""
-        if batch_id in self.applied():
+        done = self.ns.markers()
+        if ("applied_batch", batch_id) in done:
             return False
         rows = conform_estimates(batch).withColumn("bucket", bucket_of("global_id", self.buckets))
         (
             rows.withColumn("batch", F.lit(batch_id))
+            .hint("rebalance", "bucket")
             .write.partitionBy("bucket", "batch")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.ns.path("delivered"))
         )
-        touched = [
+        touched = sorted(
             r.bucket
             for r in self.delivered().where(F.col("batch") == F.lit(batch_id)).select("bucket").distinct().collect()
-        ]
-        if touched:
-            self._rebuild(sorted(touched))
-        self.ns.mark("applied_batch", batch_id)
+        )
+        records = self._rebuild(touched, done) if touched else []
+        self.ns.log_many(records + [("applied_batch", batch_id, "", True)])
         return True
 
     def delivered(self) -> DataFrame:
@@ -110,16 +112,30 @@ class IncrementalPivot:
         )
         return self.spark.read.schema(schema).parquet(self.ns.path("delivered"))
 
-    def _rebuild(self, touched: list[str]) -> None:
+    def _rebuild(self, touched: list[str], done: dict) -> list[tuple[str, str | None, str, bool]]:
+        """Recompute the touched buckets from their delivered rows; returns marker records."""
         rows = self.delivered().where(F.col("bucket").isin(touched)).drop("bucket", "batch")
         areas = self.areas().where(bucket_of("global_id", self.buckets).isin(touched))
         fresh = pivot.settlement_pop(revisions.latest_estimates(rows), areas).withColumn(
             "bucket", bucket_of("global_id", self.buckets)
         )
-        self.ns.write_partitioned(fresh, "pivot", "bucket", touched, refresh=True, one_file_per_value=True)
+        _, records = self.ns.write_partitioned(
+            fresh, "pivot", "bucket", touched, refresh=True, done=done, spread_key=True, defer_marks=True
+        )
         if self.keep_zone_totals:
-            parts = self._zone_contributions(self.current_pivot(touched, keep_bucket=True))
-            self.ns.write_partitioned(parts, "zone_parts", "bucket", touched, refresh=True)
+            builds = {v: b for (_, v, b, _) in records}
+            new_pivot = self.ns.read_partitioned(
+                "pivot", self._pivot_schema(), "bucket", touched, done={("pivot", v): b for v, b in builds.items()}
+            )
+            _, more = self.ns.write_partitioned(
+                self._zone_contributions(new_pivot), "zone_parts", "bucket", touched, refresh=True, done=done, defer_marks=True
+            )
+            records += more
+        return records
+
+    @staticmethod
+    def _pivot_schema() -> T.StructType:
+        return T.StructType(pivot_schema().fields + [T.StructField("bucket", T.StringType())])
 
     def _zone_contributions(self, pivot_rows: DataFrame) -> DataFrame:
         """Per-bucket zone totals: the bucket rides along inside the zone key through the roll-up."""
@@ -138,8 +154,7 @@ class IncrementalPivot:
 
     # -- reading the maintained results -------------------------------------------------
     def current_pivot(self, buckets: list[str] | None = None, keep_bucket: bool = False) -> DataFrame:
-        schema = T.StructType(pivot_schema().fields + [T.StructField("bucket", T.StringType())])
-        df = self.ns.read_partitioned("pivot", schema, "bucket", buckets)
+        df = self.ns.read_partitioned("pivot", self._pivot_schema(), "bucket", buckets)
         return df if keep_bucket else df.drop("bucket")
 
     def zone_totals(self) -> DataFrame:
