@@ -46,11 +46,13 @@ def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def maintain_pivot(spark: SparkSession, location: str, root: str, zone_totals: bool = False) -> IncrementalPivot:
+def maintain_pivot(
+    spark: SparkSession, location: str, root: str, zone_totals: bool = False, files_per_batch: int | None = None
+) -> IncrementalPivot:
     """Consume the estimates stream into an incrementally maintained pivot under ``root``."""
     store = IncrementalPivot(spark, location, root, zone_totals=zone_totals)
     run_until_caught_up(
-        estimates_stream(spark, location),
+        estimates_stream(spark, location, files_per_batch),
         lambda df, batch_id: store.apply(df, f"s{batch_id:010d}"),
         f"{root}/_stream",
     )
