@@ -35,10 +35,15 @@ def _key_violations(df: DataFrame, cols: list[str], rule: str) -> DataFrame:
 
 
 def _reference_violations(df: DataFrame, col: str, target: DataFrame, target_col: str, rule: str) -> DataFrame:
-    """Rows whose non-null ``col`` has no match in ``target.target_col``."""
+    """Rows whose non-null ``col`` has no match in ``target.target_col``.
+
+    The referencing rows are counted per value first, so a large table is
+    reduced map-side before it meets the referenced keys.
+    """
     keys = target.where(F.col(target_col).isNotNull()).select(F.col(target_col).alias(col)).distinct()
-    orphans = df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _count(orphans, rule)
+    per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_value.join(keys, col, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
 
 
 def check_constraints(
@@ -217,15 +222,24 @@ def dropped_estimates(
         )
     )
     zoned = bridge.select("ward_code").distinct().withColumn("in_zone", F.lit(True))
-    rows = (
-        estimates.select("global_id", "ward_code", "gender", round_to_int("value", value_type).alias("v"))
-        .join(ids, "global_id", "left")
-        .join(zoned, "ward_code", "left")
-        .join(ward_status, "ward_code", "left")
-    )
+    # One row per ward code with every ward-dependent fact.
+    ward_info = zoned.join(ward_status, "ward_code", "full")
     g = F.col("gender")
+    # Estimates are reduced to one row per (settlement, ward, excluded) before
+    # any shuffle, so a hot ward or settlement is pre-aggregated map-side.
+    per_group = (
+        estimates.select(
+            "global_id",
+            "ward_code",
+            (g.isNull() | (g == F.lit("MF"))).alias("excluded"),
+            round_to_int("value", value_type).alias("v"),
+        )
+        .groupBy("global_id", "ward_code", "excluded")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
+    )
+    rows = per_group.join(ids, "global_id", "left").join(ward_info, "ward_code", "left")
     reason = (
-        F.when(g.isNull() | (g == F.lit("MF")), "gender_excluded")
+        F.when(F.col("excluded"), "gender_excluded")
         .when(F.col("has_settlement").isNull(), "no_settlement")
         .when(F.col("in_zone").isNull(), "no_zone")
         .when(F.col("has_ward").isNull(), "no_ward")
@@ -233,7 +247,7 @@ def dropped_estimates(
         .when(~F.col("has_state"), "no_state")
         .otherwise("kept")
     )
-    return rows.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"), F.sum("v").alias("value_sum"))
+    return rows.groupBy(reason.alias("reason")).agg(F.sum("n").alias("rows"), F.sum("v").alias("value_sum"))
 
 
 # DuckDB: constraint violations of the stored tables.
