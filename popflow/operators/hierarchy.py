@@ -53,12 +53,10 @@ def rollup(child: DataFrame, parent: DataFrame, code: str, parent_cols: list[str
     measures (bigint, null when every input is null) and ``geom``.
     """
     sums = child.groupBy("zone_code", "gender", code).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    # Hash the register on its code alone: de-duplicating it then needs no
-    # further shuffle, outlines are never hashed, and a sort-merge join on
-    # the code reuses the same partitioning.
+    # Copies of a register row collapse map-side (partial aggregation), so
+    # even a code repeated very many times never reaches one task whole.
     register = (
         parent.where(F.col(code).isNotNull())
-        .repartition(code)
         .groupBy(*parent_cols)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
