@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from popflow.plans import population
+from popflow.plans import population, sql_functions
+from tests.helpers import bag
 from tests.inputs import golden_tables, uid, write_tables
 
 
@@ -111,3 +112,12 @@ def test_rollup_leakage(spark, golden):
     rows = {(r.zone_code, r.gender): r for r in population.rollup_leakage(spark, golden).collect()}
     ne_m = rows[("NE", "M")]
     assert (ne_m.settlement_total, ne_m.ward_total, ne_m.lga_total, ne_m.state_total, ne_m.lost) == (72, 42, 42, 42, 30)
+
+
+def test_sql_functions(spark, golden):
+    sql_functions.register(spark, golden)
+    row = spark.sql("SELECT zone_wards('NE') AS ne, zone_wards('XX') AS xx").first()
+    assert row.ne == ["W1", "W1", "W2", "W3", "W5"] and row.xx == []
+    from_sql = bag(spark.sql("SELECT * FROM settlement_pop_by_zone('NW')").collect())
+    assert from_sql == bag(population.zone_settlement_pop_fn(spark, golden, "NW").collect())
+    assert spark.sql("SELECT * FROM settlement_pop_by_zone('NW')").columns == population.zone_settlement_pop_fn(spark, golden, "NW").columns
