@@ -180,6 +180,16 @@ def approx_settlement_size_quantiles(spark: SparkSession, location: str, source:
     return reports.approx_settlement_size_quantiles(inputs.settlement_level(spark, location), source)
 
 
+def dependency_ratio_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """Children and elders per 100 working-age people, by zone, state and gender."""
+    return reports.dependency_ratio_by_state(inputs.state_level(spark, location))
+
+
+def under_five_by_ward(spark: SparkSession, location: str) -> DataFrame:
+    """Under-five population per zone and ward, the planning figure for child health campaigns."""
+    return reports.under_five_by_ward(inputs.ward_level(spark, location))
+
+
 def rollup_leakage(spark: SparkSession, location: str) -> DataFrame:
     """Population per zone and gender at each level of the roll-up."""
     s = inputs.settlement_level(spark, location)

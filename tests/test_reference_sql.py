@@ -41,6 +41,8 @@ READ_ONLY = [
     (population.top_settlements_by_state, reports.TOP_SETTLEMENTS_BY_STATE_SQL),
     (population.category_population_by_state, reports.CATEGORY_POPULATION_BY_STATE_SQL),
     (population.rollup_leakage, reports.ROLLUP_LEAKAGE_SQL),
+    (population.dependency_ratio_by_state, reports.DEPENDENCY_RATIO_BY_STATE_SQL),
+    (population.under_five_by_ward, reports.UNDER_FIVE_BY_WARD_SQL),
     (population.ward_bands_long, reports.WARD_BANDS_LONG_SQL),
     (population.source_comparison, reports.SOURCE_COMPARISON_SQL),
     (population.load_monitor, reports.LOAD_MONITOR_SQL),
