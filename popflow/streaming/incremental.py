@@ -9,20 +9,27 @@ later batches.
 
 Storage, all under one output namespace:
 
-``delivered``
-    Every delivered row, partitioned by ``bucket`` (a hash of the settlement
-    id) and ``batch``.  Applying a batch overwrites exactly its own
-    ``batch`` partitions, so replaying a batch after a failure is harmless.
+``current``
+    The current estimates (one row per natural key, the latest delivered),
+    partitioned by ``bucket`` (a hash of the settlement id) and ``build``.
+    A batch merges into the buckets it touches: latest-wins over the
+    bucket's current rows and the batch's rows, which equals latest-wins over
+    everything ever delivered to the bucket because the choice is an
+    associative maximum.  The store therefore grows with the number of
+    distinct keys, not with the number of deliveries.
 ``pivot``
-    The current pivot, partitioned by ``bucket`` and ``build``.  A batch
-    recomputes only the buckets it touched, from their delivered rows, and
-    the completion markers name each bucket's current build.
+    The current pivot, partitioned the same way.  A batch recomputes the
+    buckets it touched from their new current rows.
 ``zone_parts`` (optional)
     Each bucket's contribution to the zone totals.  Every roll-up level is
     a sum, so zone totals are the sums of per-bucket contributions and only
     touched buckets are recomputed.
 ``_completed``
-    The marker log: current builds, and the ids of batches fully applied.
+    The marker log: the current build of every bucket of each dataset, and
+    the ids of batches fully applied.  A batch's new builds and its
+    ``applied`` record are logged together in one write, so a stop before
+    that write leaves the previous builds current and a replay starts from
+    them again.
 
 A batch whose id is already recorded as applied is skipped, so re-applying
 it, or restarting after a stop, changes nothing.
@@ -88,51 +95,59 @@ class IncrementalPivot:
         done = self.ns.markers()
         if ("applied_batch", batch_id) in done:
             return False
-        rows = conform_estimates(batch).withColumn("bucket", bucket_of("global_id", self.buckets))
-        (
-            rows.withColumn("batch", F.lit(batch_id))
-            .hint("rebalance", "bucket")
-            .write.partitionBy("bucket", "batch")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.ns.path("delivered"))
-        )
+        rows = conform_estimates(batch)
+        # At most ``buckets`` values come back: the bounded list of buckets to rewrite.
         touched = sorted(
-            r.bucket
-            for r in self.delivered().where(F.col("batch") == F.lit(batch_id)).select("bucket").distinct().collect()
+            r.bucket for r in rows.select(bucket_of("global_id", self.buckets).alias("bucket")).distinct().collect()
         )
-        records = self._rebuild(touched, done) if touched else []
+        records = self._merge(rows, touched, done) if touched else []
         self.ns.log_many(records + [("applied_batch", batch_id, "", True)])
         return True
 
-    def delivered(self) -> DataFrame:
-        """All delivered rows with their bucket and batch."""
-        schema = T.StructType(
-            ESTIMATES.fields + [T.StructField("bucket", T.StringType()), T.StructField("batch", T.StringType())]
-        )
-        return self.spark.read.schema(schema).parquet(self.ns.path("delivered"))
+    def current_estimates(self, buckets: list[str] | None = None, done: dict | None = None) -> DataFrame:
+        """The current estimates (latest row of each natural key) of the given buckets."""
+        df = self.ns.read_partitioned("current", self._current_schema(), "bucket", buckets, done)
+        return df.drop("bucket")
 
-    def _rebuild(self, touched: list[str], done: dict) -> list[tuple[str, str | None, str, bool]]:
-        """Recompute the touched buckets from their delivered rows; returns marker records."""
-        rows = self.delivered().where(F.col("bucket").isin(touched)).drop("bucket", "batch")
-        areas = self.areas().where(bucket_of("global_id", self.buckets).isin(touched))
-        fresh = pivot.settlement_pop(revisions.latest_estimates(rows), areas).withColumn(
-            "bucket", bucket_of("global_id", self.buckets)
-        )
+    def _merge(self, rows: DataFrame, touched: list[str], done: dict) -> list[tuple[str, str | None, str, bool]]:
+        """Merge ``rows`` into the touched buckets; returns the marker records of the new builds."""
+        merged = revisions.latest_estimates(self.current_estimates(touched, done).unionByName(rows))
         _, records = self.ns.write_partitioned(
+            merged.withColumn("bucket", bucket_of("global_id", self.buckets)),
+            "current",
+            "bucket",
+            touched,
+            refresh=True,
+            done=done,
+            spread_key=True,
+            defer_marks=True,
+        )
+        # Read back what was just written: the pivot starts from stored rows
+        # instead of repeating the merge.
+        current = self.current_estimates(touched, self._builds(records))
+        areas = self.areas().where(bucket_of("global_id", self.buckets).isin(touched))
+        fresh = pivot.settlement_pop(current, areas).withColumn("bucket", bucket_of("global_id", self.buckets))
+        _, more = self.ns.write_partitioned(
             fresh, "pivot", "bucket", touched, refresh=True, done=done, spread_key=True, defer_marks=True
         )
+        records += more
         if self.keep_zone_totals:
-            builds = {v: b for (_, v, b, _) in records}
-            new_pivot = self.ns.read_partitioned(
-                "pivot", self._pivot_schema(), "bucket", touched, done={("pivot", v): b for v, b in builds.items()}
-            )
+            new_pivot = self.ns.read_partitioned("pivot", self._pivot_schema(), "bucket", touched, done=self._builds(more))
             _, more = self.ns.write_partitioned(
                 self._zone_contributions(new_pivot), "zone_parts", "bucket", touched, refresh=True, done=done, defer_marks=True
             )
             records += more
         return records
 
+    @staticmethod
+    def _builds(records: list[tuple[str, str | None, str, bool]]) -> dict[tuple[str, str | None], str]:
+        """Marker records as the ``(dataset, bucket) -> build`` map readers take."""
+        return {(o, v): b for (o, v, b, _) in records}
+
+    @staticmethod
+    def _current_schema() -> T.StructType:
+        return T.StructType(ESTIMATES.fields + [T.StructField("bucket", T.StringType())])
+
     @staticmethod
     def _pivot_schema() -> T.StructType:
         return T.StructType(pivot_schema().fields + [T.StructField("bucket", T.StringType())])

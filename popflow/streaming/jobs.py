@@ -12,6 +12,8 @@ with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,8 @@ from popflow.sources.sinks import fresh_namespace
 from popflow.sources.tables import read_estimates
 from popflow.streaming.incremental import IncrementalPivot
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def estimates_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The delivered estimate files of ``location`` as a stream under the declared schema."""
@@ -139,12 +143,23 @@ def settlement_pop_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def apply_weekly(store: IncrementalPivot, estimates: DataFrame) -> list[str]:
-    """Apply ``estimates`` to ``store`` one calendar week at a time, oldest first."""
-    dated = estimates.withColumn("week", utc_week("loaded_at"))
-    weeks = sorted(r.week for r in dated.select("week").distinct().collect())
+    """Apply ``estimates`` to ``store`` one calendar week at a time, oldest first.
+
+    Each week is selected by a ``loaded_at`` range, which reaches the Parquet
+    scan as a pushed filter, so row groups of other weeks are skipped.
+    """
+    weeks = sorted(r.week for r in estimates.select(utc_week("loaded_at").alias("week")).distinct().collect())
     applied = []
     for week in weeks:
-        batch_id = f"w{week:06d}"
-        if store.apply(dated.where(F.col("week") == F.lit(week)).drop("week"), batch_id):
-            applied.append(batch_id)
+        start, end = week_bounds(week)
+        batch = estimates.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        if store.apply(batch, f"w{week:06d}"):
+            applied.append(f"w{week:06d}")
     return applied
+
+
+def week_bounds(week: int) -> tuple[dt.datetime, dt.datetime]:
+    """First instant of a :func:`utc_week` week and of the week after it."""
+    # Week 0 starts on Monday 1969-12-29, three days before the epoch.
+    start = EPOCH + dt.timedelta(days=7 * week - 3)
+    return start, start + dt.timedelta(days=7)

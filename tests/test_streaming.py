@@ -7,12 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from popflow.operators import hierarchy
+from popflow.functions.columns import utc_week
+from popflow.operators import hierarchy, revisions
 from popflow.plans import inputs, population
-from popflow.schemas import ESTIMATES
+from popflow.schemas import ESTIMATE_KEY, ESTIMATES
 from popflow.sources.tables import read_estimates
 from popflow.streaming.incremental import IncrementalPivot
-from popflow.streaming.jobs import apply_weekly, estimates_stream, load_monitor_parts, maintain_pivot, run_until_caught_up
+from popflow.streaming.jobs import apply_weekly, week_bounds, estimates_stream, load_monitor_parts, maintain_pivot, run_until_caught_up
 from tests.helpers import bag
 from tests.inputs import LOADED, estimate, golden_tables, write_tables
 
@@ -121,3 +122,27 @@ def test_load_monitor_counts_late_rows_in_their_own_day(spark, scratch):
         ).collect()
     }
     assert days == {dt.date(2026, 4, 2): (1, 1, 2), dt.date(2026, 4, 1): (2, 2, 6)}
+
+
+def test_week_bounds_hold_the_week_of_every_instant(spark):
+    moments = [
+        dt.datetime(2026, 4, 5, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),
+        dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc),
+        dt.datetime(1969, 12, 28, 12, tzinfo=dt.timezone.utc),
+        dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc),
+        dt.datetime(2031, 2, 3, 7, 30, tzinfo=dt.timezone.utc),
+    ]
+    df = spark.createDataFrame([(m,) for m in moments], "ts timestamp")
+    for r in df.select("ts", utc_week("ts").alias("w")).collect():
+        start, end = week_bounds(r.w)
+        assert start <= r.ts.astimezone(dt.timezone.utc) < end
+        assert start.weekday() == 0
+
+
+def test_store_keeps_one_current_row_per_key(spark, scratch):
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
+    store = maintain_pivot(spark, loc, os.path.join(scratch, "out"), files_per_batch=1)
+    current = store.current_estimates()
+    assert current.count() == current.select(*ESTIMATE_KEY).distinct().count()
+    expected = revisions.latest_estimates(read_estimates(spark, loc))
+    assert bag(current.select(*ESTIMATES.fieldNames()).collect()) == bag(expected.select(*ESTIMATES.fieldNames()).collect())
