@@ -50,6 +50,13 @@ def settlement_pop_as_of(spark: SparkSession, location: str, moment: dt.datetime
     return pivot.settlement_pop(revisions.latest_estimates(est), inputs.areas(spark, location))
 
 
+def pivot_change_between_deliveries(
+    spark: SparkSession, location: str, before: dt.datetime = AS_OF_MOMENT, after: dt.datetime | None = None
+) -> DataFrame:
+    """Per pivot row, the pivot as of ``before`` and as of ``after`` (default: now), and the change of each band."""
+    return pivot.settlement_pop_change(inputs.estimates(spark, location), inputs.areas(spark, location), before, after)
+
+
 def incomplete_age_profiles(spark: SparkSession, location: str) -> DataFrame:
     """Pivot rows missing one or more age bands."""
     return pivot.incomplete_age_profiles(settlement_pop(spark, location))

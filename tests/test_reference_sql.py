@@ -22,6 +22,7 @@ READ_ONLY = [
     (population.latest_estimates, revisions.LATEST_ESTIMATES_SQL),
     (population.settlement_pop_latest, pivot.SETTLEMENT_POP_LATEST_SQL),
     (population.settlement_pop_as_of, pivot.SETTLEMENT_POP_AS_OF_SQL),
+    (population.pivot_change_between_deliveries, pivot.SETTLEMENT_POP_CHANGE_SQL),
     (population.incomplete_age_profiles, pivot.INCOMPLETE_AGE_PROFILES_SQL),
     (population.national_age_pyramid, pivot.NATIONAL_AGE_PYRAMID_SQL),
     (population.effective_zone_seeds, zones.EFFECTIVE_ZONE_SEEDS_SQL),
