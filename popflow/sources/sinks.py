@@ -25,6 +25,7 @@ partitioned datasets stay on disk until the namespace is rebuilt.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -34,6 +35,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Partition values and build ids that can be named in a path pattern as they are.
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+
 MARKER_SCHEMA = T.StructType(
     [
         T.StructField("output", T.StringType()),
@@ -121,7 +125,7 @@ class OutputNamespace:
             )
             for o, z, b, c in records
         ]
-        rows = self.spark.range(1).select(F.inline(F.array(*structs)))
+        rows = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
         rows.write.mode("append").json(f"{self.root}/_completed")
 
     def mark(self, output: str, zone_code: str | None = None, build: str = "") -> None:
@@ -230,11 +234,30 @@ class OutputNamespace:
             c = (F.col("build") == F.lit(b)) & F.col(key).isin(vs)
             cond = c if cond is None else cond | c
         try:
-            df = self.spark.read.schema(full).parquet(self.path(dataset))
+            df = (
+                self.spark.read.schema(full)
+                .option("basePath", self.path(dataset))
+                .parquet(self._current_paths(dataset, key, builds))
+            )
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         return df.where(cond).select(*schema.fieldNames())
 
+    def _current_paths(self, dataset: str, key: str, builds: dict[str, list[str]]) -> str:
+        """A path pattern covering the current builds only.
+
+        Superseded builds stay on disk, so listing the whole dataset would
+        grow with its history; the pattern names the current build ids (and
+        the requested values) so only their folders are listed.  The row
+        filter still selects the exact ``(value, build)`` pairs.  Values or
+        builds with pattern characters fall back to the whole dataset.
+        """
+        values = sorted({v for vs in builds.values() for v in vs})
+        names = values + list(builds)
+        if not all(_PLAIN_NAME.fullmatch(n) for n in names):
+            return self.path(dataset)
+        return f"{self.path(dataset)}/{key}={{{','.join(values)}}}/build={{{','.join(sorted(builds))}}}"
+
     def write_zone_level(
         self, df: DataFrame, level: str, zone_codes: list[str], refresh: bool = False, done: dict | None = None
     ) -> list[str]:
