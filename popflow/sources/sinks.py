@@ -96,17 +96,21 @@ class OutputNamespace:
     # complete because it is about to be rewritten.  The latest record of each
     # output decides.
     def markers(self) -> dict[tuple[str, str | None], str]:
-        """Complete outputs, ``(output, zone) -> build``; one small read of the log."""
+        """Complete outputs, ``(output, zone) -> build``.
+
+        The log is reduced to its latest record per output in Spark, so what
+        reaches the driver is bounded by the outputs that exist, not by the
+        length of the log's history.
+        """
         try:
-            rows = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_completed").collect()
+            log = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_completed")
+            latest = log.groupBy("output", "zone_code").agg(
+                F.max(F.struct("written_at", "complete", "build")).alias("last")
+            )
+            rows = latest.where(F.col("last.complete")).select("output", "zone_code", "last.build").collect()
         except AnalysisException:
             return {}
-        latest: dict[tuple[str, str | None], tuple[int, bool, str]] = {}
-        for r in rows:
-            key = (r.output, r.zone_code)
-            if key not in latest or r.written_at >= latest[key][0]:
-                latest[key] = (r.written_at, r.complete, r.build)
-        return {k: build for k, (_, complete, build) in latest.items() if complete}
+        return {(r.output, r.zone_code): r.build for r in rows}
 
     def _log(self, output: str, entries: list[tuple[str | None, str]], complete: bool) -> None:
         self.log_many([(output, zone, build, complete) for zone, build in entries])
