@@ -228,7 +228,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
     benchmark's texts cover; ``items`` are the ids of the items they come from,
     as text in order.  ``keep`` names the columns of ``docs`` that the result
     carries (default: all); with ``cut`` the spans are taken out of ``text``.
-    Null texts have no words.  Columns of ``docs`` named like the new ones go.
+    Null texts have no words, a null item id is an empty one.  Columns of ``docs`` named like the new ones go.
 
     The benchmark reaches the executors in blocks of ``ITEMS_AT_ONCE`` items,
     each searched in all documents.
@@ -237,7 +237,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
     docs = docs.drop(*new).withColumns(
         {"n_words": F.lit(0).cast("long"), "word_spans": F.array().cast("array<struct<start:bigint,end:bigint>>"), "items": F.array().cast("array<string>")}
     )
-    items = ((str(r.item_id), r.text) for r in benchmark.select("item_id", "text").toLocalIterator())
+    items = ((r.item_id, r.text) for r in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").toLocalIterator())
     blocks: list[Phrases] = []
     while block := [x for _, x in zip(range(ITEMS_AT_ONCE), items)]:
         blocks.append(phrases(block))

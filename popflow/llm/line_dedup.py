@@ -96,10 +96,11 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A text of fewer lines than a window counts as one window, so short exact
     copies empty out.  Null and empty texts stay as they are.  Rows that share
-    a ``doc_id`` count as one document and don't remove each other.
+    a ``doc_id`` count as one document and don't remove each other; those without
+    one lose only what they repeat themselves.
     """
     spark = docs.sparkSession
-    places = docs.select("doc_id", "text").mapInArrow(_window_rows(window), "window long, doc_id long")
+    places = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_window_rows(window), "window long, doc_id long")
     first = places.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("last_id > first_id")
     later = places.join(first, "window").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("window").alias("earlier_windows"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed", "earlier_windows")]

@@ -46,15 +46,17 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share=TOTAL_SHARE, m
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def mix_copies(docs: DataFrame, **shares) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
+def _spread(doc_id: Column) -> Column:
+    """A document's place among those of its source: 60 bits of hash."""
+    return F.xxhash64(doc_id, F.lit("mix")).bitwiseAND((1 << 60) - 1)
 
-    ``docs`` needs ``doc_id, source, text``.  A null source is a source of its
-    own; a null or empty text has size 0.  Documents with the same id are taken
-    alike.  The result depends on ids and sizes only, so reruns agree.
+
+def mixing_plan(sized: DataFrame, **shares) -> DataFrame:
+    """What the mix takes of each source, from ``source, size, spread`` of all documents.
+
+    A row for each source: its size and target, how often all its documents are
+    taken (``whole``), and the threshold under which they are taken once more.
     """
-    spread = F.xxhash64(F.col("doc_id"), F.lit("mix")).bitwiseAND((1 << 60) - 1)
-    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), spread.alias("spread")), "sized")
     sources = staged(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), **shares), "targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     budgets = sources.withColumn("whole", whole).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
@@ -79,12 +81,29 @@ def mix_copies(docs: DataFrame, **shares) -> DataFrame:
     # The boundary documents join the mix if that brings it nearer to the budget.
     threshold = F.col("low") + F.when(F.col("left") * 2 >= F.col("words"), F.lit(1 << width).cast("long")).otherwise(F.lit(0).cast("long"))
     cuts = edges.select("edge_source", threshold.alias("threshold"))
-    plan = budgets.drop("left").join(cuts, F.col("source").eqNullSafe(F.col("edge_source"))).drop("source")
-    extra = (F.col("spread") < F.col("threshold")).cast("long")
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("edge_source"))).select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
+    return budgets.drop("left").join(cuts, F.col("source").eqNullSafe(F.col("edge_source"))).drop("edge_source")
+
+
+def mix(docs: DataFrame, size: Column | None = None, **shares) -> DataFrame:
+    """``docs`` with ``size, source_size, target, copies``: how often the mix takes each document.
+
+    ``docs`` needs ``doc_id, source`` and, unless ``size`` is given, ``text``,
+    whose words then count.  A null source is a source of its own; a null or
+    empty text has size 0.  Documents with the same id and source are taken
+    alike.  The choice depends on ids and sizes only, so reruns agree.  Columns
+    of ``docs`` named like the new ones are replaced.
+    """
+    size = word_count(F.col("text")) if size is None else size
+    sized = staged(docs.select("source", size.alias("size"), _spread(F.col("doc_id")).alias("spread")), "sized")
+    plan = staged(mixing_plan(sized, **shares), "plan").withColumnRenamed("source", "plan_source")
+    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"))
+    extra = (_spread(F.col("doc.doc_id")) < F.col("threshold")).cast("long")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    return rows.join(plan, F.col("doc.source").eqNullSafe(F.col("plan_source"))).select(*kept, "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """Words that the mix takes from each document of ``documents``."""
     docs = spark.read.parquet(table_path(location, "documents"))
-    return mix_copies(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return mix(sized, F.col("size")).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
