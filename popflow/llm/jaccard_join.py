@@ -6,8 +6,8 @@ matched by the contents of their segments.  Sizes fall into bands, each with its
 own number of segments; a set takes part in its own band and the one below.
 
 What a segment may cost decides how it is used.  An empty one would match
-everything and is skipped; a very common one is skipped where a set has enough
-others.  Where too many are empty, the set also offers each segment with one
+everything and is skipped; the most common ones are skipped where a set has
+enough others.  Where too many are empty, the set also offers each segment with one
 element left out, which tolerates one difference more.  None of this loses a
 pair: the segments left always outnumber the differences.  Candidates are
 verified on the whole sets.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popflow.llm.components import components
@@ -30,9 +30,10 @@ from popflow.sources.tables import table_path
 SHINGLE = 5
 PERCENT = 80  # least similarity, in per cent
 SKETCH = 48  # smallest shingles of a set that show whether it has any neighbour
-COMMON = 16  # a segment shared by more sets than this is a common one
 BROADCAST_IDS = 1_000_000  # up to so many ids are sent to every executor
-PAIRS_A_ROW = 4  # candidate groups are paired off in full up to so many pairs a row
+CELLS = 512  # shingles are counted in so many cells, for a quick look at a pair
+FEW = 16  # sets with a common key that are compared row by row; more of them as matrices
+CHUNK = 2048  # sets with a common key that are compared at once
 
 _BANDS = [1]
 while _BANDS[-1] < 1 << 40:
@@ -89,8 +90,10 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, stop, data, offsets in text_blocks(batch.column("text")):
-            sets = [s.view(np.int64) for s in shingle_sets(data, offsets, SHINGLE)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, stop - begin), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            sets = shingle_sets(data, offsets, SHINGLE)
+            counts = [np.minimum(np.bincount((x >> np.uint64(32)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8).tobytes() for x in sets]
+            columns = [pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())), pa.array([len(x) for x in sets]), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, stop - begin), *columns], ["doc_id", "shingles", "size", "counts"])
 
 
 def _values(column: pa.ListArray) -> Iterator[np.ndarray]:
@@ -122,6 +125,79 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(linked, pa.bool_())) for c in ("a", "b")], ["a", "b"])
 
 
+def _cells(column: pa.Array) -> np.ndarray:
+    """Cell counts of sets as a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, CELLS)
+
+
+def _may_link(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets whose sizes add up to ``sizes`` are similar, with at most ``common`` elements in both."""
+    return 100 * common >= PERCENT * (sizes - common)
+
+
+def _pairs_of_few(group, component, size, cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Likely pairs of rows, and how much they have in common, from small groups that lie together."""
+    found = []
+    for step in range(1, FEW):
+        x = np.flatnonzero((group[:-step] == group[step:]) & (component[:-step] != component[step:]))
+        if len(x):
+            common = np.minimum(cells[x], cells[x + step]).sum(axis=1, dtype=np.int64)
+            x, common = (v[_may_link(common, size[x] + size[x + step])] for v in (x, common))
+            found.append((x, x + step, common))
+    return tuple(np.concatenate(v) for v in zip(*found)) if found else (group[:0],) * 3
+
+
+def _pairs_of_many(component, size, cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same within one large group."""
+    names, counts = np.unique(component, return_counts=True)
+    x = np.flatnonzero(component != names[counts.argmax()])  # each pair has a member outside the largest component
+    common = np.zeros((len(x), len(size)), dtype=np.float32)
+    for least in range(1, int(cells.max()) + 1 if len(x) else 0):
+        reached = (cells >= least).astype(np.float32)
+        common += reached[x] @ reached.T
+    a, b = np.nonzero(_may_link(common, size[x][:, None] + size) & (component[x][:, None] != component))
+    return x[a], b, common[a, b].astype(np.int64)
+
+
+def _likely_pairs(nearest: bool):
+    def pairs_of(rows: pa.Table) -> pa.RecordBatch:
+        group, doc, component, size = (rows.column(c).to_numpy() for c in ("group", "doc_id", "component", "size"))
+        cells = _cells(rows.column("counts"))
+        begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        ends = np.append(begins[1:], len(group))
+        large = ends - begins > FEW
+        few = np.flatnonzero(np.repeat(~large, ends - begins))
+        found = [tuple(few[v] if i < 2 else v for i, v in enumerate(_pairs_of_few(group[few], component[few], size[few], cells[few])))]
+        for a, b in zip(begins[large], ends[large]):
+            x, y, common = _pairs_of_many(component[a:b], size[a:b], cells[a:b])
+            found.append((x + a, y + a, common))
+        x, y, common = (np.concatenate(v) for v in zip(*found))
+        if nearest:  # of each set with each other component
+            order = np.lexsort((-common, component[y], x))
+            x, y = x[order], y[order]
+            first = np.concatenate([[True], (x[1:] != x[:-1]) | (component[y[1:]] != component[y[:-1]])])[: len(x)]
+            x, y = x[first], y[first]
+        pairs = np.unique(np.sort(np.stack([doc[x], doc[y]]), axis=0), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            group = batch.column("group").to_numpy()
+            last = int(np.flatnonzero(np.append(True, group[1:] != group[:-1]))[-1])
+            if last:  # the last group may go on in the next batch
+                yield pairs_of(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+                waiting = []
+            elif waiting and waiting[-1].column("group")[-1].as_py() != group[0]:
+                yield pairs_of(pa.Table.from_batches(waiting))
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield pairs_of(pa.Table.from_batches(waiting))
+
+    return likely_pairs
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the candidate pairs ``a, b`` whose sets are similar enough."""
     first, second = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
@@ -141,49 +217,65 @@ def _with_neighbours(reps: DataFrame) -> DataFrame:
     return elements.join(shared, "element").groupBy("doc_id", "size").agg(F.count("*").alias("n")).where("4 * n >= size").select("doc_id")
 
 
+def _not_too_lonely(sets: DataFrame) -> DataFrame:
+    """The sets of which no more than a fifth of the shingles occur in no other set.
+
+    The others can't be similar to any.
+    """
+    elements = sets.select("doc_id", F.explode("shingles").alias("element"))
+    single = elements.groupBy("element").agg(F.count("*").alias("n"), F.max("doc_id").alias("doc_id")).where("n = 1")
+    lonely = single.groupBy("doc_id").agg(F.count("*").alias("lonely")).join(sets.select("doc_id", "size"), "doc_id")
+    return sets.join(lonely.where(100 * F.col("lonely") > (100 - PERCENT) * F.col("size")), "doc_id", "left_anti")
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Rows ``key, doc_id``: sets with a key in common may be similar, others are not."""
+    """Rows ``key, doc_id``: sets with a key in common may be similar, others are not.
+
+    Similar sets have more than ``spare`` keys in common, so each can leave out
+    its ``spare`` most frequent ones: the rarest that both have stays in both.
+    """
     rows = staged(sets.mapInArrow(_keys, "key long, doc_id long, band long, spare long"), "keys")
     times = rows.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    rows = staged(rows.join(times, "key"), "shared-keys")
-    common = rows.where(F.col("times") > COMMON)
-    needing = common.groupBy("doc_id", "band", "spare").agg(F.count("*").alias("n")).where("n > spare").select("doc_id", "band")
-    return staged(rows.where(F.col("times") <= COMMON).select("key", "doc_id").union(common.join(needing, ["doc_id", "band"]).select("key", "doc_id")), "candidates")
+    place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("times"), "key"))
+    rare = rows.join(times, "key").withColumn("place", place).where("place > spare").select("key", "doc_id")
+    # Some keys have lost all sets but one.
+    return staged(rare.join(rare.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"), "candidates")
+
+
+def _open_pairs(rows: DataFrame, groups: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of sets from different components that have a key in common and may be similar.
+
+    Two sets share at most as many elements as the counts of their cells do.
+    Sets with a common key are compared by these counts inside a task, so only
+    likely pairs become rows.  Those of a very common key are cut into chunks,
+    and each two chunks meet in a task of their own.  With ``nearest``, a set is
+    paired with the likeliest of each other component only.
+    """
+    placed = rows.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    mixed = keys.where("low < high").select("key", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
+    chunk, other = F.pmod(F.hash("doc_id"), F.col("chunks")), F.col("other")
+    meeting = placed.join(mixed, "key").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+    meeting = meeting.select(F.xxhash64("key", F.least(chunk, other), F.greatest(chunk, other)).alias("group"), "doc_id", "component")
+    counted = meeting.join(sets.select("doc_id", "size", "counts"), "doc_id")
+    return counted.repartition("group").sortWithinPartitions("group").mapInArrow(_likely_pairs(nearest), "a long, b long").distinct()
 
 
 def link_components(sets: DataFrame) -> DataFrame:
-    """``node, component`` of the sets ``doc_id, shingles`` that are similar to another.
+    """``node, component`` of the sets that are similar to another.
 
     First each set is held against the least set it shares a key with, which joins
-    most groups of copies.  Then only keys that sets of different components share
-    matter.  While those are many, one member of each key's rarest component is
-    held against all others and leaves the key; the rest is paired off in full.
+    most groups of copies.  After that only pairs from different components
+    matter: the nearest ones first, then all that are left.
     """
     rows = _candidates(sets)
     least = rows.groupBy("key").agg(F.min("doc_id").alias("b"))
     pairs = rows.join(least, "key").where("doc_id != b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
-    links = staged(verified(pairs, sets), "links")
-    while True:
-        groups = staged(components(links), "components")
-        placed = rows.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("member"))
-        mixed = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.min(F.struct("n", "member")).alias("rarest")).where("n * n > squares AND squares > 0")
-        mixed = staged(mixed.where(F.size(F.array("key")) > 0).select("key", "n", "squares", F.col("rarest.member").alias("member")), "mixed").where("n * n > squares")
-        size = mixed.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2).alias("pairs")).first()
-        if not size.rows:
-            return groups
-        rows = staged(placed.join(mixed.select("key", "member"), "key"), "open")
-        finish = size.pairs <= PAIRS_A_ROW * size.rows
-        if finish:
-            other = rows.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-            pairs = rows.select("key", F.col("doc_id").alias("a"), "component").join(other, "key").where("component < other")
-        else:
-            centre = rows.where("doc_id = member").select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-            pairs = rows.select("key", F.col("doc_id").alias("a"), "component").join(centre, "key").where("component != other")
-        links = staged(verified(pairs.select("a", "b").distinct(), sets).union(groups.toDF("a", "b")), "links")
-        if finish:
-            return components(links)
-        rows = rows.where("doc_id != member").select("key", "doc_id")
+    groups = staged(components(verified(pairs, sets)), "components")
+    for nearest in (True, False):
+        links = verified(_open_pairs(rows, groups, sets, nearest), sets)
+        groups = staged(components(links.union(groups.toDF("a", "b"))), "components")
+    return groups
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -201,8 +293,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = staged(_with_neighbours(profiles.join(alone, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "near")
     wanted = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    sets = staged(texts.mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
-    found = link_components(sets)
+    sets = staged(texts.mapInArrow(_sets, "doc_id long, shingles array<long>, size long, counts binary"), "sets")
+    found = link_components(staged(_not_too_lonely(sets), "sharing-sets"))
     return members.join(found, F.col("rep") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
 
 
