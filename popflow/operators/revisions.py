@@ -25,15 +25,13 @@ from popflow.schemas import ESTIMATE_KEY
 def latest_estimates(estimates: DataFrame) -> DataFrame:
     """One row per natural key: the latest delivered value.
 
-    ``max(struct(loaded_at, value))`` orders by time and then value, with a
-    null value below any number, so it picks the newest row and, among rows
-    delivered together, the greatest value (null only if all are null).
+    Of rows delivered at the same moment the greatest value counts (null only
+    if all are null).  Rows are dealt out by settlement once; both steps, and a
+    pivot of the result, keep to that partitioning.
     """
-    return (
-        estimates.groupBy(*ESTIMATE_KEY)
-        .agg(F.max(F.struct("loaded_at", "value")).alias("latest"))
-        .select(*ESTIMATE_KEY, F.col("latest.value").alias("value"), F.col("latest.loaded_at").alias("loaded_at"))
-    )
+    at_once = estimates.repartition("global_id").groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.max("value").alias("value"))
+    latest = at_once.groupBy(*ESTIMATE_KEY).agg(F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at"))
+    return latest.select(*ESTIMATE_KEY, "value", "loaded_at")
 
 
 def delivered_by(estimates: DataFrame, moment: dt.datetime) -> DataFrame:
@@ -58,44 +56,27 @@ def duplicate_estimates(estimates: DataFrame) -> DataFrame:
 def revision_impact_by_ward(estimates: DataFrame) -> DataFrame:
     """Per estimate ward and source: population first delivered versus current.
 
-    For every revised key (two or more rows) ``first`` is the rounded value of
-    its earliest row and ``current`` that of its latest row (ties at one
-    moment: the greatest value).  Keys whose gender is null or ``'MF'`` are
-    left out, as the pivot leaves them out.
+    Both totals cover every key of the ward and source: ``first`` is the rounded
+    value of a key's earliest row and ``current`` that of its latest row (ties at
+    one moment: the greatest value).  ``revised_keys`` counts the keys with two
+    or more rows; wards and sources without any are left out.  Keys whose gender
+    is null or ``'MF'`` do not count, as in the pivot.
     """
     value_type = estimates.schema["value"].dataType
-    keyed = estimates.where(F.col("gender") != F.lit("MF"))
-    # The earliest row: least loaded_at; among rows delivered together take the
-    # greatest value, nulls last, mirroring the choice of the current row.
-    per_key = keyed.groupBy(*ESTIMATE_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(
-            F.struct(
-                "loaded_at",
-                F.col("value").isNull().alias("missing"),
-                (-F.col("value")).alias("neg"),
-                F.col("value").alias("value"),
-            )
-        ).alias("first"),
-        F.max(F.struct("loaded_at", "value")).alias("last"),
-    )
-    revised = per_key.where(F.col("n") >= 2).select(
-        "ward_code",
-        "source",
-        round_to_int(F.col("first.value"), value_type).alias("first_v"),
-        round_to_int(F.col("last.value"), value_type).alias("current_v"),
+    keyed = estimates.where(F.col("gender") != F.lit("MF")).repartition("global_id")
+    at_once = keyed.groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value"))
+    per_key = at_once.groupBy(*ESTIMATE_KEY).agg(
+        F.sum("n").alias("n"), F.min_by("value", "loaded_at").alias("first"), F.max_by("value", "loaded_at").alias("last")
     )
     return (
-        revised.groupBy("ward_code", "source")
+        per_key.groupBy("ward_code", "source")
         .agg(
-            F.count(F.lit(1)).alias("revised_keys"),
-            F.sum("first_v").alias("first_total"),
-            F.sum("current_v").alias("current_total"),
-        )
-        .withColumn(
-            "change",
-            F.coalesce(F.col("current_total"), F.lit(0)) - F.coalesce(F.col("first_total"), F.lit(0)),
+            F.count_if(F.col("n") >= 2).alias("revised_keys"),
+            F.sum(round_to_int("first", value_type)).alias("first_total"),
+            F.sum(round_to_int("last", value_type)).alias("current_total"),
         )
+        .where(F.col("revised_keys") > 0)
+        .withColumn("change", F.coalesce("current_total", F.lit(0)) - F.coalesce("first_total", F.lit(0)))
     )
 
 
@@ -151,15 +132,15 @@ ranked AS (
   FROM k WINDOW w AS (PARTITION BY {KEY_SQL})
 ),
 per_key AS (
-  SELECT ward_code, source,
+  SELECT ward_code, source, max(n) AS n,
          max(CASE WHEN rf = 1 THEN CAST(value AS INTEGER) END) AS first_v,
          max(CASE WHEN rl = 1 THEN CAST(value AS INTEGER) END) AS current_v
-  FROM ranked WHERE n >= 2 GROUP BY {KEY_SQL}
+  FROM ranked GROUP BY {KEY_SQL}
 )
-SELECT ward_code, source, count(*) AS revised_keys,
+SELECT ward_code, source, count(*) FILTER (n >= 2) AS revised_keys,
        CAST(sum(first_v) AS BIGINT) AS first_total, CAST(sum(current_v) AS BIGINT) AS current_total,
        CAST(coalesce(sum(current_v), 0) - coalesce(sum(first_v), 0) AS BIGINT) AS change
-FROM per_key GROUP BY ward_code, source
+FROM per_key GROUP BY ward_code, source HAVING count(*) FILTER (n >= 2) > 0
 """
 
 # DuckDB: combined-gender estimates far from male plus female.

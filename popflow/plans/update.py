@@ -21,7 +21,8 @@ reads one and :func:`register_zone_views` exposes all of them to SQL.
 
 A stop at any point leaves complete outputs marked and partial ones
 unmarked; the next run rebuilds exactly the unmarked ones.  ``refresh=True``
-rebuilds everything from the current inputs.
+rebuilds everything from the current inputs: all markers go before the first
+output is replaced, so the run after a stopped refresh finishes it.
 """
 
 from __future__ import annotations
@@ -62,22 +63,23 @@ class PopulationUpdate:
         self.ns = OutputNamespace(spark, out)
 
     # -- steps -----------------------------------------------------------------
-    # Each step reads the marker log once, writes what is missing and logs
-    # the markers of everything it wrote in one append.
-    def write_lookups(self, refresh: bool = False) -> None:
+    # Each step reads the marker log once and writes what is missing; each output
+    # is marked as soon as it is written.
+    def write_lookups(self) -> None:
         done = self.ns.markers()
-        if not refresh and ("zones", None) in done and ("zone_states", None) in done:
+        if ("zones", None) in done and ("zone_states", None) in done:
             return
         z, zs, zones_reseeded, _ = zones.effective_zone_seeds(
             self.spark, read_table(self.spark, self.location, "zones"), read_table(self.spark, self.location, "zone_states")
         )
         # Reloading the zones always reloads their dependant pairs.
-        records = self.ns.write_table(z, "zones", refresh, done, defer_marks=True)
-        records += self.ns.write_table(zs, "zone_states", refresh or zones_reseeded, done, defer_marks=True)
-        if records:
-            self.ns.log_many(records)
+        if zones_reseeded and ("zones", None) not in done and ("zone_states", None) in done:
+            self.ns.unmark("zone_states", [None])
+            del done["zone_states", None]
+        self.ns.write_table(z, "zones", done=done)
+        self.ns.write_table(zs, "zone_states", done=done)
 
-    def write_snapshots(self, refresh: bool = False, tables: list[str] | None = None) -> None:
+    def write_snapshots(self, tables: list[str] | None = None) -> None:
         done = self.ns.markers()
         plans = {
             "states": lambda: hierarchy.snapshot_states(read_table(self.spark, self.location, "states")),
@@ -86,15 +88,12 @@ class PopulationUpdate:
             ),
             "wards": lambda: hierarchy.snapshot_wards(read_table(self.spark, self.location, "wards")),
         }
-        records = []
         for name in tables or list(plans):
-            records += self.ns.write_table(plans[name](), name, refresh, done, defer_marks=True)
-        if records:
-            self.ns.log_many(records)
+            self.ns.write_table(plans[name](), name, done=done)
 
-    def write_pivot(self, refresh: bool = False) -> None:
+    def write_pivot(self) -> None:
         df = pivot.settlement_pop(read_estimates(self.spark, self.location), read_table(self.spark, self.location, "settlement_areas"))
-        self.ns.write_table(df, "settlement_pop", refresh)
+        self.ns.write_table(df, "settlement_pop")
 
     def level_frame(self, level: str, zone_codes: list[str]) -> DataFrame:
         """The plan of one zone level, reading its inputs from the namespace."""
@@ -114,21 +113,34 @@ class PopulationUpdate:
     def read_level(self, level: str, zone_codes: list[str] | None = None) -> DataFrame:
         return self.ns.read_zone_level(LEVEL_DATASETS[level], level_schema(level), zone_codes)
 
-    def write_level(self, level: str, zone_codes: list[str], refresh: bool = False) -> list[str]:
-        return self.ns.write_zone_level(self.level_frame(level, zone_codes), LEVEL_DATASETS[level], zone_codes, refresh)
+    def write_level(self, level: str, zone_codes: list[str]) -> list[str]:
+        return self.ns.write_zone_level(self.level_frame(level, zone_codes), LEVEL_DATASETS[level], zone_codes)
+
+    def withdraw(self, zone_codes: list[str]) -> None:
+        """Mark every output of a run over these zones as incomplete, in one write."""
+        outputs = [(name, None) for name in TABLE_OUTPUTS] + [(d, z) for d in LEVEL_DATASETS.values() for z in zone_codes]
+        done = self.ns.markers()
+        records = [(name, zone, "", False) for name, zone in outputs if (name, zone) in done]
+        if records:
+            self.ns.log_many(records)
 
     def run(self, zone_codes: Iterable[str] | None = None, refresh: bool = False, until: str | None = None) -> None:
-        """Run every step (or the steps up to ``until``) for the given zones."""
+        """Run every step (or the steps up to ``until``) for the given zones.
+
+        With ``refresh`` the tables of other zones stay complete as they are.
+        """
         codes = [z for z in (list(zone_codes) if zone_codes is not None else ZONE_BUILD_ORDER) if z in ZONE_BUILD_ORDER]
+        if refresh:
+            self.withdraw(codes)
         for step in STEPS:
             if step == "lookups":
-                self.write_lookups(refresh)
+                self.write_lookups()
             elif step == "snapshots":
-                self.write_snapshots(refresh)
+                self.write_snapshots()
             elif step == "pivot":
-                self.write_pivot(refresh)
+                self.write_pivot()
             elif codes:
-                self.write_level(step, codes, refresh)
+                self.write_level(step, codes)
             if step == until:
                 return
 

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from popflow.schemas import ESTIMATES, INPUT_SCHEMAS
 
 
+OLD_ID = "globalid"
+
+
 def table_path(location: str, name: str) -> str:
     """Path of input table ``name`` under ``location``."""
     return f"{location.rstrip('/')}/{name}.parquet"
@@ -34,35 +37,45 @@ def _checked_cast(c: Column, to: T.DataType, what: str) -> Column:
 def conform_estimates(raw: DataFrame) -> DataFrame:
     """Bring delivered estimate rows to the declared estimates schema.
 
-    Accepts the older id spelling ``globalid`` when ``global_id`` is absent,
-    keeps every row (repeats and nulls included) and never trims or re-cases
-    text.  Numbers stored as text are converted; a value that cannot be read
-    as a number fails the job rather than becoming null.
+    The settlement id may be under ``global_id`` or, in older files,
+    ``globalid``; where both columns exist each row has one of them.  Every row
+    is kept (repeats and nulls included) and no text is trimmed or re-cased.
+    Numbers stored as text are converted; a value that cannot be read as a
+    number fails the job rather than becoming null, as does an absent column.
     """
     cols = set(raw.columns)
-    if "global_id" not in cols and "globalid" in cols:
-        raw = raw.withColumnRenamed("globalid", "global_id")
+    if OLD_ID in cols:
+        old = F.col(OLD_ID)
+        raw = raw.withColumn("global_id", F.coalesce("global_id", old) if "global_id" in cols else old)
+    absent = [f.name for f in ESTIMATES.fields if f.name not in raw.columns]
+    if absent:
+        raise ValueError(f"estimates lack the column {', '.join(absent)}")
     out = []
     for field in ESTIMATES.fields:
-        c = F.col(field.name) if field.name in raw.columns else F.lit(None)
-        source_type = raw.schema[field.name].dataType if field.name in raw.columns else None
-        if source_type == field.dataType:
+        c = F.col(field.name)
+        if raw.schema[field.name].dataType == field.dataType:
             out.append(c.alias(field.name))
-        elif isinstance(field.dataType, (T.DoubleType, T.IntegerType)) and field.name in raw.columns:
+        elif isinstance(field.dataType, (T.DoubleType, T.IntegerType)):
             out.append(_checked_cast(c, field.dataType, field.name).alias(field.name))
         else:
             out.append(c.cast(field.dataType).alias(field.name))
     return raw.select(out)
 
 
+def with_both_ids(schema: T.StructType) -> T.StructType:
+    """``schema`` with both spellings of the settlement id, as files of a folder may differ in it."""
+    return T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in ("global_id", OLD_ID) if c not in schema.fieldNames()])
+
+
 def read_estimates(spark: SparkSession, location: str, name: str = "pop_estimates", file_format: str = "parquet") -> DataFrame:
     """Read delivered estimate files and conform them to the estimates schema.
 
-    The file's own schema is taken from its footer (or header for CSV) so the
-    id spelling can be detected; the conversion itself is lazy.
+    Column types are taken from a file's own footer (or header for CSV); the
+    conversion itself is lazy.
     """
     path = f"{location.rstrip('/')}/{name}.{file_format}" if file_format == "parquet" else f"{location.rstrip('/')}/{name}"
     reader = spark.read.format(file_format)
     if file_format == "csv":
-        reader = reader.option("header", "true")
-    return conform_estimates(reader.load(path))
+        return conform_estimates(reader.option("header", "true").load(path))
+    found = reader.load(path).schema
+    return conform_estimates(spark.read.schema(with_both_ids(found)).format(file_format).load(path))

@@ -25,14 +25,14 @@ Storage, all under one output namespace:
     a sum, so zone totals are the sums of per-bucket contributions and only
     touched buckets are recomputed.
 ``_completed``
-    The marker log: the current build of every bucket of each dataset, and
-    the ids of batches fully applied.  A batch's new builds and its
+    The marker log: the number of buckets, the current build of every bucket of
+    each dataset, and the last batch fully applied from each source of batches.  A batch's new builds and its
     ``applied`` record are logged together in one write, so a stop before
     that write leaves the previous builds current and a replay starts from
     them again.
 
-A batch whose id is already recorded as applied is skipped, so re-applying
-it, or restarting after a stop, changes nothing.
+A batch that is the last one recorded for its source is skipped.  Merging rows
+again is harmless in any case: the latest delivery wins, however often it comes.
 """
 
 from __future__ import annotations
@@ -67,10 +67,14 @@ class IncrementalPivot:
     ):
         self.spark = spark
         self.location = location
-        # By default one bucket per shuffle partition: the parallelism the
-        # cluster is configured for is also a sensible number of files.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.ns = OutputNamespace(spark, root)
+        # Rows are stored by bucket, so a store keeps the number it began with.
+        # That is one bucket per shuffle partition by default: the parallelism the
+        # cluster is configured for is also a sensible number of files.
+        stored = self.ns.markers().get(("buckets", None))
+        self.buckets = int(stored or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        if not stored:
+            self.ns.mark("buckets", build=str(self.buckets))
         self.keep_zone_totals = zone_totals
         self._bridge: DataFrame | None = None
 
@@ -87,13 +91,14 @@ class IncrementalPivot:
         return self._bridge
 
     # -- applying a batch -----------------------------------------------------------
-    def applied(self) -> set[str]:
-        return {v for (o, v) in self.ns.markers() if o == "applied_batch"}
+    def applied(self) -> dict[str, str]:
+        """The last batch applied from each source."""
+        return {v: b for (o, v), b in self.ns.markers().items() if o == "applied_batch"}
 
-    def apply(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of delivered estimates; False if it was already applied."""
+    def apply(self, batch: DataFrame, source: str, batch_id: str) -> bool:
+        """Merge one batch of delivered estimates; False if it was the last one applied from ``source``."""
         done = self.ns.markers()
-        if ("applied_batch", batch_id) in done:
+        if done.get(("applied_batch", source)) == batch_id:
             return False
         rows = conform_estimates(batch)
         # At most ``buckets`` values come back: the bounded list of buckets to rewrite.
@@ -101,7 +106,7 @@ class IncrementalPivot:
             r.bucket for r in rows.select(bucket_of("global_id", self.buckets).alias("bucket")).distinct().collect()
         )
         records = self._merge(rows, touched, done) if touched else []
-        self.ns.log_many(records + [("applied_batch", batch_id, "", True)])
+        self.ns.log_many(records + [("applied_batch", source, batch_id, True)])
         return True
 
     def current_estimates(self, buckets: list[str] | None = None, done: dict | None = None) -> DataFrame:

@@ -21,22 +21,27 @@ from pyspark.sql import types as T
 from popflow.functions.columns import round_to_int, utc_date, utc_week
 from popflow.schemas import ESTIMATES
 from popflow.sources.sinks import fresh_namespace
-from popflow.sources.tables import read_estimates
+from popflow.sources.tables import conform_estimates, read_estimates, with_both_ids
 from popflow.streaming.incremental import IncrementalPivot
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def estimates_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The delivered estimate files of ``location`` as a stream under the declared schema."""
+    """The delivered estimate files of ``location`` as a stream under the declared schema.
+
+    A stream's schema is fixed before its files are seen, so a column that the
+    files lack would read as nulls; the files there at the start are checked.
+    """
+    read_estimates(spark, location)
     # The table may be one file or a folder of files.  A file source anchors
     # partition discovery at a plain path, which must be a folder; naming the
     # table through a one-choice glob and anchoring at the input folder
     # accepts both forms.
-    reader = spark.readStream.schema(ESTIMATES).option("basePath", location)
+    reader = spark.readStream.schema(with_both_ids(ESTIMATES)).option("basePath", location)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{location.rstrip('/')}/{{pop_estimates}}.parquet")
+    return conform_estimates(reader.parquet(f"{location.rstrip('/')}/{{pop_estimates}}.parquet"))
 
 
 def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -57,7 +62,7 @@ def maintain_pivot(
     store = IncrementalPivot(spark, location, root, zone_totals=zone_totals)
     run_until_caught_up(
         estimates_stream(spark, location, files_per_batch),
-        lambda df, batch_id: store.apply(df, f"s{batch_id:010d}"),
+        lambda df, batch_id: store.apply(df, "stream", str(batch_id)),
         f"{root}/_stream",
     )
     return store
@@ -133,9 +138,8 @@ def stream_load_monitor(spark: SparkSession, location: str) -> DataFrame:
 def settlement_pop_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Merge the estimates week by week (UTC calendar weeks of ``loaded_at``) into a stored pivot.
 
-    The list of weeks is one small aggregate; each week's rows are then
-    merged as one batch.  Batches already applied are skipped, so the loop
-    can be rerun after a stop and resumes with the first missing week.
+    Weeks whose rows were all merged before are skipped, so the job can be rerun
+    after a stop, and rerun while a week is still being delivered.
     """
     store = IncrementalPivot(spark, location, fresh_namespace(spark, "upsert"))
     apply_weekly(store, read_estimates(spark, location))
@@ -145,16 +149,19 @@ def settlement_pop_upsert(spark: SparkSession, location: str) -> DataFrame:
 def apply_weekly(store: IncrementalPivot, estimates: DataFrame) -> list[str]:
     """Apply ``estimates`` to ``store`` one calendar week at a time, oldest first.
 
-    Each week is selected by a ``loaded_at`` range, which reaches the Parquet
-    scan as a pushed filter, so row groups of other weeks are skipped.
+    A week is merged again if its rows are not those it had last time, whenever
+    the new ones arrive.  Each week is selected by a ``loaded_at`` range, which
+    reaches the Parquet scan as a pushed filter, so row groups of other weeks are
+    skipped.  Returns the weeks merged.
     """
-    weeks = sorted(r.week for r in estimates.select(utc_week("loaded_at").alias("week")).distinct().collect())
+    digest = F.sum(F.xxhash64(*estimates.columns).cast("decimal(20,0)"))
+    weeks = estimates.groupBy(utc_week("loaded_at").alias("week")).agg(F.concat_ws(":", F.count(F.lit(1)), digest).alias("rows")).collect()
     applied = []
-    for week in weeks:
+    for week, rows in sorted((r.week, r["rows"]) for r in weeks):
         start, end = week_bounds(week)
         batch = estimates.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        if store.apply(batch, f"w{week:06d}"):
-            applied.append(f"w{week:06d}")
+        if store.apply(batch, f"week {week}", rows):
+            applied.append(f"week {week}")
     return applied
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import utc_week
@@ -42,7 +43,7 @@ def _files():
 def test_stream_equals_current_pivot_whatever_the_batches(spark, scratch):
     loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
     store = maintain_pivot(spark, loc, os.path.join(scratch, "out"), files_per_batch=1)
-    assert len(store.applied()) == 3
+    assert store.applied() == {"stream": "2"}
     got = bag(store.current_pivot().collect())
     assert got == bag(population.settlement_pop_latest(spark, loc).collect())
     g1 = store.current_pivot().where((F.col("global_id").endswith("1")) & (F.col("source") == "A") & (F.col("gender") == "M")).first()
@@ -58,7 +59,7 @@ def test_stream_restart_reads_only_new_files(spark, scratch):
         os.path.join(loc, "pop_estimates.parquet")
     )
     store = maintain_pivot(spark, loc, out, files_per_batch=1)
-    assert len(store.applied()) == 3
+    assert store.applied() == {"stream": "2"}
     assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
 
 
@@ -66,9 +67,9 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
     store = IncrementalPivot(spark, loc, os.path.join(scratch, "out"), buckets=4)
     est = read_estimates(spark, loc)
-    assert store.apply(est, "all")
+    assert store.apply(est, "delivery", "1")
     before = bag(store.current_pivot().collect())
-    assert not store.apply(est, "all")
+    assert not store.apply(est, "delivery", "1")
     assert bag(store.current_pivot().collect()) == before
 
 
@@ -92,6 +93,60 @@ def test_weekly_upsert_resumes_and_is_idempotent(spark, scratch):
     assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
 
 
+def test_store_reopened_under_another_partition_count_keeps_its_buckets(spark, scratch):
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
+    root, est = os.path.join(scratch, "out"), read_estimates(spark, loc)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, day in (("4", LOADED), ("7", LATER)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            store = IncrementalPivot(spark, loc, root)
+            store.apply(est.where(F.col("loaded_at") <= F.lit(day)), "delivery", str(day))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert store.buckets == 4
+    assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
+
+
+def test_rows_that_reach_a_merged_week_later_are_merged(spark, scratch):
+    monday, friday = (dt.datetime(2026, 4, d, tzinfo=dt.timezone.utc) for d in (6, 10))
+    week = [[estimate(1, "W1", "A", "M", 4, 10.0, at=monday)], [estimate(1, "W1", "A", "M", 4, 12.0, at=friday), estimate(2, "W2", "A", "F", 9, 4.0, at=friday)]]
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), week)
+    root, est = os.path.join(scratch, "out"), read_estimates(spark, loc)
+    assert len(apply_weekly(IncrementalPivot(spark, loc, root, buckets=4), est.where(F.col("loaded_at") < F.lit(friday)))) == 1
+    store = IncrementalPivot(spark, loc, root, buckets=4)
+    assert len(apply_weekly(store, est)) == 1
+    assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
+
+
+def test_streamed_files_may_spell_the_id_either_way(spark, scratch):
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), _files()[:1])
+    older = spark.createDataFrame(_files()[1], ESTIMATES).withColumnRenamed("global_id", "globalid")
+    older.coalesce(1).write.mode("append").parquet(os.path.join(loc, "pop_estimates.parquet"))
+    assert read_estimates(spark, loc).where("global_id IS NULL").count() == 0
+    store = maintain_pivot(spark, loc, os.path.join(scratch, "out"))
+    assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
+
+
+def test_files_without_a_required_column_fail_by_name(spark, scratch):
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), [])
+    spark.createDataFrame(_files()[0], ESTIMATES).drop("value").write.parquet(os.path.join(loc, "pop_estimates.parquet"))
+    for read in (read_estimates, estimates_stream):
+        with pytest.raises(ValueError, match="value"):
+            read(spark, loc)
+
+
+def test_revision_impact_covers_unrevised_keys(spark):
+    rows = [
+        estimate(1, "W1", "A", "M", 4, 10.0),
+        estimate(1, "W1", "A", "M", 4, 12.0, at=LATER),
+        estimate(1, "W1", "A", "M", 9, 100.0),
+        estimate(2, "W2", "A", "M", 9, 7.0),
+    ]
+    got = revisions.revision_impact_by_ward(spark.createDataFrame(rows, ESTIMATES)).collect()
+    assert [(r.ward_code, r.revised_keys, r.first_total, r.current_total, r.change) for r in got] == [("W1", 1, 110, 112, 2)]
+
+
 def test_streamed_zone_totals_equal_batch_totals(spark, scratch):
     loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
     store = maintain_pivot(spark, loc, os.path.join(scratch, "out"), zone_totals=True, files_per_batch=1)
