@@ -33,7 +33,8 @@ SKETCH = 48  # smallest shingles of a set that show whether it has any neighbour
 BROADCAST_IDS = 1_000_000  # up to so many ids are sent to every executor
 CELLS = 512  # shingles are counted in so many cells, for a quick look at a pair
 FEW = 16  # sets with a common key that are compared row by row; more of them as matrices
-CHUNK = 2048  # sets with a common key that are compared at once
+CHUNK = 1024  # sets with a common key that meet those of another chunk in one task
+AT_ONCE = 256  # of these, rows of a matrix
 
 _BANDS = [1]
 while _BANDS[-1] < 1 << 40:
@@ -150,13 +151,16 @@ def _pairs_of_few(group, component, size, cells) -> tuple[np.ndarray, np.ndarray
 def _pairs_of_many(component, size, cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same within one large group."""
     names, counts = np.unique(component, return_counts=True)
-    x = np.flatnonzero(component != names[counts.argmax()])  # each pair has a member outside the largest component
-    common = np.zeros((len(x), len(size)), dtype=np.float32)
-    for least in range(1, int(cells.max()) + 1 if len(x) else 0):
-        reached = (cells >= least).astype(np.float32)
-        common += reached[x] @ reached.T
-    a, b = np.nonzero(_may_link(common, size[x][:, None] + size) & (component[x][:, None] != component))
-    return x[a], b, common[a, b].astype(np.int64)
+    outside = np.flatnonzero(component != names[counts.argmax()])  # each pair has a member outside the largest component
+    found = [(outside[:0],) * 3]
+    for begin in range(0, len(outside), AT_ONCE):
+        x = outside[begin : begin + AT_ONCE]
+        common = np.zeros((len(x), len(size)), dtype=np.float32)
+        for least in range(1, int(cells[x].max()) + 1):
+            common += (cells[x] >= least).astype(np.float32) @ (cells >= least).astype(np.float32).T
+        a, b = np.nonzero(_may_link(common, size[x][:, None] + size) & (component[x][:, None] != component))
+        found.append((x[a], b, common[a, b].astype(np.int64)))
+    return tuple(np.concatenate(v) for v in zip(*found))
 
 
 def _likely_pairs(nearest: bool):
