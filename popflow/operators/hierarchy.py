@@ -132,9 +132,9 @@ LGA_SNAPSHOT_SQL = "SELECT name AS lga_name, code AS lga_code, state_code, geom
 WARD_SNAPSHOT_SQL = "SELECT name AS ward_name, code AS ward_code, lga_code, geom FROM wards"
 
 
-def level_query(final: str) -> str:
-    """DuckDB query over the level CTEs `zsp`, `zw`, `zl` and `zs_`."""
-    return f"WITH {zone_settlement_pop_cte(SETTLEMENT_POP_SQL)},{rollup_ctes()}\n{final}"
+def level_query(final: str, pivot_sql: str = SETTLEMENT_POP_SQL) -> str:
+    """DuckDB query over the level CTEs `zsp`, `zw`, `zl` and `zs_`, which start from a pivot."""
+    return f"WITH {zone_settlement_pop_cte(pivot_sql)},{rollup_ctes()}\n{final}"
 
 
 # DuckDB: zone settlement rows, ward, LGA and state levels, and zone totals,

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popflow.operators import hierarchy, pivot, quality, reports, revisions, zones
+from popflow.operators import hierarchy, pivot, planning, quality, reports, revisions, zones
 from popflow.plans import inputs
 from popflow.schemas import ADJUSTED_SOURCES
 from popflow.sources.tables import read_table
@@ -192,9 +192,17 @@ def dependency_ratio_by_state(spark: SparkSession, location: str) -> DataFrame:
     return reports.dependency_ratio_by_state(inputs.state_level(spark, location))
 
 
+def planning_population(spark: SparkSession, location: str, labels: list[str] | None = None) -> DataFrame:
+    """Population of every ward, LGA, state and zone by source, each settlement counted once."""
+    registers = [read_table(spark, location, name) for name in ("wards", "local_government_areas", "states")]
+    units = planning.unit_wards(*registers, inputs.bridge(spark, location))
+    standard = planning.standard_estimates(inputs.estimates(spark, location))
+    return planning.planning_population(standard, inputs.areas(spark, location), units, labels or ADJUSTED_SOURCES)
+
+
 def under_five_by_ward(spark: SparkSession, location: str) -> DataFrame:
-    """Under-five population per zone and ward, the planning figure for child health campaigns."""
-    return reports.under_five_by_ward(inputs.ward_level(spark, location))
+    """Children under five per ward and adjusted source, the planning figure for child health campaigns."""
+    return planning.under_five_by_ward(planning_population(spark, location))
 
 
 def rollup_leakage(spark: SparkSession, location: str) -> DataFrame:
@@ -216,21 +224,6 @@ def source_comparison(spark: SparkSession, location: str) -> DataFrame:
     return reports.source_comparison(settlement_pop_latest(spark, location))
 
 
-# -- snapshots (read-only form) ----------------------------------------------
-
-
-def state_snapshot_rows(spark: SparkSession, location: str) -> DataFrame:
-    return hierarchy.snapshot_states(read_table(spark, location, "states"))
-
-
-def lga_snapshot_rows(spark: SparkSession, location: str) -> DataFrame:
-    return hierarchy.snapshot_lgas(read_table(spark, location, "local_government_areas"))
-
-
-def ward_snapshot_rows(spark: SparkSession, location: str) -> DataFrame:
-    return hierarchy.snapshot_wards(read_table(spark, location, "wards"))
-
-
 # -- quality and delivery reports ---------------------------------------------
 
 

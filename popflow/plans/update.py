@@ -27,6 +27,7 @@ output is replaced, so the run after a stopped refresh finishes it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from popflow.functions.columns import zone_slug
-from popflow.operators import hierarchy, pivot, zones
-from popflow.schemas import LEVEL_SUFFIXES, ZONE_BUILD_ORDER, level_schema
-from popflow.sources.sinks import OutputNamespace, fresh_namespace
-from popflow.sources.tables import read_estimates, read_table
+from popflow.operators import hierarchy, pivot, planning, zones
+from popflow.schemas import ADJUSTED_SOURCES, ESTIMATES, INPUT_SCHEMAS, LEVEL_SUFFIXES, ZONE_BUILD_ORDER, level_schema
+from popflow.sources.sinks import OutputNamespace, fresh_namespace, new_build_id
+from popflow.sources.tables import is_database, read_estimates, read_table, table_path
 
 # Dataset name of each zone level inside the output namespace.
 LEVEL_DATASETS: dict[str, str] = {
@@ -49,6 +50,9 @@ LEVEL_DATASETS: dict[str, str] = {
 
 TABLE_OUTPUTS = ["zones", "zone_states", "states", "local_government_areas", "wards", "settlement_pop"]
 
+# The estimates that an update limited to some sources is built from.
+CHOSEN_ESTIMATES = "pop_estimate_adj"
+
 STEPS = ["lookups", "snapshots", "pivot", "settlement", "ward", "lga", "state"]
 
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -57,8 +61,10 @@ REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.Str
 class PopulationUpdate:
     """One update of an output namespace from one input location."""
 
-    def __init__(self, spark: SparkSession, location: str, out: str):
+    def __init__(self, spark: SparkSession, location: str, out: str, sources: Iterable[str] | None = None):
+        """``sources`` limits the update to estimates with these source labels, kept as ``pop_estimate_adj``."""
         self.spark = spark
+        self.sources = sorted(sources) if sources is not None else None
         self.location = location
         self.ns = OutputNamespace(spark, out)
 
@@ -92,7 +98,11 @@ class PopulationUpdate:
             self.ns.write_table(plans[name](), name, done=done)
 
     def write_pivot(self) -> None:
-        df = pivot.settlement_pop(read_estimates(self.spark, self.location), read_table(self.spark, self.location, "settlement_areas"))
+        estimates = read_estimates(self.spark, self.location)
+        if self.sources is not None:
+            self.ns.write_table(pivot.filter_sources(estimates, self.sources), CHOSEN_ESTIMATES)
+            estimates = self.ns.read_table(CHOSEN_ESTIMATES, ESTIMATES)
+        df = pivot.settlement_pop(estimates, read_table(self.spark, self.location, "settlement_areas"))
         self.ns.write_table(df, "settlement_pop")
 
     def level_frame(self, level: str, zone_codes: list[str]) -> DataFrame:
@@ -118,7 +128,7 @@ class PopulationUpdate:
 
     def withdraw(self, zone_codes: list[str]) -> None:
         """Mark every output of a run over these zones as incomplete, in one write."""
-        outputs = [(name, None) for name in TABLE_OUTPUTS] + [(d, z) for d in LEVEL_DATASETS.values() for z in zone_codes]
+        outputs = [(name, None) for name in [*TABLE_OUTPUTS, CHOSEN_ESTIMATES]] + [(d, z) for d in LEVEL_DATASETS.values() for z in zone_codes]
         done = self.ns.markers()
         records = [(name, zone, "", False) for name, zone in outputs if (name, zone) in done]
         if records:
@@ -130,7 +140,12 @@ class PopulationUpdate:
         With ``refresh`` the tables of other zones stay complete as they are.
         """
         codes = [z for z in (list(zone_codes) if zone_codes is not None else ZONE_BUILD_ORDER) if z in ZONE_BUILD_ORDER]
-        if refresh:
+        labels = json.dumps(self.sources)
+        if self.ns.markers().get(("sources", None), "null") != labels:
+            # Tables built from other sources are worth nothing now.
+            self.withdraw(ZONE_BUILD_ORDER)
+            self.ns.mark("sources", build=labels)
+        elif refresh:
             self.withdraw(codes)
         for step in STEPS:
             if step == "lookups":
@@ -176,16 +191,29 @@ class PopulationUpdate:
             out = out.unionByName(p)
         return out
 
+    def table_names(self) -> list[str]:
+        """Outputs that are tables of their own, not zones of a level."""
+        return TABLE_OUTPUTS if self.sources is None else [*TABLE_OUTPUTS, CHOSEN_ESTIMATES]
+
+    def report_with_sums(self) -> DataFrame:
+        """One row per written table: its name, row count and the sum of its ``pop_total``, if it has one."""
+        out = self.zone_table_report()
+        for name in self.table_names():
+            table = self.ns.read_table(name)
+            total = F.sum("pop_total") if "pop_total" in table.columns else F.lit(None)
+            sums = table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("long").alias("pop_total_sum"))
+            out = out.unionByName(sums.select(F.lit(name).alias("table_name"), "row_count", "pop_total_sum"))
+        return out
+
     def report(self) -> DataFrame:
         """One row per written table: its name and row count."""
-        out = self.zone_table_report().select("table_name", "row_count")
-        for name in TABLE_OUTPUTS:
-            out = out.unionByName(
-                self.ns.read_table(name).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-                    F.lit(name).alias("table_name"), "row_count"
-                )
-            )
-        return out
+        return self.report_with_sums().select("table_name", "row_count")
+
+    def register_views(self) -> list[str]:
+        """Make every written table selectable by name in the session's SQL."""
+        for name in self.table_names():
+            self.ns.read_table(name).createOrReplaceTempView(name)
+        return [*self.table_names(), *register_zone_views(self.spark, self.ns.root)]
 
 
 def zone_table(spark: SparkSession, out: str, zone_code: str, level: str) -> DataFrame:
@@ -216,6 +244,24 @@ def population_update_run(spark: SparkSession, location: str) -> DataFrame:
     return job.report()
 
 
+def adjusted_population_update(spark: SparkSession, location: str, labels: Iterable[str] = ADJUSTED_SOURCES) -> DataFrame:
+    """The whole update from adjusted estimates only, read and published as named tables.
+
+    ``location`` is a database, or a folder whose tables are registered in a new
+    one first.  Every written table gets its name in the session's SQL.
+    """
+    if not is_database(spark, location):
+        database = f"population_{new_build_id()}"
+        spark.sql(f"CREATE DATABASE {database}")
+        for name in INPUT_SCHEMAS:
+            spark.catalog.createTable(f"{database}.{name}", path=table_path(location, name), source="parquet")
+        location = database
+    job = PopulationUpdate(spark, location, fresh_namespace(spark, "adjusted"), labels)
+    job.run()
+    job.register_views()
+    return job.report_with_sums()
+
+
 def population_update_resume(spark: SparkSession, location: str) -> DataFrame:
     """An update stopped after the settlement level, then restarted to the end."""
     job = PopulationUpdate(spark, location, fresh_namespace(spark, "resume"))
@@ -275,6 +321,48 @@ def effective_zone_seeds(spark: SparkSession, location: str) -> DataFrame:
     return zones.zone_seed_report(job.ns.read_table("zones"), job.ns.read_table("zone_states"))
 
 
+def standard_estimates(spark: SparkSession, location: str) -> DataFrame:
+    """Write the clean estimates, and the rejected ones with their reason; the clean ones."""
+    ns = OutputNamespace(spark, fresh_namespace(spark, "standard"))
+    estimates = read_estimates(spark, location)
+    ns.write_table(planning.standard_estimates(estimates), "standard_estimates")
+    ns.write_table(planning.rejected_estimates(estimates), "rejected_estimates")
+    return ns.read_table("standard_estimates")
+
+
+def settlement_pop(spark: SparkSession, location: str) -> DataFrame:
+    """The settlement pivot written as table ``settlement_pop``."""
+    job = PopulationUpdate(spark, location, fresh_namespace(spark, "pivot"))
+    job.write_pivot()
+    return job.ns.read_table("settlement_pop")
+
+
+def _zone_level(spark: SparkSession, location: str, level: str) -> DataFrame:
+    job = PopulationUpdate(spark, location, fresh_namespace(spark, level))
+    job.run(until=level)
+    return job.read_level(level)
+
+
+def zone_settlement_pop(spark: SparkSession, location: str) -> DataFrame:
+    """The settlement tables of all zones, written and read back as one."""
+    return _zone_level(spark, location, "settlement")
+
+
+def zone_ward_pop(spark: SparkSession, location: str) -> DataFrame:
+    """The ward tables of all zones, written and read back as one."""
+    return _zone_level(spark, location, "ward")
+
+
+def zone_lga_pop(spark: SparkSession, location: str) -> DataFrame:
+    """The LGA tables of all zones, written and read back as one."""
+    return _zone_level(spark, location, "lga")
+
+
+def zone_state_pop(spark: SparkSession, location: str) -> DataFrame:
+    """The state tables of all zones, written and read back as one."""
+    return _zone_level(spark, location, "state")
+
+
 def estimates_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Load delivered estimates under the declared schema and write the estimates table."""
     ns = OutputNamespace(spark, fresh_namespace(spark, "ingest"))
@@ -320,5 +408,20 @@ UNION ALL SELECT 'settlement_pop', count(*) FROM p
 """
 )
 
+# DuckDB: the 31 tables of an update from adjusted estimates, with their population.
+ADJUSTED_POPULATION_UPDATE_SQL = hierarchy.level_query(
+    _zone_tables_final(ZONE_BUILD_ORDER, True)
+    + f"""
+UNION ALL SELECT 'zones', count(*), NULL FROM ez
+UNION ALL SELECT 'zone_states', count(*), NULL FROM ezs
+UNION ALL SELECT 'states', count(*), NULL FROM states
+UNION ALL SELECT 'local_government_areas', count(*), NULL FROM local_government_areas
+UNION ALL SELECT 'wards', count(*), NULL FROM wards
+UNION ALL SELECT 'settlement_pop', count(*), CAST(sum(pop_total) AS BIGINT) FROM p
+UNION ALL SELECT 'pop_estimate_adj', count(*), NULL FROM pop_estimates WHERE source IN ({", ".join(f"'{s}'" for s in ADJUSTED_SOURCES)})
+""",
+    pivot.ADJUSTED_SETTLEMENT_POP_SQL,
+)
+
 # DuckDB: the estimates as loaded, in the declared column order.
 ESTIMATES_INGEST_SQL = "SELECT global_id, ward_code, source, gender, age_group_to, value, loaded_at FROM pop_estimates"

@@ -1,8 +1,8 @@
 """Readers for the input register and the estimates.
 
-Inputs live under one *location* (a folder or a bucket prefix).  Each table
-is ``<location>/<name>.parquet``, which may be one file or a folder of part
-files.  Every reader applies the declared schema of :mod:`popflow.schemas`
+Inputs live under one *location*: a folder or a bucket prefix, in which each
+table is ``<location>/<name>.parquet``, one file or a folder of part files; or a
+database of the session's catalog, which has them as tables.  Every reader applies the declared schema of :mod:`popflow.schemas`
 so Catalyst prunes columns and pushes filters into the Parquet scan.
 """
 
@@ -23,8 +23,15 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def is_database(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` names a database rather than a folder."""
+    return "/" not in location and spark.catalog.databaseExists(location)
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one register table under its declared schema."""
+    if is_database(spark, location):
+        return spark.table(f"`{location}`.{name}").to(INPUT_SCHEMAS[name])
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(location, name))
 
 
@@ -73,6 +80,8 @@ def read_estimates(spark: SparkSession, location: str, name: str = "pop_estimate
     Column types are taken from a file's own footer (or header for CSV); the
     conversion itself is lazy.
     """
+    if is_database(spark, location):
+        return conform_estimates(spark.table(f"`{location}`.{name}"))
     path = f"{location.rstrip('/')}/{name}.{file_format}" if file_format == "parquet" else f"{location.rstrip('/')}/{name}"
     reader = spark.read.format(file_format)
     if file_format == "csv":

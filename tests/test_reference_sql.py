@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from popflow.operators import hierarchy, pivot, quality, reports, revisions, zones
+from popflow.operators import hierarchy, pivot, planning, quality, reports, revisions, zones
 from popflow.plans import population, update
 from popflow.streaming import jobs as streaming
 from tests.conftest import duck_for
@@ -43,7 +43,8 @@ READ_ONLY = [
     (population.category_population_by_state, reports.CATEGORY_POPULATION_BY_STATE_SQL),
     (population.rollup_leakage, reports.ROLLUP_LEAKAGE_SQL),
     (population.dependency_ratio_by_state, reports.DEPENDENCY_RATIO_BY_STATE_SQL),
-    (population.under_five_by_ward, reports.UNDER_FIVE_BY_WARD_SQL),
+    (population.under_five_by_ward, planning.UNDER_FIVE_BY_WARD_SQL),
+    (population.planning_population, planning.PLANNING_POPULATION_SQL),
     (population.ward_bands_long, reports.WARD_BANDS_LONG_SQL),
     (population.source_comparison, reports.SOURCE_COMPARISON_SQL),
     (population.load_monitor, reports.LOAD_MONITOR_SQL),
@@ -75,6 +76,10 @@ WRITING = [
     (streaming.stream_load_monitor, reports.LOAD_MONITOR_SQL),
     (streaming.stream_zone_totals, hierarchy.LATEST_ZONE_TOTALS_SQL),
     (streaming.settlement_pop_upsert, pivot.SETTLEMENT_POP_LATEST_SQL),
+    (update.adjusted_population_update, update.ADJUSTED_POPULATION_UPDATE_SQL),
+    (update.standard_estimates, planning.STANDARD_ESTIMATES_SQL),
+    (update.settlement_pop, pivot.SETTLEMENT_POP_SQL),
+    (update.zone_state_pop, hierarchy.ZONE_STATE_POP_SQL),
 ]
 
 

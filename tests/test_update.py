@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from popflow.plans import population
@@ -75,6 +76,38 @@ def test_refresh_rebuilds_from_changed_inputs_and_empties_zones(spark, scratch):
     assert zone_table(spark, job.ns.root, "NW", "ward").count() == 0
 
 
+@pytest.mark.parametrize("last_step", ["lookups", "pivot", "ward"])
+def test_a_stopped_refresh_is_finished_by_the_next_run(spark, scratch, last_step):
+    tables = golden_tables()
+    loc = write_tables(spark, os.path.join(scratch, "in"), tables)
+    job = PopulationUpdate(spark, loc, os.path.join(scratch, "out"))
+    job.run()
+    tables["pop_estimates"] = [r for r in tables["pop_estimates"] if r[1] not in ("W3", "W4")]
+    write_tables(spark, loc, {"pop_estimates": tables["pop_estimates"]})
+    job.run(refresh=True, until=last_step)
+    finished = job.ns.markers()
+    job.run()
+    assert finished.items() <= job.ns.markers().items()
+    fresh = PopulationUpdate(spark, loc, os.path.join(scratch, "fresh"))
+    fresh.run()
+    assert _report(job) == _report(fresh)
+
+
+def test_named_tables_follow_the_source_labels(spark, scratch):
+    loc = write_tables(spark, os.path.join(scratch, "in"), golden_tables())
+    out = os.path.join(scratch, "out")
+    PopulationUpdate(spark, loc, out, ["A"]).run()
+    job = PopulationUpdate(spark, loc, out, ["B"])
+    job.run()
+    fresh = PopulationUpdate(spark, loc, os.path.join(scratch, "fresh"), ["B"])
+    fresh.run()
+    report = _report(job)
+    assert report == _report(fresh) and len(report) == 31
+    assert sorted(job.register_views()) == sorted(report)
+    for name, rows in report.items():
+        assert spark.sql(f"SELECT * FROM `{name}`").count() == rows
+
+
 def test_one_zone_then_all_zones(spark, scratch):
     loc = write_tables(spark, os.path.join(scratch, "in"), golden_tables())
     job = PopulationUpdate(spark, loc, os.path.join(scratch, "out"))
