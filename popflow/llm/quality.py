@@ -94,20 +94,22 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *(batch.column(c).slice(begin, stop - begin) for c in ("quality", "doc_id"))], ["terms", "quality", "doc_id"])
 
 
-def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Neighbours:
-    """Fit on ``doc_id, text, quality``: at most about ``sample_docs`` rows of each label.
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Neighbours:
+    """Fit on ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, quality``): about ``sample_docs`` of each label at most.
 
     The sample is chosen by a hash of the id; votes make up for unequal shares.
-    Rows without a label are left out.
+    Rows without a label are left out.  The sample is drawn before texts are
+    looked up, so few ids go to the texts and no text is shuffled.
     """
-    labelled = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("quality").cast("int").alias("quality")).where("quality IS NOT NULL")
+    labelled = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")).where("quality IS NOT NULL")
     sizes = {r.quality: r.n for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         nothing = np.zeros((0, DIMENSIONS), dtype=np.float32)
         return Neighbours(np.ones(TERMS), np.zeros((TERMS, DIMENSIONS), dtype=np.float32), nothing, np.zeros(0), np.zeros(0), 0.5)
     share = F.create_map(*[F.lit(x) for q, n in sizes.items() for x in (q, min(1.0, sample_docs / n))])
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share[F.col("quality")] * 1_000_000)
-    rows = sample.mapInArrow(_terms, "terms binary, quality int, doc_id long").toPandas().sort_values("doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
+    rows = texts.mapInArrow(_terms, "terms binary, quality int, doc_id long").toPandas().sort_values("doc_id")
     counts = np.stack([np.frombuffer(x, dtype=np.float32) for x in rows["terms"]]) if len(rows) else np.zeros((0, TERMS), dtype=np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
     matrix = _unit(np.sqrt(counts) * weights).astype(np.float32)
@@ -143,5 +145,5 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     docs = spark.read.parquet(table_path(location, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(location, "labels")).select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = train(docs.join(labels.where(~held_out), "doc_id"))
+    model = train(docs, labels.where(~held_out))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

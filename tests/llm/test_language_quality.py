@@ -27,8 +27,8 @@ def test_odd_rows(spark):
     assert model[0] == ["de", "en"]
     found = {r.doc_id: r for r in language.identify(docs, model).collect()}
     assert [found[i].lang_pred for i in (1, 3, 4, 5)] == ["en", "und", "und", "und"]
-    labelled = docs.selectExpr("doc_id", "text", "IF(doc_id < 5, 1, 0) AS quality")
-    scored = quality.score_quality(docs, quality.train(labelled))
+    labelled = docs.selectExpr("doc_id", "IF(doc_id < 5, 1, 0) AS quality")
+    scored = quality.score_quality(docs, quality.train(docs, labelled))
     assert scored.columns == [c for c in docs.columns if c != "score"] + ["score"]
     assert scored.count() == docs.count() and scored.where("score BETWEEN 0 AND 1").count() == docs.count()
 
@@ -36,6 +36,6 @@ def test_odd_rows(spark):
 def test_nothing_to_learn_from(spark):
     nothing, docs = documents(spark, []), odd_documents(spark)
     assert {r.lang_pred for r in language.identify(docs, language.train(nothing)).collect()} == {"und"}
-    model = quality.train(nothing.selectExpr("doc_id", "text", "1 AS quality"))
+    model = quality.train(nothing, nothing.selectExpr("doc_id", "1 AS quality"))
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
     assert language.identify(nothing, language.train(docs)).count() == 0
