@@ -24,7 +24,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     labels = spark.read.parquet(table_path(location, "labels")).select("doc_id", "quality")
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     return quality.score_quality(docs.select(COLUMNS), model).where(F.col("score") >= quality.GOOD).select(COLUMNS)
 
 
