@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popflow.operators import hierarchy, pivot, planning, quality, reports, revisions, zones
+from popflow.operators import hierarchy, pivot, places, planning, quality, reports, revisions, zones
 from popflow.plans import inputs
 from popflow.schemas import ADJUSTED_SOURCES
 from popflow.sources.tables import read_table
@@ -137,6 +137,20 @@ def ward_hierarchy(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+# -- places -------------------------------------------------------------------
+
+
+def settlement_wards_by_outline(spark: SparkSession, location: str) -> DataFrame:
+    """Wards whose outlines hold each settlement, beside those that the master names."""
+    return places.settlement_wards_by_outline(inputs.areas(spark, location), read_table(spark, location, "wards"))
+
+
+def settlement_clusters(spark: SparkSession, location: str, distance_km: float = 1.0, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Settlements within walking distance of one another, directly or through others, with their people."""
+    people = places.settlement_people(planning.standard_estimates(inputs.estimates(spark, location)), source)
+    return places.settlement_clusters(places.settlement_places(inputs.areas(spark, location)), people, distance_km)
+
+
 # -- reports over the levels --------------------------------------------------
 
 
