@@ -6,7 +6,7 @@ restart costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popflow.llm import decontamination, jaccard_join, line_dedup, mixing, quality
@@ -16,9 +16,13 @@ from popflow.sources.tables import table_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _documents(docs: DataFrame) -> DataFrame:
-    """The columns of documents, with the length of the text as it is now."""
-    return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
+def _shortened(docs: DataFrame, is_cut: Column) -> DataFrame:
+    """The columns of documents, with the length of the text as it is now.
+
+    A document goes if cutting left no letter or digit of it.
+    """
+    readable = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False))
+    return docs.where(readable | ~is_cut).withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -29,8 +33,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """All documents, without passages of lines that repeat earlier ones."""
-    return _documents(line_dedup.drop_repeated_lines(docs))
+    """Documents without passages of lines that repeat earlier ones; full repeats go."""
+    return _shortened(line_dedup.drop_repeated_lines(docs), F.col("n_removed") > 0)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -40,9 +44,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """All documents, without passages of benchmark items."""
+    """Documents without passages of benchmark items; those that are nothing else go."""
     benchmark = spark.read.parquet(table_path(location, "benchmark"))
-    return _documents(decontamination.find_contamination(docs, benchmark, cut=True))
+    return _shortened(decontamination.find_contamination(docs, benchmark, cut=True), F.size("word_spans") > 0)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
