@@ -198,7 +198,7 @@ def dropped_estimates(
 
     Every ward-dependent reason is resolved on a small per-ward status table
     (one row per ward code), and the settlement reason on the distinct master
-    ids, so the estimates take part in two equi-joins and one aggregate.
+    ids, so only sums of the estimates take part in joins.
     """
     value_type = estimates.schema["value"].dataType
     ids = areas.where(F.col("global_id").isNotNull()).select("global_id").distinct().withColumn("has_settlement", F.lit(True))
@@ -237,7 +237,9 @@ def dropped_estimates(
         .groupBy("global_id", "ward_code", "excluded")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
     )
-    rows = per_group.join(ids, "global_id", "left").join(ward_info, "ward_code", "left")
+    # Summed by ward before the ward's facts join, so a hot or null ward is a few rows there.
+    per_ward = per_group.join(ids, "global_id", "left").groupBy("ward_code", "excluded", "has_settlement").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    rows = per_ward.join(ward_info, "ward_code", "left")
     reason = (
         F.when(F.col("excluded"), "gender_excluded")
         .when(F.col("has_settlement").isNull(), "no_settlement")
