@@ -131,6 +131,14 @@ def _cells(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, CELLS)
 
 
+def _surplus(size: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many elements of each set its cell counts leave out, as they end at 255.
+
+    Two sets have at most the lesser surplus in common besides what their cells show.
+    """
+    return size - cells.sum(axis=1, dtype=np.int64)
+
+
 def _may_link(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether sets whose sizes add up to ``sizes`` are similar, with at most ``common`` elements in both."""
     return 100 * common >= PERCENT * (sizes - common)
@@ -138,11 +146,11 @@ def _may_link(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _pairs_of_few(group, component, size, cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Likely pairs of rows, and how much they have in common, from small groups that lie together."""
-    found = []
+    found, surplus = [], _surplus(size, cells)
     for step in range(1, FEW):
         x = np.flatnonzero((group[:-step] == group[step:]) & (component[:-step] != component[step:]))
         if len(x):
-            common = np.minimum(cells[x], cells[x + step]).sum(axis=1, dtype=np.int64)
+            common = np.minimum(cells[x], cells[x + step]).sum(axis=1, dtype=np.int64) + np.minimum(surplus[x], surplus[x + step])
             x, common = (v[_may_link(common, size[x] + size[x + step])] for v in (x, common))
             found.append((x, x + step, common))
     return tuple(np.concatenate(v) for v in zip(*found)) if found else (group[:0],) * 3
@@ -152,12 +160,13 @@ def _pairs_of_many(component, size, cells) -> tuple[np.ndarray, np.ndarray, np.n
     """The same within one large group."""
     names, counts = np.unique(component, return_counts=True)
     outside = np.flatnonzero(component != names[counts.argmax()])  # each pair has a member outside the largest component
-    found = [(outside[:0],) * 3]
+    found, surplus = [(outside[:0],) * 3], _surplus(size, cells)
     for begin in range(0, len(outside), AT_ONCE):
         x = outside[begin : begin + AT_ONCE]
         common = np.zeros((len(x), len(size)), dtype=np.float32)
         for least in range(1, int(cells[x].max()) + 1):
             common += (cells[x] >= least).astype(np.float32) @ (cells >= least).astype(np.float32).T
+        common = common + np.minimum(surplus[x][:, None], surplus)
         a, b = np.nonzero(_may_link(common, size[x][:, None] + size) & (component[x][:, None] != component))
         found.append((x[a], b, common[a, b].astype(np.int64)))
     return tuple(np.concatenate(v) for v in zip(*found))
@@ -249,7 +258,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
 def _open_pairs(rows: DataFrame, groups: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of sets from different components that have a key in common and may be similar.
 
-    Two sets share at most as many elements as the counts of their cells do.
+    Two sets share at most as many elements as the counts of their cells and
+    what these leave out of very large sets do.
     Sets with a common key are compared by these counts inside a task, so only
     likely pairs become rows.  Those of a very common key are cut into chunks,
     and each two chunks meet in a task of their own.  With ``nearest``, a set is

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from popflow.llm import jaccard_join
@@ -64,6 +66,26 @@ def test_one_large_group_of_different_copies(spark):
     assert got == expected(rows)
 
 
+def book_length_copies() -> list[tuple[int, str]]:
+    """Two texts that are nearly equal, after one that is less similar to both."""
+    words = [f"w{i}" for i in range(170_000)]
+    return [(1, " ".join(words[:134_000])), (2, " ".join(words)), (3, " ".join([*words[:-9], "end"]))]
+
+
+def test_book_length_copies_beside_a_less_similar_text(spark):
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(documents(spark, book_length_copies())).collect()}
+    assert got == {1: 1, 2: 2, 3: 2}
+
+
+def test_book_length_copies_are_a_likely_pair():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [text for _, text in book_length_copies()]})
+    sets = pa.Table.from_batches(jaccard_join._sets(iter([texts])))
+    size, cells, component = sets.column("size").to_numpy(), jaccard_join._cells(sets.column("counts")), np.arange(3)
+    few = jaccard_join._pairs_of_few(np.zeros(3), component, size, cells)
+    many = jaccard_join._pairs_of_many(component, size, cells)
+    assert all((1, 2) in {tuple(sorted(p)) for p in zip(x.tolist(), y.tolist())} for x, y, _ in (few, many))
+
+
 def test_odd_rows(spark):
     got = jaccard_join.similar_documents(odd_documents(spark)).collect()
     assert len(got) == odd_documents(spark).count()
