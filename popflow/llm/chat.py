@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 Template = Callable[[list[dict[str, str]]], str]
 
-CONTEXT = 16  # a template may look back over this many turns
+CONTEXT = 16  # latest turns that a template declared by only_appends is given at least
 FORMATTED = "conv_id long, turn long, role string, piece string, piece_start long, text_start long, text_end long, learn boolean, rewritten long"
 
 # Strings that steer this or other chat templates.
@@ -36,6 +36,13 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def only_appends(template: Template) -> Template:
+    """Declare that a template writes each turn by itself, after the others and whatever they are."""
+    template.only_appends = True
+    return template
+
+
+@only_appends
 def marked_turns(turns: list[dict[str, str]]) -> str:
     """Template that marks where each turn, its text and its end are."""
     return "".join(f"<|turn|>{t['role']}<|text|>{t['text']}<|end|>\n" for t in turns)
@@ -46,7 +53,7 @@ def read_piece(piece: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(piece)]
 
 
-def _format(template: Template, context: int, learn_from: str):
+def _format(template: Template, context: int | None, learn_from: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, turns, before, written = None, [], "", 0
         for batch in batches:
@@ -55,7 +62,7 @@ def _format(template: Template, context: int, learn_from: str):
                 if conv != current or not turns:
                     current, turns, before, written = conv, [], template([]), 0
                     written = len(before)
-                if len(turns) >= 2 * context:
+                if context and len(turns) >= 2 * context:
                     turns = turns[-context:]
                     before = template(turns)
                 said = escape(text or "")
@@ -97,9 +104,13 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     for templates that only append.
 
     Turns go by ``turn`` (null first), then role and text.  Null texts and roles
-    are empty.  A conversation streams through one task and is never held whole:
-    past ``context`` turns, the template sees the latest ones only.
+    are empty.  The template is given all turns so far each time, so the work grows
+    with the square of a conversation's length.  Only templates declared by
+    :func:`only_appends` are given no more than the latest ``context`` to twice as
+    many turns, which changes nothing in their output; conversations then stream
+    through a task without being held whole.
     """
+    context = context if getattr(template, "only_appends", False) else None
     ordered = conversations.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInArrow(_format(template, context, learn_from), FORMATTED)
 

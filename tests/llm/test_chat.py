@@ -46,5 +46,21 @@ def test_a_template_that_rewrites_is_noticed(spark):
     assert all(r.piece[r.text_start - r.piece_start : r.text_end - r.piece_start] == f"text {i}" for i, r in enumerate(formatted))
 
 
+def test_a_template_is_given_the_whole_of_a_long_conversation(spark):
+    def system_in_last_question(turns):
+        system = "".join(t["text"] for t in turns if t["role"] == "system")
+        said = [t for t in turns if t["role"] != "system"]
+        assert all(t["role"] == ("user", "assistant")[i % 2] for i, t in enumerate(said))
+        last = max((i for i, t in enumerate(said) if t["role"] == "user"), default=None)
+        return "".join(f"{t['role']}: {system + ' ' if i == last else ''}{t['text']};" for i, t in enumerate(said))
+
+    # Turns made up for the test.
+    rows = [(1, 0, "system", "be brief")] + [(1, i, ("assistant", "user")[i % 2], f"text {i}") for i in range(1, 41)]
+    out = ""
+    for r in chat.format_conversations(spark.createDataFrame(rows, SCHEMA), system_in_last_question).orderBy("turn").collect():
+        out = out[: len(out) - r.rewritten] + r.piece
+    assert out == system_in_last_question([{"role": role, "text": text} for _, _, role, text in rows])
+
+
 def test_no_conversations(spark):
     assert chat.conversation_digests(chat.format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
