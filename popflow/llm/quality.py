@@ -1,8 +1,9 @@
 """Quality score: nearest labelled neighbours in a latent semantic space.
 
 Texts become weighted counts of hashed terms: pairs and triples of character
-classes (capital, letter, digit, each punctuation mark, ...) and words that
-repeat the word before.  A truncated singular value decomposition of a bounded
+classes (capital, letter, digit, each punctuation mark, ...), words that repeat
+the word before, and the words and word pairs themselves.  Form and wording
+weigh the same.  A truncated singular value decomposition of a bounded
 labelled sample gives the latent space.  Every document is compared exactly
 with every labelled vector, block by block, and its nearest neighbours vote by
 similarity.
@@ -18,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popflow.llm.text import SPACED_WORDS, find_words, text_blocks
+from popflow.llm.text import BLOCK_BYTES, SPACED_WORDS, find_words, join_hashes, text_blocks
 from popflow.sources.tables import table_path
 
-TERMS = 1 << 11
+FORMS = 1 << 11  # terms of character classes and repeated words
+WORDINGS = 3 << 11  # terms of words and word pairs, after the others
+TERMS = FORMS + WORDINGS
+TERM_BLOCK = BLOCK_BYTES // 4  # bytes of text whose counts are held at once
 DIMENSIONS = 48
 SAMPLE_DOCS = 1500  # labelled documents of each class that the space and the votes come from
 NEIGHBOURS = 15
@@ -54,6 +58,9 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     word_text = np.repeat(np.arange(n_texts), np.diff(words.first))
     again = (words.hash[1:] == words.hash[:-1]) & (word_text[1:] == word_text[:-1])
     counts += _REPEAT_WEIGHT * np.bincount(word_text[1:][again] * TERMS + _REPEATS, minlength=len(counts))
+    counts += np.bincount(word_text * TERMS + FORMS + (words.hash % np.uint64(WORDINGS)).astype(np.int64), minlength=len(counts))
+    word_pairs, same = join_hashes(words.hash, 2), word_text[1:] == word_text[:-1]
+    counts += np.bincount((word_text[:-1] * TERMS + FORMS + (word_pairs % np.uint64(WORDINGS)).astype(np.int64))[same], minlength=len(counts))
     return counts.reshape(n_texts, TERMS)
 
 
@@ -61,6 +68,24 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _weighed(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in which form and wording have equal parts."""
+    x = np.sqrt(counts, dtype=np.float32) * weights.astype(np.float32)
+    x[:, :FORMS], x[:, FORMS:] = _unit(x[:, :FORMS]), _unit(x[:, FORMS:])
+    return _unit(x)
+
+
+def _leading_axes(matrix: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors, from the product over documents or terms, whichever are fewer."""
+    if len(matrix) >= TERMS:
+        return np.linalg.eigh(matrix.T @ matrix)[1][:, -DIMENSIONS:]
+    squares, left = np.linalg.eigh(matrix @ matrix.T)
+    kept = squares[-DIMENSIONS:] > 1e-6
+    axes = np.zeros((TERMS, DIMENSIONS), dtype=np.float32)
+    axes[:, : kept.sum()] = matrix.T @ (left[:, -DIMENSIONS:][:, kept] / np.sqrt(squares[-DIMENSIONS:][kept]))
+    return axes
+
+
 @dataclass
 class Neighbours:
     """The latent space and the labelled vectors in it."""
@@ -73,7 +98,7 @@ class Neighbours:
     share: float  # of label 1 among all labelled documents
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(_unit(np.sqrt(counts) * self.weights).astype(np.float32) @ self.axes)
+        return _unit(_weighed(counts, self.weights) @ self.axes)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among the votes of the nearest neighbours."""
@@ -89,7 +114,7 @@ class Neighbours:
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, stop, data, offsets in text_blocks(batch.column("text")):
+        for begin, stop, data, offsets in text_blocks(batch.column("text"), TERM_BLOCK):
             rows = [x.tobytes() for x in term_counts(data, offsets).astype(np.float32)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *(batch.column(c).slice(begin, stop - begin) for c in ("quality", "doc_id"))], ["terms", "quality", "doc_id"])
 
@@ -112,12 +137,10 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     rows = texts.mapInArrow(_terms, "terms binary, quality int, doc_id long").toPandas().sort_values("doc_id")
     counts = np.stack([np.frombuffer(x, dtype=np.float32) for x in rows["terms"]]) if len(rows) else np.zeros((0, TERMS), dtype=np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    matrix = _unit(np.sqrt(counts) * weights).astype(np.float32)
-    # The leading right singular vectors, from the small terms x terms product.
-    _, axes = np.linalg.eigh(matrix.T @ matrix)
+    axes = _leading_axes(_weighed(counts, weights))
     labels = rows["quality"].to_numpy()
     votes = np.array([sizes[q] / max(1, (labels == q).sum()) for q in labels]) ** 0.5
-    found = Neighbours(weights, np.ascontiguousarray(axes[:, -DIMENSIONS:]).astype(np.float32), matrix[:0, :DIMENSIONS], votes, labels.astype(float), sizes.get(1, 0) / sum(sizes.values()))
+    found = Neighbours(weights, np.ascontiguousarray(axes, dtype=np.float32), np.zeros((0, DIMENSIONS), dtype=np.float32), votes, labels.astype(float), sizes.get(1, 0) / sum(sizes.values()))
     found.vectors = found.project(counts)
     return found
 
@@ -125,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.value.score(term_counts(data, offsets)) for _, _, data, offsets in text_blocks(batch.column("text"))]
+            scores = [model.value.score(term_counts(data, offsets)) for _, _, data, offsets in text_blocks(batch.column("text"), TERM_BLOCK)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else np.zeros(0))], [*batch.schema.names, "score"])
 
     return score

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from popflow.llm import language, quality
 from tests.llm.rows import PROSE, documents, odd_documents
 
@@ -20,6 +22,21 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert found.score.between(0, 1).all()
 
 
+def test_quality_of_texts_that_differ_in_wording_only(spark):
+    # Made-up advertisements and reports, of words with the same lengths.
+    rng = random.Random(8)
+    wordings = ["cheap deals order today bonus prize click offer".split(), "river banks rains falls upper mills stone grain".split()]
+    shared = "the and with from this that then when".split()
+    rows = []
+    for i in range(400):
+        own = wordings[i % 2]
+        rows.append((i, " ".join(rng.choice(own if rng.random() < 0.4 else shared) for _ in range(60)) + "."))
+    docs = documents(spark, rows)
+    model = quality.train(docs, docs.where("doc_id < 300").selectExpr("doc_id", "doc_id % 2 AS quality"))
+    found = quality.score_quality(docs.where("doc_id >= 300"), model).collect()
+    assert sum((r.score >= quality.GOOD) == (r.doc_id % 2 == 1) for r in found) >= 95
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     german = "Der Fluss war flach in jenem Sommer, und die Mühle stand still."
