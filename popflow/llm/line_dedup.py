@@ -1,6 +1,7 @@
-"""Remove passages of three or more lines that repeat earlier text.
+"""Remove passages of three or more lines or sentences that repeat earlier text.
 
-Every three consecutive lines form a window.  A window is kept where it occurs
+The end of a sentence closes a line too, so passages inside long lines are found;
+of very short sentences, several count as one.  Every three consecutive lines form a window.  A window is kept where it occurs
 first (smallest ``doc_id``, then earliest in the text); the lines of its later
 occurrences go, overlapping windows together covering longer passages.  Blank
 lines take no part in windows and stay.
@@ -16,10 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from popflow.llm.text import LINES, find_words, join_hashes, text_blocks
+from popflow.llm.text import LINES, Words, find_words, join_hashes, text_blocks
 from popflow.sources.tables import table_path
 
 WINDOW = 3
+SHORT = 24  # a sentence that ends within so many bytes of another's end doesn't close a line
+_BLANK, _LINE_END = ord(" "), ord("\n")
+
+
+def _find_lines(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Lines of a block of texts, with those of several sentences cut at the blanks between them."""
+    after = np.flatnonzero(np.isin(data[:-1], [ord(c) for c in ".!?"]) & (data[1:] == _BLANK)) + 1
+    after = after[~np.isin(after, offsets)]
+    # Only the same line decides, so lines are cut alike wherever they stand.
+    line = np.searchsorted(np.flatnonzero(data == _LINE_END), after) + np.searchsorted(offsets, after)
+    after = after[(np.diff(after, prepend=-SHORT - 1) > SHORT) | (np.diff(line, prepend=-1) > 0)]
+    data = data.copy()
+    data[after] = _LINE_END
+    return find_words(data, offsets, LINES)
 
 
 def _windows(lines, text: int, window: int) -> np.ndarray:
@@ -33,7 +48,7 @@ def _window_rows(window: int):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for begin, stop, data, offsets in text_blocks(batch.column("text")):
-                lines = find_words(data, offsets, LINES)
+                lines = _find_lines(data, offsets)
                 found = [np.unique(_windows(lines, i, window)) for i in range(stop - begin)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(ids[begin:stop], [len(x) for x in found]))], ["window", "doc_id"]
@@ -55,8 +70,14 @@ def _keep_lines(data: np.ndarray, lines, text: int, offsets: np.ndarray, earlier
     for k in range(min(window, stop - begin)):
         covered[k : k + len(again)] |= again
     raw, at, kept = data[offsets[text] : offsets[text + 1]].tobytes(), 0, []
-    for j in np.flatnonzero(covered):
-        a, b = int(lines.start[begin + j] - offsets[text]), int(lines.end[begin + j] - offsets[text])
+    start, end = lines.start[begin:stop] - offsets[text], lines.end[begin:stop] - offsets[text]
+    goes_on = covered[:-1] & covered[1:] & (start[1:] == end[:-1] + 1)
+    firsts, lasts = covered.copy(), covered.copy()
+    firsts[1:] &= ~goes_on
+    lasts[:-1] &= ~goes_on
+    for a, b in zip(start[firsts].tolist(), end[lasts].tolist()):
+        if a and raw[a - 1] == _BLANK and raw[b : b + 1] != b" ":  # the rest of a line whose beginning stays
+            a, b = max(a - 1, at), b - 1
         kept.append(raw[at:a])
         at = b + 1  # with its line end
     kept.append(raw[at:])
@@ -71,7 +92,7 @@ def _cut(window: int, schema: pa.Schema):
         for batch in batches:
             column, seen = batch.column("text"), batch.column("earlier_windows")
             for begin, stop, data, offsets in text_blocks(column):
-                lines = find_words(data, offsets, LINES)
+                lines = _find_lines(data, offsets)
                 texts, removed = [], []
                 for i in range(stop - begin):
                     earlier = np.array(seen[begin + i].as_py() or [], dtype=np.int64).view(np.uint64)
@@ -94,8 +115,8 @@ def _cut(window: int, schema: pa.Schema):
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, plus ``n_lines`` and ``n_removed``.
 
-    A text of fewer lines than a window counts as one window, so short exact
-    copies empty out.  Null and empty texts stay as they are.  Rows that share
+    Both count the sentences of a line as lines.  A text of fewer lines than a
+    window counts as one window, so short exact copies empty out.  Null and empty texts stay as they are.  Rows that share
     a ``doc_id`` count as one document and don't remove each other; those without
     one lose only what they repeat themselves.
     """
