@@ -1,7 +1,9 @@
 """Which licence each file is under: from its own header, or from the licence file nearest above it.
 
-Every line is compared with short statements and titles of known licences by
-the cosine of their TF-IDF vectors.  How rare a word is comes from all files.  A
+Every line, and every run of a few lines, is compared with statements, notices and
+titles of known licences by the cosine of their TF-IDF vectors.  The end of a
+sentence closes a line too.  How rare a word is comes from all files.  An SPDX
+line is taken at its word.  A
 file without a statement of its own is under the licence that a licence file
 states in the nearest folder at or above its own.
 """
@@ -19,10 +21,26 @@ from popflow.sources.staging import staged
 
 SIMILAR = 0.6  # least cosine
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
+LINES_TOGETHER = 5  # a statement may be wrapped over so many lines
 _BREAK = r"[^\p{L}\p{N}]+"
+_LINE_ENDS = r"\n|[.:;]\s"
+_SPDX = "SPDX-License-Identifier:"
+_SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+_SPDX_TERMS = rf"{_SPDX}[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)"
 
-# Statements and titles by which common licences are named in files.
+
+def _notice(name: str, version: str) -> str:
+    """What files under a GNU licence say."""
+    return f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+
+
+
+# Statements, notices and titles by which common licences are named in files.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        _notice("GNU Affero General Public License", "3"),
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Apache License Version 2.0, January 2004",
@@ -46,18 +64,28 @@ TEMPLATES = {
     "GPL-2.0": [
         "This program is licensed under the GNU General Public License, version 2",
         "GNU General Public License Version 2, June 1991",
+        _notice("GNU General Public License", "2"),
     ],
     "GPL-3.0": [
         "This program is licensed under the GNU General Public License, version 3",
         "GNU General Public License Version 3, 29 June 2007",
+        _notice("GNU General Public License", "3"),
+    ],
+    "LGPL-2.1": [
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        _notice("GNU Lesser General Public License", "2.1"),
     ],
     "LGPL-3.0": [
         "This library is licensed under the GNU Lesser General Public License, version 3",
         "GNU Lesser General Public License Version 3, 29 June 2007",
+        _notice("GNU Lesser General Public License", "3"),
     ],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -92,33 +120,52 @@ def _telling_words(templates: list[tuple[str, dict[str, float]]]) -> list[str]:
     return sorted(set(weights) - left_out)
 
 
+def _likely_runs() -> Column:
+    """Words of each run of up to ``LINES_TOGETHER`` lines that has a telling word, from the columns ``lines`` and ``tells``."""
+    lengths = F.array(*map(F.lit, range(1, LINES_TOGETHER + 1)))
+
+    def from_line(_: Column, line: Column) -> Column:
+        likely = F.filter(lengths, lambda n: (line + n <= F.size("lines")) & F.exists(F.slice("tells", line + 1, n), lambda t: t))
+        return F.transform(likely, lambda n: F.struct(line.alias("line"), n.alias("n_lines"), F.flatten(F.slice("lines", line + 1, n)).alias("words")))
+
+    return F.flatten(F.transform("tells", from_line))
+
+
+def _spdx_licenses(files: DataFrame) -> DataFrame:
+    """``path, similarity, license`` of the files with an SPDX line, without its clauses on later versions."""
+    terms = F.regexp_replace(F.regexp_extract("text", _SPDX_TERMS, 1), r"(-only|-or-later|\+)(?![\w.-])", "")
+    return files.where(F.col("text").contains(_SPDX)).select("path", F.lit(1.0).alias("similarity"), terms.alias("license")).where("license != ''")
+
+
 def stated_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """``path, license, similarity`` of the files with a line like a template: the most similar one.
+    """``path, license, similarity`` of the files with an SPDX line or lines like a template: the most similar one.
 
     Equal similarities go to the licence whose name comes last.
     """
     spark = files.sparkSession
     statements = [(name, Counter(words_of(t))) for name, texts in templates.items() for t in texts]
     vocabulary = sorted({w for _, counts in statements for w in counts})
-    known = F.array(*map(F.lit, vocabulary))
-    having = files.select(F.explode(F.array_append(F.array_intersect(_line_words(F.col("text")), known), "")).alias("word"))
-    having = {r.word: r.n for r in having.groupBy("word").agg(F.count("*").alias("n")).collect()}  # a row for each template word
+    words = files.select(F.explode(F.array_append(F.array_distinct(_line_words(F.col("text"))), "")).alias("word"))
+    in_files = staged(words.groupBy("word").agg(F.count("*").alias("n_files")), "license-words")
+    having = {r.word: r.n_files for r in in_files.where(F.col("word").isin([*vocabulary, ""])).collect()}  # a row for each template word
     rarity = lambda n: math.log((1 + having.get("", 0)) / (1 + n)) + 1
     weight = {w: rarity(having.get(w, 0)) for w in vocabulary}
     vectors = [(name, {w: n * weight[w] for w, n in counts.items()}) for name, counts in statements]
     telling = F.array(*map(F.lit, _telling_words(vectors)))
     rows = [(w, i, name, x / math.sqrt(sum(y * y for y in v.values()))) for i, (name, v) in enumerate(vectors) for w, x in v.items()]
     parts = F.broadcast(spark.createDataFrame(rows, "word string, statement int, license string, part double"))
-    weights = F.broadcast(spark.createDataFrame(list(weight.items()), "word string, weight double"))
-
-    lines = F.filter(F.split("text", "\n"), lambda line: F.arrays_overlap(_line_words(line), telling))
-    likely = staged(files.select("path", F.posexplode(lines).alias("line", "text")), "license-lines")
-    counts = likely.select("path", "line", F.explode(_line_words(F.col("text"))).alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("n"))
-    # A word that no template has is as rare as one that no file has.
-    weighed = counts.join(weights, "word", "left").withColumn("x", F.col("n") * F.coalesce("weight", F.lit(rarity(0))))
-    length = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
-    shared = weighed.join(parts, "word").groupBy("path", "line", "statement", "license").agg(F.sum(F.col("x") * F.col("part")).alias("shared"))
-    alike = shared.join(length, ["path", "line"]).withColumn("similarity", F.col("shared") / F.col("length")).where(F.col("similarity") >= SIMILAR)
+
+    lines = F.filter(F.transform(F.split("text", _LINE_ENDS), _line_words), lambda words: F.size(words) > 0)
+    marked = files.select("path", lines.alias("lines")).withColumn("tells", F.transform("lines", lambda words: F.arrays_overlap(words, telling)))
+    likely = staged(marked.select("path", F.inline(_likely_runs())), "license-lines")
+    run = ["path", "line", "n_lines"]
+    counts = likely.select(*run, F.explode("words").alias("word")).groupBy(*run, "word").agg(F.count("*").alias("n"))
+    rare = F.log(F.lit(1.0 + having.get("", 0)) / (1 + F.coalesce("n_files", F.lit(0)))) + 1
+    weighed = counts.join(in_files, "word", "left").withColumn("x", F.col("n") * rare)
+    length = weighed.groupBy(*run).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
+    shared = weighed.join(parts, "word").groupBy(*run, "statement", "license").agg(F.sum(F.col("x") * F.col("part")).alias("shared"))
+    alike = shared.join(length, run).withColumn("similarity", F.col("shared") / F.col("length")).where(F.col("similarity") >= SIMILAR)
+    alike = alike.select("path", "similarity", "license").union(_spdx_licenses(files))
     best = alike.groupBy("path").agg(F.max(F.struct(F.round("similarity", 6).alias("similarity"), "license")).alias("best"))
     return best.select("path", "best.license", "best.similarity")
 

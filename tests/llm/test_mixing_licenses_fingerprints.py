@@ -67,6 +67,21 @@ def test_nearest_license_file_counts(spark):
     assert licenses.file_licenses(nothing).count() == 0
 
 
+def test_statements_among_ordinary_words_and_over_lines(spark):
+    ordinary = "this file is ours and you can find more of it on the site"
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    mit = licenses.TEMPLATES["MIT"][2]
+    files = [(f"plain/{i}", ordinary) for i in range(300)] + [
+        ("sentence", "This file is released under the MIT License and you can find more of it on the site"),
+        ("wrapped", f"{gpl}\nprint()"),
+        ("one line", f"MIT License Copyright (c) 2020 Somebody {mit}: The above copyright notice shall be included in all copies. print()"),
+        ("spdx", "// SPDX-License-Identifier: MIT\nprint()"),
+        ("spdx of two", "/* SPDX-License-Identifier: (GPL-2.0-or-later OR ISC) */"),
+    ]
+    found = {r.path: r.license for r in licenses.stated_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"sentence": "MIT", "wrapped": "GPL-3.0", "one line": "MIT", "spdx": "MIT", "spdx of two": "(GPL-2.0 OR ISC)"}
+
+
 def test_likeness_falls_with_edits_and_moves(spark):
     rng = random.Random(10)
     words = [f"w{rng.randrange(900)}" for _ in range(600)]
