@@ -186,7 +186,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     given = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), F.monotonically_increasing_id().alias("row"), "html")
     parsed = staged(given.mapInArrow(_parse, PARSED), "page-blocks")
     clutter = parsed.select("row", "host", F.explode("nodes.node").alias("node")).join(unimportant_nodes(parsed), ["host", "node"])
-    marked = clutter.groupBy("row").agg(F.collect_list("node").alias("clutter"))
+    # Written first: while few pages have such clutter, the join below then moves no texts.
+    marked = staged(clutter.groupBy("row").agg(F.collect_list("node").alias("clutter")), "page-clutter")
     kept = F.filter("blocks", lambda b: F.col("clutter").isNull() | ~F.array_contains("clutter", b["node"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return parsed.join(marked, "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
