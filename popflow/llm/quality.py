@@ -25,7 +25,7 @@ from popflow.sources.tables import table_path
 FORMS = 1 << 11  # terms of character classes and repeated words
 WORDINGS = 3 << 11  # terms of words and word pairs, after the others
 TERMS = FORMS + WORDINGS
-TERM_BLOCK = BLOCK_BYTES // 4  # bytes of text whose counts are held at once
+TERM_BLOCK = BLOCK_BYTES // 4, 256  # bytes and number of the texts whose counts are held at once
 DIMENSIONS = 48
 SAMPLE_DOCS = 1500  # labelled documents of each class that the space and the votes come from
 NEIGHBOURS = 15
@@ -70,7 +70,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 def _weighed(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Vectors of length 1 in which form and wording have equal parts."""
-    x = np.sqrt(counts, dtype=np.float32) * weights.astype(np.float32)
+    x = np.sqrt(counts, dtype=np.float32) * weights
     x[:, :FORMS], x[:, FORMS:] = _unit(x[:, :FORMS]), _unit(x[:, FORMS:])
     return _unit(x)
 
@@ -79,7 +79,7 @@ def _leading_axes(matrix: np.ndarray) -> np.ndarray:
     """The leading right singular vectors, from the product over documents or terms, whichever are fewer."""
     if len(matrix) >= TERMS:
         return np.linalg.eigh(matrix.T @ matrix)[1][:, -DIMENSIONS:]
-    squares, left = np.linalg.eigh(matrix @ matrix.T)
+    squares, left = np.linalg.eigh(matrix @ matrix.T)  # rows and columns are documents: a few MB
     kept = squares[-DIMENSIONS:] > 1e-6
     axes = np.zeros((TERMS, DIMENSIONS), dtype=np.float32)
     axes[:, : kept.sum()] = matrix.T @ (left[:, -DIMENSIONS:][:, kept] / np.sqrt(squares[-DIMENSIONS:][kept]))
@@ -112,11 +112,38 @@ class Neighbours:
         return np.where(counts.any(axis=1), scores, self.share)
 
 
+TERM_LISTS = "doc_id long, quality int, terms binary, counts binary"
+
+
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms that each text has, and how often: most texts have few of all terms."""
     for batch in batches:
-        for begin, stop, data, offsets in text_blocks(batch.column("text"), TERM_BLOCK):
-            rows = [x.tobytes() for x in term_counts(data, offsets).astype(np.float32)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *(batch.column(c).slice(begin, stop - begin) for c in ("quality", "doc_id"))], ["terms", "quality", "doc_id"])
+        for begin, stop, data, offsets in text_blocks(batch.column("text"), *TERM_BLOCK):
+            counts = term_counts(data, offsets)
+            terms = [np.flatnonzero(x) for x in counts]
+            lists = [pa.array([t.astype(np.uint16).tobytes() for t in terms], pa.binary()), pa.array([x[t].astype(np.float32).tobytes() for x, t in zip(counts, terms)], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(begin, stop - begin) for c in ("doc_id", "quality")), *lists], ["doc_id", "quality", "terms", "counts"])
+
+
+class _Sample:
+    """Term counts of the labelled sample; whole rows are filled in for a block of documents at a time."""
+
+    def __init__(self, rows):
+        self.terms = [np.frombuffer(x, dtype=np.uint16) for x in rows["terms"]]
+        self.counts = [np.frombuffer(x, dtype=np.float32) for x in rows["counts"]]
+
+    def weights(self) -> np.ndarray:
+        """Inverse document frequency of each term."""
+        having = np.bincount(np.concatenate([*self.terms, np.zeros(0, dtype=np.uint16)]), minlength=TERMS)
+        return (np.log((1 + len(self.terms)) / (1 + having)) + 0.1).astype(np.float32)
+
+    def weighed(self, weights: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(self.terms), TERMS), dtype=np.float32)
+        for i, (terms, counts) in enumerate(zip(self.terms, self.counts)):
+            out[i, terms] = counts
+        for i in range(0, len(out), TERM_BLOCK[1]):
+            out[i : i + TERM_BLOCK[1]] = _weighed(out[i : i + TERM_BLOCK[1]], weights)
+        return out
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Neighbours:
@@ -130,25 +157,24 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     sizes = {r.quality: r.n for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         nothing = np.zeros((0, DIMENSIONS), dtype=np.float32)
-        return Neighbours(np.ones(TERMS), np.zeros((TERMS, DIMENSIONS), dtype=np.float32), nothing, np.zeros(0), np.zeros(0), 0.5)
+        return Neighbours(np.ones(TERMS, dtype=np.float32), np.zeros((TERMS, DIMENSIONS), dtype=np.float32), nothing, np.zeros(0), np.zeros(0), 0.5)
     share = F.create_map(*[F.lit(x) for q, n in sizes.items() for x in (q, min(1.0, sample_docs / n))])
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share[F.col("quality")] * 1_000_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
-    rows = texts.mapInArrow(_terms, "terms binary, quality int, doc_id long").toPandas().sort_values("doc_id")
-    counts = np.stack([np.frombuffer(x, dtype=np.float32) for x in rows["terms"]]) if len(rows) else np.zeros((0, TERMS), dtype=np.float32)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    axes = _leading_axes(_weighed(counts, weights))
+    rows = texts.mapInArrow(_terms, TERM_LISTS).toPandas().sort_values("doc_id")
+    found = _Sample(rows)
+    weights = found.weights()
+    matrix = found.weighed(weights)
+    axes = np.ascontiguousarray(_leading_axes(matrix), dtype=np.float32)
     labels = rows["quality"].to_numpy()
     votes = np.array([sizes[q] / max(1, (labels == q).sum()) for q in labels]) ** 0.5
-    found = Neighbours(weights, np.ascontiguousarray(axes, dtype=np.float32), np.zeros((0, DIMENSIONS), dtype=np.float32), votes, labels.astype(float), sizes.get(1, 0) / sum(sizes.values()))
-    found.vectors = found.project(counts)
-    return found
+    return Neighbours(weights, axes, _unit(matrix @ axes), votes, labels.astype(float), sizes.get(1, 0) / sum(sizes.values()))
 
 
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.value.score(term_counts(data, offsets)) for _, _, data, offsets in text_blocks(batch.column("text"), TERM_BLOCK)]
+            scores = [model.value.score(term_counts(data, offsets)) for _, _, data, offsets in text_blocks(batch.column("text"), *TERM_BLOCK)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else np.zeros(0))], [*batch.schema.names, "score"])
 
     return score

@@ -110,8 +110,8 @@ def join_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into blocks of whole rows: first row, end row, bytes, offsets.
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into blocks of whole rows, of ``block_rows`` at most: first row, end row, bytes, offsets.
 
     A null is an empty text.  A text longer than a block is a block of its own.
     """
@@ -124,7 +124,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1)
-        stop = min(stop, len(column))
+        stop = min(stop, len(column), row + (block_rows or len(column)))
         yield row, stop, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 

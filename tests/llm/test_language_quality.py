@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from popflow.llm import language, quality
 from tests.llm.rows import PROSE, documents, odd_documents
@@ -37,6 +41,17 @@ def test_quality_of_texts_that_differ_in_wording_only(spark):
     assert sum((r.score >= quality.GOOD) == (r.doc_id % 2 == 1) for r in found) >= 95
 
 
+def test_many_short_texts_at_once(spark):
+    texts = pa.array([f"word{i % 7}" for i in range(10_000)])
+    model = quality.train(documents(spark, [(i, f"word{i}") for i in range(7)]), spark.range(7).selectExpr("id AS doc_id", "id % 2 AS quality"))
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    tracemalloc.start()
+    [scored] = quality._score(SimpleNamespace(value=model))(iter([batch]))
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+    assert scored.num_rows == 10_000 and len(set(scored.column("score").to_pylist())) <= 7
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     german = "Der Fluss war flach in jenem Sommer, und die Mühle stand still."
