@@ -1,7 +1,10 @@
 """Turns raw documents into a training corpus: quality, repetition, benchmarks, then the mix of sources.
 
 Each stage takes what the one before kept, from files, so a lost executor or a
-restart costs one stage at most.
+restart costs one stage at most.  Columns beyond those of documents are dropped.
+Nulls in other columns than ``text`` change nothing: documents without an id are
+never taken for copies, and those without a source form a source of their own.
+Of equal texts the one with the least id stays.
 """
 
 from __future__ import annotations
@@ -16,25 +19,39 @@ from popflow.sources.tables import table_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+LEAST_LEFT = 0.2  # share of a text that must be new to it, as near copies share four fifths
+
+
+def _readable() -> Column:
+    """Whether a text has a letter or digit; false for null."""
+    return F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False))
+
+
 def _shortened(docs: DataFrame, is_cut: Column) -> DataFrame:
     """The columns of documents, with the length of the text as it is now.
 
     A document goes if cutting left no letter or digit of it.
     """
-    readable = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False))
-    return docs.where(readable | ~is_cut).withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
+    return docs.where(_readable() | ~is_cut).withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject; those without any letter or digit go too."""
     labels = spark.read.parquet(table_path(location, "labels")).select("doc_id", "quality")
     model = quality.train(docs, labels)
-    return quality.score_quality(docs.select(COLUMNS), model).where(F.col("score") >= quality.GOOD).select(COLUMNS)
+    return quality.score_quality(docs.select(COLUMNS).where(_readable()), model).where(F.col("score") >= quality.GOOD).select(COLUMNS)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents without passages of lines that repeat earlier ones; full repeats go."""
-    return _shortened(line_dedup.drop_repeated_lines(docs), F.col("n_removed") > 0)
+    """Documents without passages of lines that repeat earlier ones.
+
+    A document goes if less than a fifth of its text is left: the rest is a
+    scrap of a copy, which nothing after this stage could recognise.
+    """
+    whole = docs.select(*COLUMNS, F.char_length("text").alias("whole_chars"))
+    cut = line_dedup.drop_repeated_lines(whole)
+    scrap = (F.col("n_removed") > 0) & (F.char_length("text") < LEAST_LEFT * F.col("whole_chars"))
+    return _shortened(cut.where(~F.coalesce(scrap, F.lit(False))), F.col("n_removed") > 0)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
