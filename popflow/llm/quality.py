@@ -27,6 +27,7 @@ WORDINGS = 3 << 11  # terms of words and word pairs, after the others
 TERMS = FORMS + WORDINGS
 TERM_BLOCK = BLOCK_BYTES // 4, 256  # bytes and number of the texts whose counts are held at once
 DIMENSIONS = 48
+SPARE_DIMENSIONS, ITERATIONS = 16, 10  # of the search for the leading axes
 SAMPLE_DOCS = 1500  # labelled documents of each class that the space and the votes come from
 NEIGHBOURS = 15
 GOOD = 0.7
@@ -75,17 +76,6 @@ def _weighed(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit(x)
 
 
-def _leading_axes(matrix: np.ndarray) -> np.ndarray:
-    """The leading right singular vectors, from the product over documents or terms, whichever are fewer."""
-    if len(matrix) >= TERMS:
-        return np.linalg.eigh(matrix.T @ matrix)[1][:, -DIMENSIONS:]
-    squares, left = np.linalg.eigh(matrix @ matrix.T)  # rows and columns are documents: a few MB
-    kept = squares[-DIMENSIONS:] > 1e-6
-    axes = np.zeros((TERMS, DIMENSIONS), dtype=np.float32)
-    axes[:, : kept.sum()] = matrix.T @ (left[:, -DIMENSIONS:][:, kept] / np.sqrt(squares[-DIMENSIONS:][kept]))
-    return axes
-
-
 @dataclass
 class Neighbours:
     """The latent space and the labelled vectors in it."""
@@ -137,13 +127,22 @@ class _Sample:
         having = np.bincount(np.concatenate([*self.terms, np.zeros(0, dtype=np.uint16)]), minlength=TERMS)
         return (np.log((1 + len(self.terms)) / (1 + having)) + 0.1).astype(np.float32)
 
-    def weighed(self, weights: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(self.terms), TERMS), dtype=np.float32)
-        for i, (terms, counts) in enumerate(zip(self.terms, self.counts)):
-            out[i, terms] = counts
-        for i in range(0, len(out), TERM_BLOCK[1]):
-            out[i : i + TERM_BLOCK[1]] = _weighed(out[i : i + TERM_BLOCK[1]], weights)
-        return out
+    def weighed(self, weights: np.ndarray) -> Iterator[np.ndarray]:
+        for i in range(0, len(self.terms), TERM_BLOCK[1]):
+            terms, counts = self.terms[i : i + TERM_BLOCK[1]], self.counts[i : i + TERM_BLOCK[1]]
+            block = np.zeros((len(terms), TERMS), dtype=np.float32)
+            for row, t, n in zip(block, terms, counts):
+                row[t] = n
+            yield _weighed(block, weights)
+
+    def leading_axes(self, weights: np.ndarray) -> np.ndarray:
+        """The leading right singular vectors of the weighed counts, by subspace iteration."""
+        basis = np.random.default_rng(1).standard_normal((TERMS, DIMENSIONS + SPARE_DIMENSIONS)).astype(np.float32)
+        for _ in range(ITERATIONS):
+            basis = np.linalg.qr(sum((x.T @ (x @ basis) for x in self.weighed(weights)), np.zeros_like(basis)))[0]
+        inner = sum((p.T @ p for p in (x @ basis for x in self.weighed(weights))), np.zeros((basis.shape[1],) * 2, dtype=np.float32))
+        squares, turned = np.linalg.eigh(inner)
+        return np.ascontiguousarray(basis @ (turned * (squares > 1e-5))[:, -DIMENSIONS:], dtype=np.float32)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Neighbours:
@@ -164,11 +163,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     rows = texts.mapInArrow(_terms, TERM_LISTS).toPandas().sort_values("doc_id")
     found = _Sample(rows)
     weights = found.weights()
-    matrix = found.weighed(weights)
-    axes = np.ascontiguousarray(_leading_axes(matrix), dtype=np.float32)
+    axes = found.leading_axes(weights)
+    vectors = np.concatenate([np.zeros((0, DIMENSIONS), dtype=np.float32), *(_unit(x @ axes) for x in found.weighed(weights))])
     labels = rows["quality"].to_numpy()
     votes = np.array([sizes[q] / max(1, (labels == q).sum()) for q in labels]) ** 0.5
-    return Neighbours(weights, axes, _unit(matrix @ axes), votes, labels.astype(float), sizes.get(1, 0) / sum(sizes.values()))
+    return Neighbours(weights, axes, vectors, votes, labels.astype(float), sizes.get(1, 0) / sum(sizes.values()))
 
 
 def _score(model):
