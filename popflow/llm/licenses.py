@@ -2,9 +2,9 @@
 
 Every line, and every run of a few lines, is compared with statements, notices and
 titles of known licences by the cosine of their TF-IDF vectors.  The end of a
-sentence closes a line too.  How rare a word is comes from all files.  An SPDX
-line is taken at its word.  A
-file without a statement of its own is under the licence that a licence file
+sentence closes a line too.  How rare a word is comes from all files.  Lines
+that deny something state no licence.  An SPDX line is taken at its word.  A file
+without a statement of its own is under the licence that a licence file
 states in the nearest folder at or above its own.
 """
 
@@ -21,7 +21,8 @@ from popflow.sources.staging import staged
 
 SIMILAR = 0.6  # least cosine
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
-LINES_TOGETHER = 5  # a statement may be wrapped over so many lines
+LINES_TOGETHER = 10  # a statement may be wrapped over so many lines
+DENIALS = {"not", "never", "except"}
 _BREAK = r"[^\p{L}\p{N}]+"
 _LINE_ENDS = r"\n|[.:;]\s"
 _SPDX = "SPDX-License-Identifier:"
@@ -34,7 +35,6 @@ def _notice(name: str, version: str) -> str:
     return f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
 
 
-
 # Statements, notices and titles by which common licences are named in files.
 TEMPLATES = {
     "AGPL-3.0": [
@@ -45,10 +45,20 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0",
         "Apache License Version 2.0, January 2004",
     ],
+    "Artistic-2.0": ["The Artistic License 2.0"],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "BSD 2-Clause License",
+    ],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
         "BSD 3-Clause License",
     ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "Boost Software License Version 1.0, August 17th, 2003",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    ],
     "CC-BY-4.0": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY 4.0",
@@ -57,10 +67,18 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
         "Licensed under CC BY-NC 4.0",
     ],
+    "CC-BY-SA-4.0": [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Licensed under CC BY-SA 4.0",
+    ],
     "CC0-1.0": [
         "To the extent possible under law, the author has waived all copyright and related rights to this work",
         "CC0 1.0 Universal",
     ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License - v 2.0",
+    ],
     "GPL-2.0": [
         "This program is licensed under the GNU General Public License, version 2",
         "GNU General Public License Version 2, June 1991",
@@ -71,6 +89,10 @@ TEMPLATES = {
         "GNU General Public License Version 3, 29 June 2007",
         _notice("GNU General Public License", "3"),
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Released under the ISC License",
+    ],
     "LGPL-2.1": [
         "GNU Lesser General Public License Version 2.1, February 1999",
         _notice("GNU Lesser General Public License", "2.1"),
@@ -92,7 +114,11 @@ TEMPLATES = {
         "Mozilla Public License Version 2.0",
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "WTFPL": ["Do What The Fuck You Want To Public License"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
 }
+# Licences whose text is that of another and a further clause.
+WITH_MORE_CLAUSES = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
 def words_of(text: str) -> list[str]:
@@ -120,17 +146,6 @@ def _telling_words(templates: list[tuple[str, dict[str, float]]]) -> list[str]:
     return sorted(set(weights) - left_out)
 
 
-def _likely_runs() -> Column:
-    """Words of each run of up to ``LINES_TOGETHER`` lines that has a telling word, from the columns ``lines`` and ``tells``."""
-    lengths = F.array(*map(F.lit, range(1, LINES_TOGETHER + 1)))
-
-    def from_line(_: Column, line: Column) -> Column:
-        likely = F.filter(lengths, lambda n: (line + n <= F.size("lines")) & F.exists(F.slice("tells", line + 1, n), lambda t: t))
-        return F.transform(likely, lambda n: F.struct(line.alias("line"), n.alias("n_lines"), F.flatten(F.slice("lines", line + 1, n)).alias("words")))
-
-    return F.flatten(F.transform("tells", from_line))
-
-
 def _spdx_licenses(files: DataFrame) -> DataFrame:
     """``path, similarity, license`` of the files with an SPDX line, without its clauses on later versions."""
     terms = F.regexp_replace(F.regexp_extract("text", _SPDX_TERMS, 1), r"(-only|-or-later|\+)(?![\w.-])", "")
@@ -152,22 +167,36 @@ def stated_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     weight = {w: rarity(having.get(w, 0)) for w in vocabulary}
     vectors = [(name, {w: n * weight[w] for w, n in counts.items()}) for name, counts in statements]
     telling = F.array(*map(F.lit, _telling_words(vectors)))
-    rows = [(w, i, name, x / math.sqrt(sum(y * y for y in v.values()))) for i, (name, v) in enumerate(vectors) for w, x in v.items()]
-    parts = F.broadcast(spark.createDataFrame(rows, "word string, statement int, license string, part double"))
+    rows = [(w, i, name, not DENIALS.isdisjoint(v), x / math.sqrt(sum(y * y for y in v.values()))) for i, (name, v) in enumerate(vectors) for w, x in v.items()]
+    parts = F.broadcast(spark.createDataFrame(rows, "word string, statement int, license string, may_deny boolean, part double"))
 
+    # Only lines in reach of a telling word go on; each of their words is looked up once.
     lines = F.filter(F.transform(F.split("text", _LINE_ENDS), _line_words), lambda words: F.size(words) > 0)
-    marked = files.select("path", lines.alias("lines")).withColumn("tells", F.transform("lines", lambda words: F.arrays_overlap(words, telling)))
-    likely = staged(marked.select("path", F.inline(_likely_runs())), "license-lines")
-    run = ["path", "line", "n_lines"]
-    counts = likely.select(*run, F.explode("words").alias("word")).groupBy(*run, "word").agg(F.count("*").alias("n"))
+    tells = F.transform("lines", lambda words: F.arrays_overlap(words, telling))
+    likely = files.where(F.arrays_overlap(_line_words(F.col("text")), telling)).select("path", F.monotonically_increasing_id().alias("file"), lines.alias("lines")).withColumn("tells", tells)
+    in_reach = lambda i: F.exists(F.slice("tells", F.greatest(i - (LINES_TOGETHER - 2), F.lit(1)), F.lit(2 * LINES_TOGETHER - 1)), lambda t: t)
+    numbered = F.transform("lines", lambda words, i: F.struct(i.alias("line"), F.get("tells", i).alias("tells"), F.when(in_reach(i), words).alias("words")))
+    near = staged(likely.select("path", "file", F.inline(numbered)).where("words IS NOT NULL"), "license-lines")
     rare = F.log(F.lit(1.0 + having.get("", 0)) / (1 + F.coalesce("n_files", F.lit(0)))) + 1
-    weighed = counts.join(in_files, "word", "left").withColumn("x", F.col("n") * rare)
-    length = weighed.groupBy(*run).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
-    shared = weighed.join(parts, "word").groupBy(*run, "statement", "license").agg(F.sum(F.col("x") * F.col("part")).alias("shared"))
-    alike = shared.join(length, run).withColumn("similarity", F.col("shared") / F.col("length")).where(F.col("similarity") >= SIMILAR)
+    words = near.select("path", "file", "line", "tells", F.explode("words").alias("word")).groupBy("path", "file", "line", "tells", "word").agg(F.count("*").alias("n"))
+    weighed = staged(words.join(in_files, "word", "left").select(*words.columns, rare.alias("rare")), "license-terms")
+
+    # Each word counts in every run of lines around it.  All that follows groups by file and needs one shuffle.
+    run = ["path", "file", "first", "last"]
+    firsts = F.explode(F.sequence(F.greatest(F.col("line") - (LINES_TOGETHER - 1), F.lit(0)), F.col("line"))).alias("first")
+    lasts = F.explode(F.sequence(F.col("line"), F.col("first") + (LINES_TOGETHER - 1))).alias("last")
+    in_runs = weighed.repartition("path", "file").select("*", firsts).select("*", lasts)
+    terms = in_runs.groupBy(*run, "word", "rare").agg((F.sum("n") * F.col("rare")).alias("x"), F.max("tells").alias("tells"))
+    known = F.when(F.col("word").isin(vocabulary), F.struct("word", "x"))
+    runs = terms.groupBy(*run).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"), F.collect_list(known).alias("known"), F.max("tells").alias("tells"), F.max(F.col("word").isin(*DENIALS)).alias("denies"))
+    shared = runs.where("tells").select(*run, "length", "denies", F.inline("known")).join(parts, "word").where("may_deny OR NOT denies").groupBy(*run, "length", "statement", "license").agg(F.sum(F.col("x") * F.col("part")).alias("shared"))
+    alike = shared.withColumn("similarity", F.col("shared") / F.col("length")).where(F.col("similarity") >= SIMILAR)
     alike = alike.select("path", "similarity", "license").union(_spdx_licenses(files))
-    best = alike.groupBy("path").agg(F.max(F.struct(F.round("similarity", 6).alias("similarity"), "license")).alias("best"))
-    return best.select("path", "best.license", "best.similarity")
+    best = alike.groupBy("path").agg(F.max(F.struct(F.round("similarity", 6).alias("similarity"), "license")).alias("best"), F.collect_set("license").alias("stated"))
+    license_ = F.col("best.license")
+    for part, whole in WITH_MORE_CLAUSES.items():
+        license_ = F.when((F.col("best.license") == part) & F.array_contains("stated", whole), whole).otherwise(license_)
+    return best.select("path", license_.alias("license"), "best.similarity")
 
 
 def file_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
@@ -183,7 +212,7 @@ def file_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES)
     own = staged(stated_licenses(files, templates), "stated")
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     name = F.regexp_extract("path", "[^/]*$", 0)
-    stated = own.where(name.rlike(LICENSE_FILE)).groupBy(folder.alias("above")).agg(F.max_by(F.struct("license", "similarity", F.col("path").alias("stated_in")), F.struct("similarity", "license")).alias("inherited"))
+    stated = own.where(name.rlike(LICENSE_FILE)).groupBy(folder.alias("above")).agg(F.max_by(F.struct("license", "similarity", F.col("path").alias("stated_in")), F.struct("similarity", "license", "path")).alias("inherited"))
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(steps, F.lit(1), n), "/").alias("above")))
     folders = files.select(folder.alias("folder")).distinct().select("folder", F.inline(above))

@@ -78,10 +78,12 @@ def mixing_plan(sized: DataFrame, **shares) -> DataFrame:
         )
         if edges.where(F.col("docs") > 1).isEmpty():
             break
-    # The boundary documents join the mix if that brings it nearer to the budget; without a budget none do.
-    threshold = F.col("low") + F.when((F.col("left") > 0) & (F.col("left") * 2 >= F.col("words")), F.lit(1 << width).cast("long")).otherwise(F.lit(0).cast("long"))
+    # The boundary documents join the mix if that brings it nearer to the budget.
+    threshold = F.col("low") + F.when(F.col("left") * 2 >= F.col("words"), F.lit(1 << width).cast("long")).otherwise(F.lit(0).cast("long"))
     cuts = edges.select("edge_source", threshold.alias("threshold"))
-    return budgets.drop("left").join(cuts, F.col("source").eqNullSafe(F.col("edge_source"))).drop("edge_source")
+    found = budgets.join(cuts, F.col("source").eqNullSafe(F.col("edge_source")))
+    # With no budget left nothing is taken once more, empty documents included.
+    return found.withColumn("threshold", F.when(F.col("left") > 0, F.col("threshold")).otherwise(F.lit(0))).drop("left", "edge_source")
 
 
 def mix(docs: DataFrame, size: Column | None = None, **shares) -> DataFrame:

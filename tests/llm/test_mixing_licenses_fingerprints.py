@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ def test_odd_rows_in_a_mix(spark):
     found = mixing.mix(docs)
     assert found.count() == docs.count() and found.where("source IS NULL").count() == 3
     assert mixing.mix(documents(spark, [])).count() == 0
+    assert found.where("copies > 2").isEmpty()
 
 
 def test_nearest_license_file_counts(spark):
@@ -82,6 +85,41 @@ def test_statements_among_ordinary_words_and_over_lines(spark):
     assert found == {"sentence": "MIT", "wrapped": "GPL-3.0", "one line": "MIT", "spdx": "MIT", "spdx of two": "(GPL-2.0 OR ISC)"}
 
 
+def test_licences_that_share_their_words(spark):
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    two = opening + "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n"
+    three = two + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    boost = "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and accompanying documentation covered by\nthis license (the \"Software\") to use, reproduce, display, distribute"
+    files = [(f"plain/{i}", "this file is not ours and you can find more of it on the site") for i in range(300)]
+    files += [("two", two), ("three", three), ("boost", boost), ("denied", "This file is not released under the MIT License"), ("by word", " ".join(licenses.TEMPLATES["GPL-2.0"][2].split()).replace(" ", "\n", 8))]
+    found = {r.path: r.license for r in licenses.stated_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"two": "BSD-2-Clause", "three": "BSD-3-Clause", "boost": "BSL-1.0", "by word": "GPL-2.0"}
+
+
+def test_similarities_equal_plain_cosines(spark):
+    rng = random.Random(12)
+    templates = {"A": ["red green blue license", "some rather longer red license text"], "B": ["green notice of terms"]}
+    words = "red green blue license notice of terms and other words that files have some text".split()
+    files = [(str(i), "\n".join(" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(rng.randint(1, 4)))) for i in range(80)]
+    having = Counter(w for _, text in files for w in set(text.split()))
+    rarity = lambda w: math.log((1 + len(files)) / (1 + having[w])) + 1
+    vector = lambda text: {w: n * rarity(w) for w, n in Counter(text.split()).items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    expected = {}
+    for path, text in files:
+        lines, best = text.split("\n"), 0
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                own = vector(" ".join(lines[i:j]))
+                for t in (vector(t) for texts in templates.values() for t in texts):
+                    best = max(best, sum(x * t.get(w, 0) for w, x in own.items()) / length(own) / length(t))
+        if best >= licenses.SIMILAR:
+            expected[path] = best
+    found = licenses.stated_licenses(spark.createDataFrame(files, "path string, text string"), templates).collect()
+    assert {r.path for r in found} == set(expected) and len(expected) > 5
+    assert all(abs(r.similarity - expected[r.path]) < 1e-6 for r in found)
+
+
 def test_likeness_falls_with_edits_and_moves(spark):
     rng = random.Random(10)
     words = [f"w{rng.randrange(900)}" for _ in range(600)]
