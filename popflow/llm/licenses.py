@@ -14,7 +14,7 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popflow.sources.staging import staged
@@ -22,6 +22,7 @@ from popflow.sources.staging import staged
 SIMILAR = 0.6  # least cosine
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 LINES_TOGETHER = 10  # a statement may be wrapped over so many lines
+LEAST_SHARE = 0.1  # of a line's squared weight that words of licences must have in a longer statement
 DENIALS = {"not", "never", "except"}
 _BREAK = r"[^\p{L}\p{N}]+"
 _LINE_ENDS = r"\n|[.:;]\s"
@@ -133,16 +134,18 @@ def _line_words(line: Column) -> Column:
 def _telling_words(templates: list[tuple[str, dict[str, float]]]) -> list[str]:
     """Words of which every line similar to a template has at least one.
 
-    The others, taken from the lightest on, weigh too little in any template to
+    The others, chosen from the commonest on, weigh too little in any template to
     make a line similar by themselves.
     """
-    weights = {word: weight for _, vector in templates for word, weight in vector.items()}
+    weights: dict[str, float] = {}
+    for _, vector in templates:
+        for word, weight in vector.items():
+            weights[word] = min(weight, weights.get(word, weight))
     left_out: set[str] = set()
     for word in sorted(weights, key=lambda w: (weights[w], w)):
         tried = left_out | {word}
-        if any(sum(v[w] ** 2 for w in v if w in tried) >= SIMILAR**2 * 0.99 * sum(x * x for x in v.values()) for _, v in templates):
-            break
-        left_out = tried
+        if all(sum(v[w] ** 2 for w in v if w in tried) < SIMILAR**2 * 0.99 * sum(x * x for x in v.values()) for _, v in templates):
+            left_out = tried
     return sorted(set(weights) - left_out)
 
 
@@ -181,11 +184,19 @@ def stated_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     words = near.select("path", "file", "line", "tells", F.explode("words").alias("word")).groupBy("path", "file", "line", "tells", "word").agg(F.count("*").alias("n"))
     weighed = staged(words.join(in_files, "word", "left").select(*words.columns, rare.alias("rare")), "license-terms")
 
-    # Each word counts in every run of lines around it.  All that follows groups by file and needs one shuffle.
+    # All that follows groups by file and needs one shuffle.  Lines that consist of other words end a run.
+    square = F.pow(F.col("n") * F.col("rare"), F.lit(2))
+    of_line = Window.partitionBy("path", "file", "line")
+    share = F.sum(F.when(F.col("word").isin(vocabulary), square)).over(of_line) / F.sum(square).over(of_line)
+    kept = weighed.repartition("path", "file").withColumn("share", share).where(F.col("tells") | (F.col("share") >= LEAST_SHARE)).drop("share")
+    kept = kept.withColumn("stretch", F.col("line") - F.dense_rank().over(Window.partitionBy("path", "file").orderBy("line")))
+    stretch = Window.partitionBy("path", "file", "stretch")
+    kept = kept.withColumn("begin", F.min("line").over(stretch)).withColumn("end", F.max("line").over(stretch))
+    # Each word counts in every run of lines around it.
     run = ["path", "file", "first", "last"]
-    firsts = F.explode(F.sequence(F.greatest(F.col("line") - (LINES_TOGETHER - 1), F.lit(0)), F.col("line"))).alias("first")
-    lasts = F.explode(F.sequence(F.col("line"), F.col("first") + (LINES_TOGETHER - 1))).alias("last")
-    in_runs = weighed.repartition("path", "file").select("*", firsts).select("*", lasts)
+    firsts = F.explode(F.sequence(F.greatest(F.col("line") - (LINES_TOGETHER - 1), F.col("begin")), F.col("line"))).alias("first")
+    lasts = F.explode(F.sequence(F.col("line"), F.least(F.col("first") + (LINES_TOGETHER - 1), F.col("end")))).alias("last")
+    in_runs = kept.select("*", firsts).select("*", lasts)
     terms = in_runs.groupBy(*run, "word", "rare").agg((F.sum("n") * F.col("rare")).alias("x"), F.max("tells").alias("tells"))
     known = F.when(F.col("word").isin(vocabulary), F.struct("word", "x"))
     runs = terms.groupBy(*run).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"), F.collect_list(known).alias("known"), F.max("tells").alias("tells"), F.max(F.col("word").isin(*DENIALS)).alias("denies"))
