@@ -80,7 +80,7 @@ class PopulationUpdate:
         )
         # Reloading the zones always reloads their dependant pairs.
         if zones_reseeded and ("zones", None) not in done and ("zone_states", None) in done:
-            self.ns.unmark("zone_states", [None])
+            self.ns.outdate([("zone_states", None)], done)
             del done["zone_states", None]
         self.ns.write_table(z, "zones", done=done)
         self.ns.write_table(zs, "zone_states", done=done)
@@ -126,13 +126,10 @@ class PopulationUpdate:
     def write_level(self, level: str, zone_codes: list[str]) -> list[str]:
         return self.ns.write_zone_level(self.level_frame(level, zone_codes), LEVEL_DATASETS[level], zone_codes)
 
-    def withdraw(self, zone_codes: list[str]) -> None:
-        """Mark every output of a run over these zones as incomplete, in one write."""
+    def outdate(self, zone_codes: list[str]) -> None:
+        """Have every output of a run over these zones rebuilt; readers see the old rows until then."""
         outputs = [(name, None) for name in [*TABLE_OUTPUTS, CHOSEN_ESTIMATES]] + [(d, z) for d in LEVEL_DATASETS.values() for z in zone_codes]
-        done = self.ns.markers()
-        records = [(name, zone, "", False) for name, zone in outputs if (name, zone) in done]
-        if records:
-            self.ns.log_many(records)
+        self.ns.outdate(outputs, self.ns.markers())
 
     def run(self, zone_codes: Iterable[str] | None = None, refresh: bool = False, until: str | None = None) -> None:
         """Run every step (or the steps up to ``until``) for the given zones.
@@ -142,11 +139,10 @@ class PopulationUpdate:
         codes = [z for z in (list(zone_codes) if zone_codes is not None else ZONE_BUILD_ORDER) if z in ZONE_BUILD_ORDER]
         labels = json.dumps(self.sources)
         if self.ns.markers().get(("sources", None), "null") != labels:
-            # Tables built from other sources are worth nothing now.
-            self.withdraw(ZONE_BUILD_ORDER)
+            self.outdate(ZONE_BUILD_ORDER)
             self.ns.mark("sources", build=labels)
         elif refresh:
-            self.withdraw(codes)
+            self.outdate(codes)
         for step in STEPS:
             if step == "lookups":
                 self.write_lookups()
@@ -175,7 +171,8 @@ class PopulationUpdate:
         parts = []
         for level, suffix in LEVEL_SUFFIXES.items():
             stats = (
-                self.read_level(level, codes)
+                self.read_level(level)
+                .where(F.col("zone_code").isin(codes))
                 .groupBy("zone_code")
                 .agg(F.count(F.lit(1)).alias("row_count"), F.sum("pop_total").alias("pop_total_sum"))
             )
@@ -225,11 +222,13 @@ def zone_table(spark: SparkSession, out: str, zone_code: str, level: str) -> Dat
 def register_zone_views(spark: SparkSession, out: str) -> list[str]:
     """Register the per-zone tables of a finished update as temporary views."""
     job = PopulationUpdate(spark, "", out)
-    names = []
+    names, readable = [], job.ns.readable()
     for row in job.zone_names(list(ZONE_BUILD_ORDER)).collect():
         for level, suffix in LEVEL_SUFFIXES.items():
+            if (LEVEL_DATASETS[level], row.zone_code) not in readable:
+                continue
             name = f"{row.slug}{suffix}"
-            job.read_level(level, [row.zone_code]).drop("zone_code").createOrReplaceTempView(f"`{name}`")
+            job.ns.read_zone_level(LEVEL_DATASETS[level], level_schema(level), [row.zone_code], readable).drop("zone_code").createOrReplaceTempView(f"`{name}`")
             names.append(name)
     return names
 

@@ -12,15 +12,18 @@ partitioned by ``zone_code`` and by ``build`` (the write that produced the
 partition).  The marker of a ``(level, zone)`` names its current build and
 readers take only that build, so:
 
-* building a few zones never touches the others (dynamic partition
-  overwrite writes only the new ``(zone, build)`` partitions);
-* a zone that became empty reads as empty even though old files remain;
-* a rebuild never removes the build that is current until its replacement
-  is complete, so readers and restarts always find a whole build.
-
-Nothing here deletes files itself.  Plain tables are replaced by Spark's
-overwrite mode (their marker is withdrawn first); superseded builds of
-partitioned datasets stay on disk until the namespace is rebuilt.
+* building a few zones never touches the others: every write adds new
+  ``(zone, build)`` partitions;
+* a zone without rows is recorded as such, so any other zone whose files are
+  gone fails to read instead of reading as empty.
+
+Plain tables have a folder for each build too.  A rebuild, a refresh included,
+leaves the current build in place until its replacement is complete, so readers
+and restarts always find a whole table, and one that was never finished raises
+an error.
+
+Nothing here deletes files; superseded builds stay on disk until the namespace
+is cleared.
 """
 
 from __future__ import annotations
@@ -35,8 +38,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Partition values and build ids that can be named in a path pattern as they are.
+# Partition values that stand in a path as they are.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+NO_ROWS = "empty"  # recorded in place of a build that has no files
 
 MARKER_SCHEMA = T.StructType(
     [
@@ -86,17 +90,12 @@ class OutputNamespace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _marker_path(self, output: str, zone_code: str | None) -> str:
-        key = output if zone_code is None else f"{output}@{zone_code}"
-        return f"{self.root}/_completed/{key}"
-
     # -- markers -------------------------------------------------------------
     # The marker log is append-only: each record says that an output (or one
-    # zone of a level) became complete with a given build, or stopped being
-    # complete because it is about to be rewritten.  The latest record of each
-    # output decides.
-    def markers(self) -> dict[tuple[str, str | None], str]:
-        """Complete outputs, ``(output, zone) -> build``.
+    # zone of a level) became complete with a given build, or that this build is
+    # outdated, though still readable.  The latest record of each output decides.
+    def _latest(self, condition: str) -> dict[tuple[str, str | None], str]:
+        """Builds whose latest record meets ``condition``, by output and zone.
 
         The log is reduced to its latest record per output in Spark, so what
         reaches the driver is bounded by the outputs that exist, not by the
@@ -107,13 +106,18 @@ class OutputNamespace:
             latest = log.groupBy("output", "zone_code").agg(
                 F.max(F.struct("written_at", "complete", "build")).alias("last")
             )
-            rows = latest.where(F.col("last.complete")).select("output", "zone_code", "last.build").collect()
+            rows = latest.select("output", "zone_code", "last.*").where(condition).collect()
         except AnalysisException:
             return {}
         return {(r.output, r.zone_code): r.build for r in rows}
 
-    def _log(self, output: str, entries: list[tuple[str | None, str]], complete: bool) -> None:
-        self.log_many([(output, zone, build, complete) for zone, build in entries])
+    def markers(self) -> dict[tuple[str, str | None], str]:
+        """Complete outputs, ``(output, zone) -> build``."""
+        return self._latest("complete")
+
+    def readable(self) -> dict[tuple[str, str | None], str]:
+        """Outputs that have a whole build, up to date or not."""
+        return self._latest("build != ''")
 
     def log_many(self, records: list[tuple[str, str | None, str, bool]]) -> None:
         """Append ``(output, zone, build, complete)`` records to the marker log in one write."""
@@ -134,11 +138,13 @@ class OutputNamespace:
 
     def mark(self, output: str, zone_code: str | None = None, build: str = "") -> None:
         """Record that ``output`` (or one zone of it) is complete."""
-        self._log(output, [(zone_code, build)], True)
+        self.log_many([(output, zone_code, build, True)])
 
-    def unmark(self, output: str, zone_codes: list[str | None]) -> None:
-        """Record that ``output`` (or some of its zones) is about to be rewritten."""
-        self._log(output, [(z, "") for z in zone_codes], False)
+    def outdate(self, outputs: list[tuple[str, str | None]], done: dict) -> None:
+        """Record that complete outputs are to be rebuilt; they stay readable until then."""
+        records = [(*output, done[output], False) for output in outputs if output in done]
+        if records:
+            self.log_many(records)
 
     # -- plain tables ----------------------------------------------------------
     def write_table(
@@ -147,26 +153,28 @@ class OutputNamespace:
         """Write ``df`` as table ``name`` unless a complete copy exists.
 
         Returns the marker records of what was written (empty if skipped);
-        they are logged here unless ``defer_marks``.  Rewriting a complete
-        table first withdraws its marker, because the overwrite removes the
-        old copy before the new one is complete.
+        they are logged here unless ``defer_marks``.  An older copy stays as it
+        is and is read until the new one is recorded.
         """
         done = self.markers() if done is None else done
-        if (name, None) in done:
-            if not refresh:
-                return []
-            self.unmark(name, [None])
-        df.write.mode("overwrite").parquet(self.path(name))
-        records = [(name, None, "", True)]
+        if (name, None) in done and not refresh:
+            return []
+        build = new_build_id()
+        df.write.parquet(f"{self.path(name)}/{build}")
+        records = [(name, None, build, True)]
         if not defer_marks:
             self.log_many(records)
         return records
 
-    def read_table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read_table(self, name: str, schema: T.StructType | None = None, readable: dict | None = None) -> DataFrame:
+        """The latest whole copy of a table; an error if there is none."""
+        build = (self.readable() if readable is None else readable).get((name, None))
+        if not build:
+            raise LookupError(f"{name} was never completed in {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(f"{self.path(name)}/{build}")
 
     # -- partitioned datasets with per-partition builds -------------------------
     def write_partitioned(
@@ -185,11 +193,10 @@ class OutputNamespace:
         Values already complete are skipped unless ``refresh``.  Returns the
         values written and their marker records (already logged unless
         ``defer_marks``, in which case the caller logs them together with
-        its own).  A value with no rows is still marked complete, so it reads
-        as empty.  The first write of a dataset replaces its folder; later
-        writes add new ``(value, build)`` partitions beside the current ones,
-        which stay readable until the new markers are logged, so a stop
-        half-way never leaves a value without a complete build.
+        its own).  A value with no rows is recorded as such, so it reads
+        as empty.  New ``(value, build)`` partitions are added beside the
+        current ones, which stay readable until the new markers are logged, so a
+        stop half-way never leaves a value without a complete build.
         ``spread_key`` asks adaptive execution to rebalance the rows on
         ``key`` so each value is written as few, evenly sized files.
         """
@@ -197,70 +204,44 @@ class OutputNamespace:
         todo = [v for v in values if refresh or (dataset, v) not in done]
         if not todo:
             return [], []
-        anything_complete = any(o == dataset for (o, _) in done)
+        if odd := [v for v in todo if not _PLAIN_NAME.fullmatch(v)]:
+            raise ValueError(f"values of {key} can't be folder names: {odd}")
         build = new_build_id()
         rows = df.where(F.col(key).isin(todo)).withColumn("build", F.lit(build))
         if spread_key:
             rows = rows.hint("rebalance", key)
-        (
-            rows.write.partitionBy(key, "build")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic" if anything_complete else "static")
-            .parquet(self.path(dataset))
-        )
-        records = [(dataset, v, build, True) for v in todo]
+        rows.write.partitionBy(key, "build").mode("append").parquet(self.path(dataset))
+        written = self._values_with_files(dataset, key, build)
+        records = [(dataset, v, build if v in written else NO_ROWS, True) for v in todo]
         if not defer_marks:
             self.log_many(records)
         return todo, records
 
+    def _values_with_files(self, dataset: str, key: str, build: str) -> set[str]:
+        """Values of ``key`` for which a build wrote files; only names are listed, no data is read."""
+        try:
+            files = self.spark.read.schema("build string").parquet(f"{self.path(dataset)}/{key}=*/build={build}").inputFiles()
+        except AnalysisException:  # no value had rows
+            return set()
+        return {re.search(f"/{key}=([^/]+)/build=", f)[1] for f in files}
+
     def read_partitioned(
         self, dataset: str, schema: T.StructType, key: str, values: list[str] | None = None, done: dict | None = None
     ) -> DataFrame:
-        """Rows of the current build of each complete value of ``key``.
+        """Rows of the current build of each value of ``key`` that has one.
 
-        ``schema`` includes ``key``; the result has its columns.  The filter
-        names only partition columns, so the scan is pruned to the current
-        builds of the requested values.
+        ``schema`` includes ``key``; the result has its columns.  Only the folders
+        of the current builds are listed and read, so superseded ones cost
+        nothing.  A folder that is gone raises an error.
         """
-        done = self.markers() if done is None else done
-        builds: dict[str, list[str]] = {}
-        for (o, v), b in done.items():
-            if o == dataset and v is not None and (values is None or v in values):
-                builds.setdefault(b, []).append(v)
+        done = self.readable() if done is None else done
+        builds = {v: b for (o, v), b in done.items() if o == dataset and v is not None and (values is None or v in values) and b != NO_ROWS}
         if not builds:
             return self.spark.createDataFrame([], schema)
-        full = T.StructType(
-            [f for f in schema.fields if f.name != key]
-            + [T.StructField(key, T.StringType()), T.StructField("build", T.StringType())]
-        )
-        cond = None
-        for b, vs in builds.items():
-            c = (F.col("build") == F.lit(b)) & F.col(key).isin(vs)
-            cond = c if cond is None else cond | c
-        try:
-            df = (
-                self.spark.read.schema(full)
-                .option("basePath", self.path(dataset))
-                .parquet(self._current_paths(dataset, key, builds))
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.where(cond).select(*schema.fieldNames())
-
-    def _current_paths(self, dataset: str, key: str, builds: dict[str, list[str]]) -> str:
-        """A path pattern covering the current builds only.
-
-        Superseded builds stay on disk, so listing the whole dataset would
-        grow with its history; the pattern names the current build ids (and
-        the requested values) so only their folders are listed.  The row
-        filter still selects the exact ``(value, build)`` pairs.  Values or
-        builds with pattern characters fall back to the whole dataset.
-        """
-        values = sorted({v for vs in builds.values() for v in vs})
-        names = values + list(builds)
-        if not all(_PLAIN_NAME.fullmatch(n) for n in names):
-            return self.path(dataset)
-        return f"{self.path(dataset)}/{key}={{{','.join(values)}}}/build={{{','.join(sorted(builds))}}}"
+        full = T.StructType([f for f in schema.fields if f.name != key] + [T.StructField(key, T.StringType())])
+        paths = [f"{self.path(dataset)}/{key}={v}/build={b}" for v, b in sorted(builds.items())]
+        df = self.spark.read.schema(full).option("basePath", self.path(dataset)).parquet(*paths)
+        return df.where(F.col(key).isin(sorted(builds))).select(*schema.fieldNames())
 
     def write_zone_level(
         self, df: DataFrame, level: str, zone_codes: list[str], refresh: bool = False, done: dict | None = None
@@ -271,5 +252,8 @@ class OutputNamespace:
     def read_zone_level(
         self, level: str, schema: T.StructType, zone_codes: list[str] | None = None, done: dict | None = None
     ) -> DataFrame:
-        """Current rows of the complete zones of a zone level."""
+        """Current rows of a zone level: of all zones that it was built for, or of the given ones, which must be among them."""
+        done = self.readable() if done is None else done
+        if absent := [z for z in zone_codes or [] if (level, z) not in done]:
+            raise LookupError(f"{level} was never completed for {', '.join(absent)} in {self.root}")
         return self.read_partitioned(level, schema, "zone_code", zone_codes, done)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from popflow.plans import population
@@ -93,6 +94,36 @@ def test_a_stopped_refresh_is_finished_by_the_next_run(spark, scratch, last_step
     assert _report(job) == _report(fresh)
 
 
+def test_old_tables_are_read_until_they_are_replaced(spark, scratch):
+    tables = golden_tables()
+    loc = write_tables(spark, os.path.join(scratch, "in"), tables)
+    job = PopulationUpdate(spark, loc, os.path.join(scratch, "out"))
+    job.run()
+    before = _report(job)
+    write_tables(spark, loc, {"pop_estimates": [r for r in tables["pop_estimates"] if r[1] not in ("W3", "W4")]})
+    # Stopped before the zone tables: all of them still hold their old rows.
+    job.run(refresh=True, until="pivot")
+    during = _report(job)
+    assert during.pop("settlement_pop") < before.pop("settlement_pop") and during == before
+    job.run()
+    assert _report(job)["northwest_pop_settlement"] == 0
+
+
+def test_unfinished_and_lost_tables_are_no_empty_ones(spark, scratch):
+    loc = write_tables(spark, os.path.join(scratch, "in"), golden_tables())
+    job = PopulationUpdate(spark, loc, os.path.join(scratch, "out"))
+    job.run(["NE"], until="settlement")
+    for unfinished in (lambda: job.read_level("ward", ["NE"]), lambda: job.read_level("settlement", ["NW"]), lambda: job.ns.read_table("other")):
+        with pytest.raises(LookupError, match="never completed"):
+            unfinished()
+    job.run()
+    assert zone_table(spark, job.ns.root, "SS", "ward").count() == 0
+    build = job.ns.markers()["zone_pop_wards", "NE"]
+    os.rename(f"{job.ns.path('zone_pop_wards')}/zone_code=NE/build={build}", os.path.join(scratch, "lost"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job.read_level("ward", ["NE"])
+
+
 def test_named_tables_follow_the_source_labels(spark, scratch):
     loc = write_tables(spark, os.path.join(scratch, "in"), golden_tables())
     out = os.path.join(scratch, "out")
