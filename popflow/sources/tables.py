@@ -69,16 +69,53 @@ def conform_estimates(raw: DataFrame) -> DataFrame:
     return raw.select(out)
 
 
-def with_both_ids(schema: T.StructType) -> T.StructType:
-    """``schema`` with both spellings of the settlement id, as files of a folder may differ in it."""
-    return T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in ("global_id", OLD_ID) if c not in schema.fieldNames()])
+# What a column reads as in a file that lacks it, by type: a value that no estimate has.
+ABSENT = {"string": "'(column absent)'", "double": "-1.7976931348623157E308D", "int": "-2147483648", "timestamp": "TIMESTAMP '1000-01-01 00:00:00 UTC'"}
+
+
+def estimates_file_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` with both spellings of the settlement id, and marks for columns that single files lack.
+
+    Spark fills an absent column with its default instead of nulls, which
+    :func:`checked_estimates` tells from what was delivered.
+    """
+    ids = [T.StructField(c, T.StringType()) for c in ("global_id", OLD_ID) if c not in schema.fieldNames()]
+    marks = {f.name: ABSENT.get(f.dataType.simpleString()) for f in [*schema.fields, *ids]}
+    return T.StructType([T.StructField(f.name, f.dataType, True, {k: marks[f.name] for k in ("EXISTS_DEFAULT", "CURRENT_DEFAULT") if marks[f.name]}) for f in [*schema.fields, *ids]])
+
+
+def checked_estimates(files: DataFrame) -> DataFrame:
+    """Estimate files read under :func:`estimates_file_schema`; a file that lacks a column fails the job by name.
+
+    ``source`` and ``gender`` are checked where the value is read, so filters on
+    them still reach the files.  A file without ``loaded_at`` counts as delivered
+    before all others.
+    """
+
+    def is_absent(name: str) -> Column:
+        mark = ABSENT.get(files.schema[name].dataType.simpleString())
+        return F.coalesce(F.col(name) == F.expr(mark), F.lit(False)) if mark else F.lit(False)
+
+    def present(value: Column, *names: str) -> Column:
+        for name in names:
+            value = F.when(is_absent(name), F.raise_error(F.concat(F.lit(f"estimates lack the column {name}: "), F.col("_metadata.file_path")))).otherwise(value)
+        return value
+
+    either = F.coalesce(*(F.when(~is_absent(c), F.col(c)) for c in ("global_id", OLD_ID)))
+    neither = is_absent("global_id") & is_absent(OLD_ID)
+    missing_id = F.raise_error(F.concat(F.lit("estimates lack the column global_id: "), F.col("_metadata.file_path")))
+    own = [c for c in ("ward_code", "age_group_to") if c in files.columns]
+    columns = {"global_id": F.when(neither, missing_id).otherwise(either), **{c: present(F.col(c), c) for c in own}}
+    if "value" in files.columns:
+        columns["value"] = present(F.col("value"), *(c for c in ("value", "source", "gender") if c in files.columns))
+    return files.withColumns(columns).drop(OLD_ID)
 
 
 def read_estimates(spark: SparkSession, location: str, name: str = "pop_estimates", file_format: str = "parquet") -> DataFrame:
     """Read delivered estimate files and conform them to the estimates schema.
 
     Column types are taken from a file's own footer (or header for CSV); the
-    conversion itself is lazy.
+    conversion itself is lazy, and so is the check that every file has all columns.
     """
     if is_database(spark, location):
         return conform_estimates(spark.table(f"`{location}`.{name}"))
@@ -87,4 +124,4 @@ def read_estimates(spark: SparkSession, location: str, name: str = "pop_estimate
     if file_format == "csv":
         return conform_estimates(reader.option("header", "true").load(path))
     found = reader.load(path).schema
-    return conform_estimates(spark.read.schema(with_both_ids(found)).format(file_format).load(path))
+    return conform_estimates(checked_estimates(spark.read.schema(estimates_file_schema(found)).format(file_format).load(path)))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from popflow.functions.columns import round_to_int, utc_date, utc_week
 from popflow.schemas import ESTIMATES
 from popflow.sources.sinks import fresh_namespace
-from popflow.sources.tables import conform_estimates, read_estimates, with_both_ids
+from popflow.sources.tables import checked_estimates, conform_estimates, estimates_file_schema, read_estimates
 from popflow.streaming.incremental import IncrementalPivot
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -30,18 +30,17 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 def estimates_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The delivered estimate files of ``location`` as a stream under the declared schema.
 
-    A stream's schema is fixed before its files are seen, so a column that the
-    files lack would read as nulls; the files there at the start are checked.
+    A file that lacks a column fails the stream by name, whenever it arrives.
     """
     read_estimates(spark, location)
     # The table may be one file or a folder of files.  A file source anchors
     # partition discovery at a plain path, which must be a folder; naming the
     # table through a one-choice glob and anchoring at the input folder
     # accepts both forms.
-    reader = spark.readStream.schema(with_both_ids(ESTIMATES)).option("basePath", location)
+    reader = spark.readStream.schema(estimates_file_schema(ESTIMATES)).option("basePath", location)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform_estimates(reader.parquet(f"{location.rstrip('/')}/{{pop_estimates}}.parquet"))
+    return conform_estimates(checked_estimates(reader.parquet(f"{location.rstrip('/')}/{{pop_estimates}}.parquet")))
 
 
 def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:

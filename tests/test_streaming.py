@@ -136,6 +136,16 @@ def test_files_without_a_required_column_fail_by_name(spark, scratch):
             read(spark, loc)
 
 
+@pytest.mark.parametrize("column", ["value", "source", "ward_code", "global_id"])
+def test_one_file_without_a_column_among_complete_ones_fails(spark, scratch, column):
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), _files()[:1])
+    short = spark.createDataFrame(_files()[1], ESTIMATES).drop(column).coalesce(1)
+    short.write.mode("append").parquet(os.path.join(loc, "pop_estimates.parquet"))
+    for read in (lambda: read_estimates(spark, loc).collect(), lambda: run_until_caught_up(estimates_stream(spark, loc), lambda df, _: df.collect(), os.path.join(scratch, "progress"))):
+        with pytest.raises(Exception, match=f"lack the column {column}"):
+            read()
+
+
 def test_revision_impact_covers_unrevised_keys(spark):
     rows = [
         estimate(1, "W1", "A", "M", 4, 10.0),
