@@ -49,15 +49,22 @@ def rejected_estimates(estimates: DataFrame) -> DataFrame:
     return estimates.withColumn("reason", _reason()).where("reason IS NOT NULL")
 
 
+def at_once(estimates: DataFrame) -> DataFrame:
+    """Usable rows under standard spellings: a row for each natural key and moment of delivery.
+
+    ``value`` is the greatest delivered at that moment, ``n`` the number of rows.
+    """
+    usable = estimates.where(_reason().isNull()).withColumns({"source": _standard_source(), "gender": _standard_gender()})
+    return usable.repartition("global_id").groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n"))
+
+
 def standard_estimates(estimates: DataFrame) -> DataFrame:
     """The other rows under one spelling per source and gender, the latest of each natural key.
 
     ``deliveries`` counts the rows that a result row stands for.  Of rows
     delivered at the same moment the greatest value counts.
     """
-    usable = estimates.where(_reason().isNull()).withColumns({"source": _standard_source(), "gender": _standard_gender()})
-    at_once = usable.repartition("global_id").groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n"))
-    latest = at_once.groupBy(*ESTIMATE_KEY).agg(
+    latest = at_once(estimates).groupBy(*ESTIMATE_KEY).agg(
         F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at"), F.sum("n").alias("deliveries")
     )
     return latest.select(*ESTIMATE_KEY, "value", "loaded_at", "deliveries")

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popflow.operators import hierarchy, pivot, places, planning, quality, reports, revisions, zones
+from popflow.operators import hierarchy, nearby, pivot, places, planning, quality, reports, revisions, zones
 from popflow.plans import inputs
 from popflow.schemas import ADJUSTED_SOURCES
 from popflow.sources.tables import read_table
@@ -151,6 +151,12 @@ def settlement_clusters(spark: SparkSession, location: str, distance_km: float =
     return places.settlement_clusters(places.settlement_places(inputs.areas(spark, location)), people, distance_km)
 
 
+def settlement_matches(spark: SparkSession, location: str, distance_km: float = 5.0) -> DataFrame:
+    """For each settlement the one nearby with the most similar name: they may be registered twice."""
+    areas = inputs.areas(spark, location)
+    return nearby.settlement_matches(areas, places.settlement_places(areas), distance_km)
+
+
 # -- reports over the levels --------------------------------------------------
 
 

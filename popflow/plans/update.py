@@ -21,13 +21,14 @@ reads one and :func:`register_zone_views` exposes all of them to SQL.
 
 A stop at any point leaves complete outputs marked and partial ones
 unmarked; the next run rebuilds exactly the unmarked ones.  ``refresh=True``
-rebuilds everything from the current inputs: all markers go before the first
-output is replaced, so the run after a stopped refresh finishes it.
+rebuilds everything from the current inputs: all outputs are marked as outdated
+before the first is replaced, so the run after a stopped refresh finishes it.
 """
 
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from popflow.functions.columns import zone_slug
-from popflow.operators import hierarchy, pivot, planning, zones
+from popflow.operators import balance, hierarchy, history, nearby, pivot, places, planning, zones
 from popflow.schemas import ADJUSTED_SOURCES, ESTIMATES, INPUT_SCHEMAS, LEVEL_SUFFIXES, ZONE_BUILD_ORDER, level_schema
 from popflow.sources.sinks import OutputNamespace, fresh_namespace, new_build_id
+from popflow.sources.staging import staged
 from popflow.sources.tables import is_database, read_estimates, read_table, table_path
 
 # Dataset name of each zone level inside the output namespace.
@@ -329,6 +331,35 @@ def standard_estimates(spark: SparkSession, location: str) -> DataFrame:
     return ns.read_table("standard_estimates")
 
 
+def estimate_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Write from when to when each value was in force; see :func:`history.values_at` for looking moments up."""
+    ns = OutputNamespace(spark, fresh_namespace(spark, "periods"))
+    ns.write_table(history.estimate_periods(read_estimates(spark, location)), "estimate_periods")
+    return ns.read_table("estimate_periods")
+
+
+def balanced_estimates(spark: SparkSession, location: str, scaled: str = "WorldPop ORNL / Adjusted", target: str = "CDC Adjusted") -> DataFrame:
+    """One source's estimates scaled to another's totals; warns of genders whose totals can't be met."""
+    ns = OutputNamespace(spark, fresh_namespace(spark, "balanced"))
+    standard = staged(planning.standard_estimates(read_estimates(spark, location)), "standard")
+    balanced, genders = balance.balanced_estimates(standard, scaled, target, lambda factors: staged(factors, "factors"))
+    ns.write_table(genders, "balanced_genders")
+    for r in ns.read_table("balanced_genders").where("NOT met").collect():
+        warnings.warn(f"no factors meet the totals of gender {r.gender}: one is missed by {r.missed_by:.2g}")
+    return balanced
+
+
+def campaign_sites(spark: SparkSession, location: str, distance_km: float = 5.0, sites: int = 5, source: str = "WorldPop ORNL / Adjusted") -> DataFrame:
+    """The few settlements of each LGA that reach the most people; writes which site serves each settlement."""
+    ns = OutputNamespace(spark, fresh_namespace(spark, "sites"))
+    people = places.settlement_people(planning.standard_estimates(read_estimates(spark, location)), source)
+    located = places.settlement_places(read_table(spark, location, "settlement_areas"))
+    members = nearby.lga_members(located, read_table(spark, location, "wards"), people)
+    chosen, served = nearby.campaign_sites(members, distance_km, sites)
+    ns.write_table(served, "settlements_served")
+    return chosen
+
+
 def settlement_pop(spark: SparkSession, location: str) -> DataFrame:
     """The settlement pivot written as table ``settlement_pop``."""
     job = PopulationUpdate(spark, location, fresh_namespace(spark, "pivot"))
