@@ -1,7 +1,8 @@
 """Find personal data by form, and further identifiers by the words that come before them.
 
 Some identifiers can be told by their form: e-mail and IP addresses, card and
-phone numbers.  They are the seeds.  The text just before an identifier, such as
+phone numbers.  They are the seeds, and so are long random strings, which are
+keys and tokens if what comes before them says so.  The text just before an identifier, such as
 ``e-mail: ``, is a lexical pattern.  A pattern is trusted as far as what follows
 it is known to be personal; an identifier of unknown form is trusted as far as
 the best pattern it follows.  A few rounds over this graph of patterns and
@@ -28,7 +29,9 @@ FORMS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-KINDS = list(FORMS)
+KINDS = [*FORMS, "secret"]
+# Letters and digits mixed, too long for a word or a number.
+SECRET = r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])[A-Za-z0-9_+/-]{20,}$"
 # A word with a digit or an @ may be an identifier of unknown form.
 _BREAKS = r"\s=:\"'<>()\[\]{},;|"
 IDENTIFIER = rf"(?<![^{_BREAKS}])[^{_BREAKS}0-9@]*+[0-9@](?:[^{_BREAKS}]*[\p{{L}}0-9])?"
@@ -131,7 +134,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     others = F.when(F.col("text").rlike("[0-9@]"), _matches(F.col("text"), IDENTIFIER, None)).otherwise(F.array())
     both = let(_by_form(F.col("text")), lambda known: F.struct(known.alias("known"), F.filter(others, apart(known)).alias("others")))
     spans = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), both.alias("spans")).select("doc_id", "row", "spans.*"), "spans")
-    seen = spans.select(F.explode(F.concat("known", "others")).alias("s")).select("s.pattern", "s.found", "s.kind")
+    kind = F.coalesce("s.kind", F.when(F.col("s.found").rlike(SECRET), KINDS.index("secret")))
+    seen = spans.select(F.explode(F.concat("known", "others")).alias("s")).select("s.pattern", "s.found", kind.alias("kind"))
     trusted = trusted_patterns(docs, seen)
     follows = spans.select("row", F.explode("others").alias("s")).select("row", "s.pattern", "s.start", "s.end", "s.found").join(trusted, "pattern")
     inferred = follows.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "found"))).alias("inferred"))
@@ -150,6 +154,6 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
     """Personal data in every document: how much of each known form, and where all of it is."""
     found = find_personal_data(spark.read.parquet(table_path(location, "documents")))
     kinds = F.transform("known", lambda s: s["kind"])
-    counts = [(F.size("known") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    counts = [(F.size("known") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(FORMS)]
     everything = written(_in_order(F.concat("known", "inferred")))
     return found.select("doc_id", *counts, F.sha2(written(F.col("known")), 256).alias("base_sha256"), everything.alias("spans"), F.size("inferred").cast("long").alias("n_inferred"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -60,6 +61,16 @@ def test_patterns_lead_to_identifiers_of_unknown_form(spark):
     assert all(not found[i].inferred for i in range(40))
 
 
+def test_random_strings_lead_to_other_secrets(spark):
+    # Tokens made up for the test.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'set token = "{token(i)}" and go on') for i in range(30)] + [(50, 'set token = "pass-4-me" and go on'), (51, f"the file {token(51)} is new"), (52, "room 12 is free")]
+    found = {r.doc_id: [(s.kind, s.found) for s in r.inferred] for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    secret = personal_data.KINDS.index("secret")
+    assert all(found[i] == [(secret, token(i))] for i in range(30))
+    assert found[50] == [(secret, "pass-4-me")] and found[51] == found[52] == []
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = personal_data.find_personal_data(docs).collect()
