@@ -25,20 +25,25 @@ def _point(lon: Column, lat: Column) -> Column:
     return F.struct(*[(v * EARTH_KM).alias(c) for c, v in parts.items()])
 
 
-def within_reach(places: DataFrame, distance_km: float, same: tuple[str, ...] = ()) -> DataFrame:
+def within_reach(places: DataFrame, distance_km: float, same: tuple[str, ...] = (), others: DataFrame | None = None) -> DataFrame:
     """``a, b, distance_km``: rows of ``places`` at most ``distance_km`` apart, each way and with themselves.
 
+    With ``others`` (of the same columns) ``a`` comes from these instead.
+
     ``places`` needs ``lon, lat``, neither null; ``a`` and ``b`` hold its other
     columns.  With ``same`` only rows equal in these columns meet.  Points are
     sorted into cubes as wide as the reach, so only neighbouring cubes are joined.
     """
     reach = 2 * EARTH_KM * math.sin(min(distance_km / (2 * EARTH_KM), math.pi / 2))
-    own = F.struct(*[c for c in places.columns if c not in ("lon", "lat")])
-    points = places.select(*same, own.alias("own"), _point(F.col("lon"), F.col("lat")).alias("point"))
-    points = points.withColumn("cube", F.struct(*[F.floor(F.col(f"point.{c}") / reach).alias(c) for c in "xyz"]))
+
+    def in_cubes(rows: DataFrame) -> DataFrame:
+        own = F.struct(*[c for c in places.columns if c not in ("lon", "lat")])
+        points = rows.select(*same, own.alias("own"), _point(F.col("lon"), F.col("lat")).alias("point"))
+        return points.withColumn("cube", F.struct(*[F.floor(F.col(f"point.{c}") / reach).alias(c) for c in "xyz"]))
+
     around = F.explode(F.array(*[F.struct(*[(F.col(f"cube.{c}") + d).alias(c) for c, d in zip("xyz", s)]) for s in itertools.product((-1, 0, 1), repeat=3)]))
-    left = points.select(*same, F.col("own").alias("a"), F.col("point").alias("p"), around.alias("cube"))
-    right = points.select(*same, F.col("own").alias("b"), F.col("point").alias("q"), "cube")
+    left = in_cubes(places if others is None else others).select(*same, F.col("own").alias("a"), F.col("point").alias("p"), around.alias("cube"))
+    right = in_cubes(places).select(*same, F.col("own").alias("b"), F.col("point").alias("q"), "cube")
     chord = F.sqrt(sum((F.col(f"p.{c}") - F.col(f"q.{c}")) * (F.col(f"p.{c}") - F.col(f"q.{c}")) for c in "xyz"))
     near = left.join(right, [*same, "cube"]).withColumn("chord", chord).where(F.col("chord") <= reach)
     return near.select("a", "b", (2 * EARTH_KM * F.asin(F.col("chord") / (2 * EARTH_KM))).alias("distance_km"))

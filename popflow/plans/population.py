@@ -8,12 +8,15 @@ writing update job lives in :mod:`popflow.plans.update`.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from popflow.operators import hierarchy, nearby, pivot, places, planning, quality, reports, revisions, zones
+from popflow.operators import coverage, hierarchy, nearby, pivot, places, planning, quality, reports, revisions, zones
 from popflow.plans import inputs
 from popflow.schemas import ADJUSTED_SOURCES
+from popflow.sources.staging import staged
 from popflow.sources.tables import read_table
 
 DEFAULT_SOURCE = "WorldPop ORNL / Adjusted"
@@ -157,6 +160,20 @@ def settlement_matches(spark: SparkSession, location: str, distance_km: float =
     return nearby.settlement_matches(areas, places.settlement_places(areas), distance_km)
 
 
+def population_grid(spark: SparkSession, location: str, labels: list[str] | None = None) -> DataFrame:
+    """People and density per cell of about one square kilometre, for each adjusted source."""
+    standard = staged(planning.standard_estimates(inputs.estimates(spark, location)), "standard")
+    sources = [places.settlement_people(standard, s).select(F.lit(s).alias("source"), "global_id", "people") for s in labels or ADJUSTED_SOURCES]
+    return coverage.population_grid(coverage.settlement_cells(inputs.areas(spark, location)), functools.reduce(DataFrame.union, sources))
+
+
+def unusual_settlements(spark: SparkSession, location: str, neighbours: int = 10, factor: float = 3.0, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Settlements much denser or emptier than those nearest to them: likely errors in estimates or outlines."""
+    areas = inputs.areas(spark, location)
+    people = places.settlement_people(planning.standard_estimates(inputs.estimates(spark, location)), source)
+    return coverage.unusual_settlements(coverage.settlement_cells(areas), places.settlement_places(areas), people, neighbours, factor)
+
+
 # -- reports over the levels --------------------------------------------------
 
 
