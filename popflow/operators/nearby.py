@@ -70,12 +70,14 @@ def settlement_matches(areas: DataFrame, places: DataFrame, distance_km: float)
     having = parts.groupBy("fragment").agg(F.count_distinct("global_id").alias("n"))
     weights = having.join(F.broadcast(total)).select("fragment", F.log(F.col("total") / F.col("n")).alias("weight"))
     weighed = parts.join(weights, "fragment").groupBy("global_id", "name").agg(F.sort_array(F.collect_list(F.struct("fragment", "weight"))).alias("fragments"))
-    sum_of = lambda fragments: F.aggregate(fragments, F.lit(0.0), lambda total, f: total + f["weight"])
     placed = places.where("lon IS NOT NULL").select("global_id", "lon", "lat")
-    named = staged(placed.join(weighed, "global_id").select("global_id", "lon", "lat", "fragments", sum_of(F.col("fragments")).alias("weight")), "named-places")
+    whole = F.aggregate("fragments.weight", F.lit(0.0), lambda total, w: total + w)
+    columns = ["global_id", "lon", "lat", F.col("fragments.fragment").alias("fragments"), F.col("fragments.weight").alias("weights"), whole.alias("weight")]
+    named = staged(placed.join(weighed, "global_id").select(columns), "named-places")
 
     pairs = within_reach(named, distance_km).where("a.global_id != b.global_id")
-    shared = sum_of(F.array_intersect("a.fragments", "b.fragments"))
+    weight = lambda f: F.get("a.weights", (F.array_position("a.fragments", f) - 1).cast("int"))
+    shared = F.aggregate(F.array_intersect("a.fragments", "b.fragments"), F.lit(0.0), lambda total, f: total + weight(f))
     alike = pairs.select(F.col("a.global_id").alias("global_id"), F.col("b.global_id").alias("match_id"), "distance_km", shared.alias("shared"), (F.col("a.weight") + F.col("b.weight")).alias("both"))
     alike = alike.where("shared > 0").withColumn("likeness", F.col("shared") / (F.col("both") - F.col("shared")))
     best = alike.groupBy("global_id").agg(F.min(F.struct((-F.round("likeness", 9)).alias("unlike"), "distance_km", "match_id", "likeness")).alias("best"))

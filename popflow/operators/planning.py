@@ -27,7 +27,8 @@ SOURCE_SPELLINGS = {
 _BLANKS = " \t\r\n"
 
 
-def _standard_source() -> Column:
+def standard_source() -> Column:
+    """The column ``source`` under its one spelling."""
     trimmed = F.btrim("source", F.lit(_BLANKS))
     spellings = F.create_map(*[F.lit(x) for pair in SOURCE_SPELLINGS.items() for x in pair])
     return F.coalesce(F.try_element_at(spellings, F.lower(trimmed)), trimmed)
@@ -54,7 +55,7 @@ def at_once(estimates: DataFrame) -> DataFrame:
 
     ``value`` is the greatest delivered at that moment, ``n`` the number of rows.
     """
-    usable = estimates.where(_reason().isNull()).withColumns({"source": _standard_source(), "gender": _standard_gender()})
+    usable = estimates.where(_reason().isNull()).withColumns({"source": standard_source(), "gender": _standard_gender()})
     return usable.repartition("global_id").groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n"))
 
 
