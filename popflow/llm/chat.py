@@ -53,6 +53,24 @@ def read_piece(piece: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(piece)]
 
 
+def _text_place(template: Template, turns: list[dict[str, str]], output: str) -> int | None:
+    """Where ``output`` has the text of the last turn: where another text stands if the turn says that instead.
+
+    None if the template changed the text.
+    """
+    other = "\ue000"
+    while other in output:
+        other += "\ue001"
+    said = turns[-1]["text"]
+    probe = template([*turns[:-1], turns[-1] | {"text": other}])
+    at = probe.find(other)
+    while at >= 0:
+        if output.startswith(probe[:at] + said):
+            return at
+        at = probe.find(other, at + 1)
+    return None
+
+
 def _format(template: Template, context: int | None, learn_from: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, turns, before, written = None, [], "", 0
@@ -69,11 +87,13 @@ def _format(template: Template, context: int | None, learn_from: str):
                 turns.append({"role": escape(role or ""), "text": said})
                 after = template(turns)
                 same = len(before) if after.startswith(before) else len(os.path.commonprefix([before, after]))
+                at = _text_place(template, turns, after)
+                if at is not None:
+                    same = min(same, at)  # a text may begin like what stood there before
                 piece, rewritten = after[same:], len(before) - same
                 start = written - rewritten
-                at = piece.find(said, piece.find(turns[-1]["role"]) + len(turns[-1]["role"]))
-                place = (start + at, start + at + len(said)) if at >= 0 else (None, None)
-                out.append((conv, turn, role or "", piece, start, *place, role == learn_from and at >= 0, rewritten))
+                place = (start + at - same, start + at - same + len(said)) if at is not None else (None, None)
+                out.append((conv, turn, role or "", piece, start, *place, role == learn_from and at is not None, rewritten))
                 before, written = after, start + len(piece)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _TYPES.values())], list(_TYPES))

@@ -62,5 +62,21 @@ def test_a_template_is_given_the_whole_of_a_long_conversation(spark):
     assert out == system_in_last_question([{"role": role, "text": text} for _, _, role, text in rows])
 
 
+def test_short_texts_are_placed_exactly(spark):
+    def latest_first(turns):
+        return "text|" + "".join(f"<t>{t['role']}|text: {t['text']}</t>|" for t in reversed(turns))
+
+    # Turns made up for the test; their texts occur in the markup too.
+    said = ["t", "text", "|", "", "turn", "assistant", "<", "t"]
+    rows = [(1, i, ("user", "assistant")[i % 2], text) for i, text in enumerate(said)]
+    conversation = spark.createDataFrame(rows, SCHEMA)
+    for template in (chat.marked_turns, latest_first):
+        for i, r in enumerate(chat.format_conversations(conversation, template).orderBy("turn").collect()):
+            turns = [{"role": role, "text": text} for _, _, role, text in rows[: i + 1]]
+            opening = "<|text|>" if template is chat.marked_turns else "|text: "
+            begin = (template(turns).rfind if template is chat.marked_turns else template(turns).find)(opening) + len(opening)
+            assert (r.text_start, r.text_end) == (begin, begin + len(said[i])) and r.text_start >= r.piece_start
+
+
 def test_no_conversations(spark):
     assert chat.conversation_digests(chat.format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
