@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from popflow.llm.arrays import let, running
 
 WORDS = 3  # of an element
+# Scripts written without blanks (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each character is a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+# Longer runs of other characters are cut, so they can be alike in part.
+WORD = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}"
 BIN_BITS = 6  # a fingerprint has a mark for each of 64 bins
 IN_ORDER = 2  # elements that make a mark
 MARK_DIGITS = 4  # hexadecimal
@@ -90,7 +94,7 @@ def fingerprint(text: Column) -> Column:
     without words have no marks.  In texts of more than 16 million words,
     positions are rounded.
     """
-    words = F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    words = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     least = lambda ordered: F.filter(ordered, lambda x, i: _new_bin(ordered, x, i - IN_ORDER))
     bins = F.sequence(F.lit(0).cast("long"), F.lit((1 << BIN_BITS) - 1).cast("long"))
     written = lambda marks: F.array_join(F.transform(bins, lambda b: F.coalesce(F.try_element_at(marks, b), F.lit(NO_MARK))), "")

@@ -132,6 +132,17 @@ def test_likeness_falls_with_edits_and_moves(spark):
     assert 0.5 < near["edited"] < 1 and 0.2 < near["moved"] < 0.8 and near["repeated"] < 0.8
 
 
+def test_unspaced_texts_are_comparable(spark):
+    rng = random.Random(11)
+    rows = []
+    for letters in (range(0x4E00, 0x5000), range(0x0E01, 0x0E2E), range(ord("a"), ord("z"))):
+        text, other = ("".join(chr(rng.choice(letters)) for _ in range(2400)) for _ in range(2))
+        rows.append((text, text[:1800] + other[:600], other))
+    marks = spark.createDataFrame(rows, "text string, edited string, other string").select(*(edit_fingerprints.fingerprint(F.col(c)).alias(c) for c in ("text", "edited", "other")))
+    near = marks.select(*(edit_fingerprints.likeness(F.col("text"), F.col(c)).alias(c) for c in ("edited", "other"))).collect()
+    assert all(r.edited > 0.3 and r.other < 0.1 for r in near)
+
+
 def test_fingerprints_of_odd_rows(spark):
     rows = odd_documents(spark).select("doc_id", edit_fingerprints.fingerprint(F.col("text")).alias("f")).collect()
     marks = {r.doc_id: r.f for r in rows}
