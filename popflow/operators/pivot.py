@@ -57,15 +57,8 @@ def settlement_names(areas: DataFrame) -> DataFrame:
     )
 
 
-def settlement_pop(estimates: DataFrame, areas: DataFrame) -> DataFrame:
-    """Pivot estimates into 16 age-band columns and a total per settlement row.
-
-    Group key: ``global_id``, the estimate's ``ward_code``, ``source``,
-    ``gender`` and the master's ``name`` (as ``settlement_name``).  Bands are
-    the maximum rounded value, the total sums every rounded value of the group
-    whatever its age.  Estimates without a master row drop; a master row
-    repeated with the same name doubles the total.
-    """
+def estimate_groups(estimates: DataFrame) -> DataFrame:
+    """Band maxima and the total of each ``global_id, ward_code, source, gender``, before the master's names."""
     value_type = estimates.schema["value"].dataType
     rows = drop_combined_gender(estimates).select(
         "global_id",
@@ -75,16 +68,30 @@ def settlement_pop(estimates: DataFrame, areas: DataFrame) -> DataFrame:
         "age_group_to",
         round_to_int("value", value_type).alias("v"),
     )
-    per_estimate_group = rows.groupBy(*ESTIMATE_GROUP).agg(*band_aggregates())
-    names = settlement_names(areas)
-    joined = per_estimate_group.join(names, "global_id", "inner")
-    return joined.select(
+    return rows.groupBy(*ESTIMATE_GROUP).agg(*band_aggregates())
+
+
+def name_groups(groups: DataFrame, areas: DataFrame) -> DataFrame:
+    """Pivot rows of :func:`estimate_groups`: one for each name that the master gives the settlement."""
+    return groups.join(settlement_names(areas), "global_id", "inner").select(
         *PIVOT_KEYS,
         *BAND_COLUMNS,
         (F.col("pop_total") * F.col("copies")).alias("pop_total"),
     )
 
 
+def settlement_pop(estimates: DataFrame, areas: DataFrame) -> DataFrame:
+    """Pivot estimates into 16 age-band columns and a total per settlement row.
+
+    Group key: ``global_id``, the estimate's ``ward_code``, ``source``,
+    ``gender`` and the master's ``name`` (as ``settlement_name``).  Bands are
+    the maximum rounded value, the total sums every rounded value of the group
+    whatever its age.  Estimates without a master row drop; a master row
+    repeated with the same name doubles the total.
+    """
+    return name_groups(estimate_groups(estimates), areas)
+
+
 def settlement_pop_change(
     estimates: DataFrame, areas: DataFrame, before: dt.datetime, after: dt.datetime | None = None
 ) -> DataFrame:

@@ -60,12 +60,12 @@ def work_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh folder of its
     own, recorded in the session so later calls share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="popflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="popflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -148,13 +148,12 @@ class OutputNamespace:
 
     # -- plain tables ----------------------------------------------------------
     def write_table(
-        self, df: DataFrame, name: str, refresh: bool = False, done: dict | None = None, defer_marks: bool = False
+        self, df: DataFrame, name: str, refresh: bool = False, done: dict | None = None
     ) -> list[tuple[str, str | None, str, bool]]:
         """Write ``df`` as table ``name`` unless a complete copy exists.
 
-        Returns the marker records of what was written (empty if skipped);
-        they are logged here unless ``defer_marks``.  An older copy stays as it
-        is and is read until the new one is recorded.
+        Returns the marker records of what was written (empty if skipped).  An
+        older copy stays as it is and is read until the new one is recorded.
         """
         done = self.markers() if done is None else done
         if (name, None) in done and not refresh:
@@ -162,8 +161,7 @@ class OutputNamespace:
         build = new_build_id()
         df.write.parquet(f"{self.path(name)}/{build}")
         records = [(name, None, build, True)]
-        if not defer_marks:
-            self.log_many(records)
+        self.log_many(records)
         return records
 
     def read_table(self, name: str, schema: T.StructType | None = None, readable: dict | None = None) -> DataFrame:
@@ -185,20 +183,14 @@ class OutputNamespace:
         values: list[str],
         refresh: bool = False,
         done: dict | None = None,
-        spread_key: bool = False,
-        defer_marks: bool = False,
     ) -> tuple[list[str], list[tuple[str, str | None, str, bool]]]:
         """Write the rows of ``df`` whose string column ``key`` is in ``values``.
 
         Values already complete are skipped unless ``refresh``.  Returns the
-        values written and their marker records (already logged unless
-        ``defer_marks``, in which case the caller logs them together with
-        its own).  A value with no rows is recorded as such, so it reads
-        as empty.  New ``(value, build)`` partitions are added beside the
+        values written and their marker records.  A value with no rows is
+        recorded as such, so it reads as empty.  New ``(value, build)`` partitions are added beside the
         current ones, which stay readable until the new markers are logged, so a
         stop half-way never leaves a value without a complete build.
-        ``spread_key`` asks adaptive execution to rebalance the rows on
-        ``key`` so each value is written as few, evenly sized files.
         """
         done = self.markers() if done is None else done
         todo = [v for v in values if refresh or (dataset, v) not in done]
@@ -208,13 +200,10 @@ class OutputNamespace:
             raise ValueError(f"values of {key} can't be folder names: {odd}")
         build = new_build_id()
         rows = df.where(F.col(key).isin(todo)).withColumn("build", F.lit(build))
-        if spread_key:
-            rows = rows.hint("rebalance", key)
         rows.write.partitionBy(key, "build").mode("append").parquet(self.path(dataset))
         written = self._values_with_files(dataset, key, build)
         records = [(dataset, v, build if v in written else NO_ROWS, True) for v in todo]
-        if not defer_marks:
-            self.log_many(records)
+        self.log_many(records)
         return todo, records
 
     def _values_with_files(self, dataset: str, key: str, build: str) -> set[str]:

@@ -7,29 +7,24 @@ key, the latest delivered row.  Latest-wins is order independent, so the
 result never depends on batch boundaries or on a revision arriving after
 later batches.
 
-Storage, all under one output namespace:
-
-``current``
-    The current estimates (one row per natural key, the latest delivered),
-    partitioned by ``bucket`` (a hash of the settlement id) and ``build``.
-    A batch merges into the buckets it touches: latest-wins over the
-    bucket's current rows and the batch's rows, which equals latest-wins over
-    everything ever delivered to the bucket because the choice is an
-    associative maximum.  The store therefore grows with the number of
-    distinct keys, not with the number of deliveries.
-``pivot``
-    The current pivot, partitioned the same way.  A batch recomputes the
-    buckets it touched from their new current rows.
-``zone_parts`` (optional)
-    Each bucket's contribution to the zone totals.  Every roll-up level is
-    a sum, so zone totals are the sums of per-bucket contributions and only
-    touched buckets are recomputed.
+What a batch writes follows its own size, not the store's.  It adds one *part*
+to each of two datasets under the output namespace:
+
+``estimates``
+    The batch's latest row of each natural key.  The latest over all parts is
+    the current estimate.
+``groups``
+    The pivot's measures of every settlement, ward, source and gender that the
+    batch touches, computed anew and numbered by batch.  The row with the highest
+    number is the current one.
 ``_completed``
-    The marker log: the number of buckets, the current build of every bucket of
-    each dataset, and the last batch fully applied from each source of batches.  A batch's new builds and its
-    ``applied`` record are logged together in one write, so a stop before
-    that write leaves the previous builds current and a replay starts from
-    them again.
+    The marker log: the parts in use, and the last batch fully applied from
+    each source of batches.  Both are logged in one write, so a stop before that
+    write leaves the store as it was and a replay starts from there.
+
+Once ``merge_after`` parts of one tier are there, they become one part of the
+next tier: a row is rewritten once per tier, and the number of parts grows with
+the logarithm of the number of batches.
 
 A batch that is the last one recorded for its source is skipped.  Merging rows
 again is harmless in any case: the latest delivery wins, however often it comes.
@@ -37,60 +32,52 @@ again is harmless in any case: the latest delivery wins, however often it comes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from popflow.operators import hierarchy, pivot, revisions, zones
+from popflow.operators import hierarchy, pivot, revisions
+from popflow.operators.pivot import ESTIMATE_GROUP
+from popflow.plans import inputs
 from popflow.schemas import ESTIMATES, MEASURES, pivot_schema
-from popflow.sources.sinks import OutputNamespace
-from popflow.sources.tables import conform_estimates, read_table
+from popflow.sources.sinks import OutputNamespace, new_build_id
+from popflow.sources.tables import conform_estimates
 
+GROUPS = T.StructType([f for f in pivot_schema().fields if f.name in ESTIMATE_GROUP + MEASURES] + [T.StructField("batch", T.LongType())])
 
 
-def bucket_of(global_id: Column | str, buckets: int) -> Column:
-    """Storage bucket of a settlement id, as a zero-padded string."""
-    c = F.col(global_id) if isinstance(global_id, str) else global_id
-    return F.lpad(F.pmod(F.xxhash64(c), F.lit(buckets)).cast("string"), 5, "0")
+def _newest(groups: DataFrame) -> DataFrame:
+    """The row of each group that the latest batch wrote."""
+    last = groups.groupBy(*ESTIMATE_GROUP).agg(F.max(F.struct("batch", *MEASURES)).alias("last"))
+    return last.select(*ESTIMATE_GROUP, "last.*")
 
 
 class IncrementalPivot:
     """The current settlement pivot, kept up to date batch by batch."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        root: str,
-        buckets: int | None = None,
-        zone_totals: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, location: str, root: str, merge_after: int = 16):
         self.spark = spark
         self.location = location
         self.ns = OutputNamespace(spark, root)
-        # Rows are stored by bucket, so a store keeps the number it began with.
-        # That is one bucket per shuffle partition by default: the parallelism the
-        # cluster is configured for is also a sensible number of files.
-        stored = self.ns.markers().get(("buckets", None))
-        self.buckets = int(stored or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-        if not stored:
-            self.ns.mark("buckets", build=str(self.buckets))
-        self.keep_zone_totals = zone_totals
-        self._bridge: DataFrame | None = None
-
-    # -- inputs that do not stream ---------------------------------------------
-    def areas(self) -> DataFrame:
-        return read_table(self.spark, self.location, "settlement_areas")
-
-    def bridge(self) -> DataFrame:
-        if self._bridge is None:
-            z, zs, _, _ = zones.effective_zone_seeds(
-                self.spark, read_table(self.spark, self.location, "zones"), read_table(self.spark, self.location, "zone_states")
-            )
-            self._bridge = zones.zone_ward_bridge(read_table(self.spark, self.location, "boundaries"), zs)
-        return self._bridge
-
-    # -- applying a batch -----------------------------------------------------------
+        self.merge_after = merge_after
+
+    # -- parts ------------------------------------------------------------------
+    @staticmethod
+    def _parts(done: dict) -> dict[tuple[int, int], str]:
+        """Builds of the parts in use, by tier and last batch."""
+        return {(int(o.removeprefix("tier ")), int(batch)): build for (o, batch), build in done.items() if o.startswith("tier ")}
+
+    def _read(self, dataset: str, schema: T.StructType, builds: list[str]) -> DataFrame:
+        if not builds:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.ns.path(dataset)}/{b}" for b in builds])
+
+    def _write(self, rows: DataFrame, dataset: str, build: str) -> None:
+        rows.write.parquet(f"{self.ns.path(dataset)}/{build}")
+
+    # -- applying a batch ---------------------------------------------------------
     def applied(self) -> dict[str, str]:
         """The last batch applied from each source."""
         return {v: b for (o, v), b in self.ns.markers().items() if o == "applied_batch"}
@@ -100,88 +87,48 @@ class IncrementalPivot:
         done = self.ns.markers()
         if done.get(("applied_batch", source)) == batch_id:
             return False
-        rows = conform_estimates(batch)
-        # At most ``buckets`` values come back: the bounded list of buckets to rewrite.
-        touched = sorted(
-            r.bucket for r in rows.select(bucket_of("global_id", self.buckets).alias("bucket")).distinct().collect()
-        )
-        records = self._merge(rows, touched, done) if touched else []
-        self.ns.log_many(records + [("applied_batch", source, batch_id, True)])
+        parts = self._parts(done)
+        number, build = max((n for _, n in parts), default=0) + 1, new_build_id()
+        self._write(revisions.latest_estimates(conform_estimates(batch)), "estimates", build)
+        delivered = self._read("estimates", ESTIMATES, [build])
+        groups = pivot.estimate_groups(revisions.latest_estimates(self._with_earlier(delivered, list(parts.values()))))
+        self._write(groups.withColumn("batch", F.lit(number).cast("long")), "groups", build)
+        self.ns.log_many([("tier 0", str(number), build, True), ("applied_batch", source, batch_id, True)])
+        self._merge_parts(parts | {(0, number): build})
         return True
 
-    def current_estimates(self, buckets: list[str] | None = None, done: dict | None = None) -> DataFrame:
-        """The current estimates (latest row of each natural key) of the given buckets."""
-        df = self.ns.read_partitioned("current", self._current_schema(), "bucket", buckets, done)
-        return df.drop("bucket")
-
-    def _merge(self, rows: DataFrame, touched: list[str], done: dict) -> list[tuple[str, str | None, str, bool]]:
-        """Merge ``rows`` into the touched buckets; returns the marker records of the new builds."""
-        merged = revisions.latest_estimates(self.current_estimates(touched, done).unionByName(rows))
-        _, records = self.ns.write_partitioned(
-            merged.withColumn("bucket", bucket_of("global_id", self.buckets)),
-            "current",
-            "bucket",
-            touched,
-            refresh=True,
-            done=done,
-            spread_key=True,
-            defer_marks=True,
-        )
-        # Read back what was just written: the pivot starts from stored rows
-        # instead of repeating the merge.
-        current = self.current_estimates(touched, self._builds(records))
-        areas = self.areas().where(bucket_of("global_id", self.buckets).isin(touched))
-        fresh = pivot.settlement_pop(current, areas).withColumn("bucket", bucket_of("global_id", self.buckets))
-        _, more = self.ns.write_partitioned(
-            fresh, "pivot", "bucket", touched, refresh=True, done=done, spread_key=True, defer_marks=True
-        )
-        records += more
-        if self.keep_zone_totals:
-            new_pivot = self.ns.read_partitioned("pivot", self._pivot_schema(), "bucket", touched, done=self._builds(more))
-            _, more = self.ns.write_partitioned(
-                self._zone_contributions(new_pivot), "zone_parts", "bucket", touched, refresh=True, done=done, defer_marks=True
-            )
-            records += more
-        return records
-
-    @staticmethod
-    def _builds(records: list[tuple[str, str | None, str, bool]]) -> dict[tuple[str, str | None], str]:
-        """Marker records as the ``(dataset, bucket) -> build`` map readers take."""
-        return {(o, v): b for (o, v, b, _) in records}
-
-    @staticmethod
-    def _current_schema() -> T.StructType:
-        return T.StructType(ESTIMATES.fields + [T.StructField("bucket", T.StringType())])
-
-    @staticmethod
-    def _pivot_schema() -> T.StructType:
-        return T.StructType(pivot_schema().fields + [T.StructField("bucket", T.StringType())])
-
-    def _zone_contributions(self, pivot_rows: DataFrame) -> DataFrame:
-        """Per-bucket zone totals: the bucket rides along inside the zone key through the roll-up."""
-        location = self.location
-        settlements = zones.zone_settlement_pop(pivot_rows.drop("bucket"), self.bridge(), self.areas()).withColumn(
-            "zone_code", F.concat_ws("|", F.col("zone_code"), bucket_of("global_id", self.buckets))
-        )
-        w = hierarchy.rollup_wards(settlements, hierarchy.snapshot_wards(read_table(self.spark, location, "wards")))
-        l_ = hierarchy.rollup_lgas(w, hierarchy.snapshot_lgas(read_table(self.spark, location, "local_government_areas")))
-        s = hierarchy.rollup_states(l_, hierarchy.snapshot_states(read_table(self.spark, location, "states")))
-        totals = hierarchy.zone_totals(s)
-        key = F.split(F.col("zone_code"), r"\|")
-        return totals.select(
-            key[0].alias("zone_code"), key[1].alias("bucket"), "gender", *MEASURES
-        )
-
-    # -- reading the maintained results -------------------------------------------------
-    def current_pivot(self, buckets: list[str] | None = None, keep_bucket: bool = False) -> DataFrame:
-        df = self.ns.read_partitioned("pivot", self._pivot_schema(), "bucket", buckets)
-        return df if keep_bucket else df.drop("bucket")
+    def _with_earlier(self, delivered: DataFrame, builds: list[str]) -> DataFrame:
+        """Delivered estimates and all earlier ones of the groups that they belong to."""
+        if not builds:
+            return delivered
+        earlier, touched = self._read("estimates", ESTIMATES, builds).alias("e"), delivered.select(ESTIMATE_GROUP).distinct().alias("t")
+        same = functools.reduce(lambda a, b: a & b, [F.col(f"e.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ESTIMATE_GROUP])
+        return earlier.join(touched, same, "left_semi").unionByName(delivered)
+
+    def _merge_parts(self, parts: dict[tuple[int, int], str]) -> None:
+        """Turn the parts of each tier that is full into one of the next tier."""
+        tier = 0
+        while len(full := {key: build for key, build in parts.items() if key[0] == tier}) >= self.merge_after:
+            builds, build, last = list(full.values()), new_build_id(), max(n for _, n in full)
+            self._write(revisions.latest_estimates(self._read("estimates", ESTIMATES, builds)), "estimates", build)
+            self._write(_newest(self._read("groups", GROUPS, builds)), "groups", build)
+            self.ns.log_many([(f"tier {tier}", str(n), "", False) for _, n in full] + [(f"tier {tier + 1}", str(last), build, True)])
+            tier += 1
+            parts = {key: b for key, b in parts.items() if key not in full} | {(tier, last): build}
+
+    # -- reading the maintained results ---------------------------------------------
+    def current_estimates(self) -> DataFrame:
+        """The latest delivered row of each natural key."""
+        return revisions.latest_estimates(self._read("estimates", ESTIMATES, list(self._parts(self.ns.markers()).values())))
+
+    def current_pivot(self) -> DataFrame:
+        """The settlement pivot over the current estimates, with the names that the master gives now."""
+        groups = self._read("groups", GROUPS, list(self._parts(self.ns.markers()).values()))
+        return pivot.name_groups(_newest(groups), inputs.areas(self.spark, self.location))
 
     def zone_totals(self) -> DataFrame:
-        """Zone totals by gender and band over the current pivot."""
-        schema = T.StructType(
-            [T.StructField("zone_code", T.StringType()), T.StructField("bucket", T.StringType()), T.StructField("gender", T.StringType())]
-            + [T.StructField(m, T.LongType()) for m in MEASURES]
-        )
-        parts = self.ns.read_partitioned("zone_parts", schema, "bucket")
-        return parts.groupBy("zone_code", "gender").agg(*[F.sum(m).alias(m) for m in MEASURES])
+        """Zone totals by gender and band: the current pivot, summed through the registers as they are now."""
+        level = self.current_pivot()
+        for step in (inputs.settlement_level, inputs.ward_level, inputs.lga_level, inputs.state_level):
+            level = step(self.spark, self.location, level)
+        return hierarchy.zone_totals(level)

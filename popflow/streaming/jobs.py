@@ -54,11 +54,9 @@ def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def maintain_pivot(
-    spark: SparkSession, location: str, root: str, zone_totals: bool = False, files_per_batch: int | None = None
-) -> IncrementalPivot:
+def maintain_pivot(spark: SparkSession, location: str, root: str, files_per_batch: int | None = None) -> IncrementalPivot:
     """Consume the estimates stream into an incrementally maintained pivot under ``root``."""
-    store = IncrementalPivot(spark, location, root, zone_totals=zone_totals)
+    store = IncrementalPivot(spark, location, root)
     run_until_caught_up(
         estimates_stream(spark, location, files_per_batch),
         lambda df, batch_id: store.apply(df, "stream", str(batch_id)),
@@ -74,7 +72,7 @@ def stream_settlement_pop(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_zone_totals(spark: SparkSession, location: str) -> DataFrame:
     """Zone totals by gender and band kept current from the estimates stream."""
-    return maintain_pivot(spark, location, fresh_namespace(spark, "stream-zones"), zone_totals=True).zone_totals()
+    return maintain_pivot(spark, location, fresh_namespace(spark, "stream-zones")).zone_totals()
 
 
 LOAD_PART_SCHEMA = T.StructType(
@@ -104,36 +102,34 @@ def load_monitor_parts(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_load_monitor(spark: SparkSession, location: str) -> DataFrame:
-    """Rows, settlements and rounded value per UTC delivery day and source, from the stream.
+def store_load_parts(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the partial counts of one micro-batch; the same batch again replaces them."""
+    parts = load_monitor_parts(batch).withColumn("batch", F.lit(f"s{batch_id:010d}"))
+    parts.write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def monitor_loads(spark: SparkSession, location: str, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Consume the estimates stream into partial counts under ``root``; returns the counts by delivery day and source.
 
     Row counts and sums add up across batches; distinct settlements do not,
     so each batch stores its distinct ``(day, source, settlement)`` partials
     and the final count is taken over all of them.  A late row counts in its
     own delivery day, whatever batch brings it.
     """
-    root = fresh_namespace(spark, "load-monitor")
-    parts_path = f"{root}/parts"
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        (
-            load_monitor_parts(df)
-            .withColumn("batch", F.lit(f"s{batch_id:010d}"))
-            .write.partitionBy("batch")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(parts_path)
-        )
-
-    run_until_caught_up(estimates_stream(spark, location), handle, f"{root}/_stream")
-    parts = spark.read.schema(LOAD_PART_SCHEMA).parquet(parts_path)
-    return parts.groupBy("load_date", "source").agg(
+    path = f"{root}/parts"
+    run_until_caught_up(estimates_stream(spark, location, files_per_batch), lambda df, batch_id: store_load_parts(df, batch_id, path), f"{root}/_stream")
+    return spark.read.schema(LOAD_PART_SCHEMA).parquet(path).groupBy("load_date", "source").agg(
         F.sum("rows").alias("rows"),
         F.count_distinct("global_id").alias("settlements"),
         F.sum("value_sum").alias("value_sum"),
     )
 
 
+def stream_load_monitor(spark: SparkSession, location: str) -> DataFrame:
+    """Rows, settlements and rounded value per UTC delivery day and source, from the stream."""
+    return monitor_loads(spark, location, fresh_namespace(spark, "load-monitor"))
+
+
 def settlement_pop_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Merge the estimates week by week (UTC calendar weeks of ``loaded_at``) into a stored pivot.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -14,7 +15,7 @@ from popflow.plans import inputs, population
 from popflow.schemas import ESTIMATE_KEY, ESTIMATES
 from popflow.sources.tables import read_estimates
 from popflow.streaming.incremental import IncrementalPivot
-from popflow.streaming.jobs import apply_weekly, week_bounds, estimates_stream, load_monitor_parts, maintain_pivot, run_until_caught_up
+from popflow.streaming.jobs import apply_weekly, week_bounds, estimates_stream, maintain_pivot, monitor_loads, run_until_caught_up, store_load_parts
 from tests.helpers import bag
 from tests.inputs import LOADED, estimate, golden_tables, write_tables
 
@@ -65,7 +66,7 @@ def test_stream_restart_reads_only_new_files(spark, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
-    store = IncrementalPivot(spark, loc, os.path.join(scratch, "out"), buckets=4)
+    store = IncrementalPivot(spark, loc, os.path.join(scratch, "out"))
     est = read_estimates(spark, loc)
     assert store.apply(est, "delivery", "1")
     before = bag(store.current_pivot().collect())
@@ -83,9 +84,9 @@ def test_weekly_upsert_resumes_and_is_idempotent(spark, scratch):
     root = os.path.join(scratch, "out")
     est = read_estimates(spark, loc)
     first_two = est.where(F.col("loaded_at") < F.lit(dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)))
-    assert len(apply_weekly(IncrementalPivot(spark, loc, root, buckets=4), first_two)) == 2
+    assert len(apply_weekly(IncrementalPivot(spark, loc, root), first_two)) == 2
     # A new process picks up where the first one stopped.
-    store = IncrementalPivot(spark, loc, root, buckets=4)
+    store = IncrementalPivot(spark, loc, root)
     assert len(apply_weekly(store, est)) == 1
     assert apply_weekly(store, est) == []
     row = store.current_pivot().first()
@@ -93,7 +94,7 @@ def test_weekly_upsert_resumes_and_is_idempotent(spark, scratch):
     assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
 
 
-def test_store_reopened_under_another_partition_count_keeps_its_buckets(spark, scratch):
+def test_store_can_be_reopened_under_another_partition_count(spark, scratch):
     loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
     root, est = os.path.join(scratch, "out"), read_estimates(spark, loc)
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -104,7 +105,28 @@ def test_store_reopened_under_another_partition_count_keeps_its_buckets(spark, s
             store.apply(est.where(F.col("loaded_at") <= F.lit(day)), "delivery", str(day))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert store.buckets == 4
+    assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
+
+
+def test_a_batch_writes_only_the_groups_it_touches(spark, scratch):
+    many = [estimate(i, "W1", "A", "M", 4 + 5 * (i % 3), 10.0 + i) for i in range(60)]
+    one = [estimate(7, "W1", "A", "M", 9, 99.0, at=LATER), estimate(7, None, "A", "M", 9, 17.0, at=LATER)]
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), [many, one])
+    root = os.path.join(scratch, "out")
+    store = maintain_pivot(spark, loc, root, files_per_batch=1)
+    sizes = {d: sorted(spark.read.parquet(p).count() for p in glob.glob(f"{root}/{d}/*")) for d in ("estimates", "groups")}
+    assert sizes == {"estimates": [2, 60], "groups": [2, 60]}
+    assert store.current_estimates().where("value = 99").count() == 1
+
+
+def test_full_tiers_are_merged_without_changing_the_result(spark, scratch):
+    days = [LOADED + dt.timedelta(days=d) for d in (3, 0, 4, 1, 2)]
+    files = [[estimate(1, "W1", "A", "M", 4, 10.0 + d.day, at=d), estimate(2, "W2", None, "F", 9 + 5 * i, 4.0, at=d)] for i, d in enumerate(days)]
+    loc = _location_with_files(spark, os.path.join(scratch, "in"), files)
+    store, est = IncrementalPivot(spark, loc, os.path.join(scratch, "out"), merge_after=2), read_estimates(spark, loc)
+    for day in days:
+        assert store.apply(est.where(F.col("loaded_at") == F.lit(day)), "day", str(day))
+    assert {o for o, _ in store.ns.markers()} == {"tier 0", "tier 2", "applied_batch"}
     assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
 
 
@@ -113,8 +135,8 @@ def test_rows_that_reach_a_merged_week_later_are_merged(spark, scratch):
     week = [[estimate(1, "W1", "A", "M", 4, 10.0, at=monday)], [estimate(1, "W1", "A", "M", 4, 12.0, at=friday), estimate(2, "W2", "A", "F", 9, 4.0, at=friday)]]
     loc = _location_with_files(spark, os.path.join(scratch, "in"), week)
     root, est = os.path.join(scratch, "out"), read_estimates(spark, loc)
-    assert len(apply_weekly(IncrementalPivot(spark, loc, root, buckets=4), est.where(F.col("loaded_at") < F.lit(friday)))) == 1
-    store = IncrementalPivot(spark, loc, root, buckets=4)
+    assert len(apply_weekly(IncrementalPivot(spark, loc, root), est.where(F.col("loaded_at") < F.lit(friday)))) == 1
+    store = IncrementalPivot(spark, loc, root)
     assert len(apply_weekly(store, est)) == 1
     assert bag(store.current_pivot().collect()) == bag(population.settlement_pop_latest(spark, loc).collect())
 
@@ -159,7 +181,7 @@ def test_revision_impact_covers_unrevised_keys(spark):
 
 def test_streamed_zone_totals_equal_batch_totals(spark, scratch):
     loc = _location_with_files(spark, os.path.join(scratch, "in"), _files())
-    store = maintain_pivot(spark, loc, os.path.join(scratch, "out"), zone_totals=True, files_per_batch=1)
+    store = maintain_pivot(spark, loc, os.path.join(scratch, "out"), files_per_batch=1)
     latest = population.settlement_pop_latest(spark, loc)
     expected = hierarchy.zone_totals(inputs.state_level(spark, loc, inputs.lga_level(spark, loc, inputs.ward_level(spark, loc, inputs.settlement_level(spark, loc, latest)))))
     assert bag(store.zone_totals().collect()) == bag(expected.collect())
@@ -173,20 +195,14 @@ def test_load_monitor_counts_late_rows_in_their_own_day(spark, scratch):
         [estimate(1, "W1", "A", "M", 9, 1.5, at=day1), estimate(2, "W2", "A", "F", 9, 4.0, at=day1)],
     ]
     loc = _location_with_files(spark, os.path.join(scratch, "in"), files)
-    out = os.path.join(scratch, "parts")
-
-    def handle(df, batch_id):
-        load_monitor_parts(df).withColumn("batch", F.lit(str(batch_id))).write.mode("append").parquet(out)
-
-    run_until_caught_up(estimates_stream(spark, loc, files_per_batch=1), handle, os.path.join(scratch, "ck"))
-    parts = spark.read.parquet(out)
-    days = {
-        r.load_date: (r.rows, r.settlements, r.value_sum)
-        for r in parts.groupBy("load_date").agg(
-            F.sum("rows").alias("rows"), F.count_distinct("global_id").alias("settlements"), F.sum("value_sum").alias("value_sum")
-        ).collect()
-    }
-    assert days == {dt.date(2026, 4, 2): (1, 1, 2), dt.date(2026, 4, 1): (2, 2, 6)}
+    out = os.path.join(scratch, "out")
+    expected = {dt.date(2026, 4, 2): (1, 1, 2), dt.date(2026, 4, 1): (2, 2, 6)}
+    loads = monitor_loads(spark, loc, out, files_per_batch=1)
+    assert {r.load_date: (r.rows, r.settlements, r.value_sum) for r in loads.collect()} == expected
+    # The second micro-batch comes again, as after a stop before its end was recorded.
+    store_load_parts(spark.createDataFrame(files[1], ESTIMATES), 1, f"{out}/parts")
+    loads = monitor_loads(spark, loc, out)
+    assert {r.load_date: (r.rows, r.settlements, r.value_sum) for r in loads.collect()} == expected
 
 
 def test_week_bounds_hold_the_week_of_every_instant(spark):
