@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popflow.operators import coverage, hierarchy, nearby, pivot, places, planning, quality, reports, revisions, zones
+from popflow.operators import borders, coverage, hierarchy, nearby, pivot, places, planning, quality, reports, revisions, zones
 from popflow.plans import inputs
 from popflow.schemas import ADJUSTED_SOURCES
 from popflow.sources.staging import staged
@@ -160,6 +160,12 @@ def settlement_matches(spark: SparkSession, location: str, distance_km: float =
     return nearby.settlement_matches(areas, places.settlement_places(areas), distance_km)
 
 
+def border_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """Wards, LGAs and states that border on each other, and over what length."""
+    registers = {"ward": "wards", "lga": "local_government_areas", "state": "states"}
+    return borders.border_neighbours({level: read_table(spark, location, table) for level, table in registers.items()})
+
+
 def population_grid(spark: SparkSession, location: str, labels: list[str] | None = None) -> DataFrame:
     """People and density per cell of about one square kilometre, for each adjusted source."""
     standard = staged(planning.standard_estimates(inputs.estimates(spark, location)), "standard")
