@@ -5,64 +5,95 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popflow.operators.planning import standard_source
 from popflow.sources.sinks import fresh_namespace
-from popflow.streaming.jobs import estimates_stream
+from popflow.streaming.jobs import estimates_stream, run_until_caught_up
 
 QUIET = "10 minutes"
 LATENESS = "3650 days"  # more than any delivery is behind another, so every row counts
 END = dt.datetime(2900, 1, 1, tzinfo=dt.timezone.utc)
 MARK = "(end of deliveries)"
 
-BURST = "source string, first_loaded_at timestamp, last_loaded_at timestamp, rows long, settlements long"
+SPAN = "source string, first_loaded_at timestamp, last_loaded_at timestamp, rows long"
+BURST = f"{SPAN}, settlements long"
+DELIVERED = "source string, slice long, global_id string"
 
 
-def delivery_bursts(deliveries: DataFrame, quiet: str = QUIET, lateness: str = LATENESS) -> DataFrame:
-    """Bursts of a stream (or table) of ``source, global_id, loaded_at``.
+def _slice(loaded_at: str, quiet: str) -> Column:
+    """Number of the stretch of time, as long as ``quiet``, that holds a moment."""
+    return F.floor(F.unix_micros(loaded_at) / F.lit(pd.Timedelta(quiet) // pd.Timedelta("1us"))).cast("long")
 
-    Rows of a source belong together while the pauses between them are shorter
-    than ``quiet``.  As a stream, a burst comes out once, when the latest row
-    seen is ``lateness`` past its end; its state goes then.  Until that moment a
-    late row can still join two bursts.
+
+def delivery_bursts(spans: DataFrame, quiet: str = QUIET, lateness: str = LATENESS) -> DataFrame:
+    """Bursts of a stream (or table) of spans: ``source, first_loaded_at, last_loaded_at, rows``.
+
+    A span stands for rows of a source that belong together; so do spans while
+    the pauses between them are shorter than ``quiet``.  As a stream, a burst
+    comes out once, when the latest span seen begins ``lateness`` past its end;
+    its state goes then.  Until that moment a late span can still join two bursts.
     """
-    seen = deliveries.withWatermark("loaded_at", lateness)
-    burst = F.session_window("loaded_at", quiet)
-    sums = [F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), F.count("*").alias("rows"), F.size(F.collect_set("global_id")).cast("long").alias("settlements")]
-    return seen.groupBy("source", burst).agg(*sums).drop("session_window")
+    length = F.unix_micros("last_loaded_at") - F.unix_micros("first_loaded_at")
+    burst = F.session_window("first_loaded_at", F.concat(length.cast("string"), F.lit(f" microseconds {quiet}")))
+    sums = [F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"), F.sum("rows").alias("rows")]
+    return spans.withWatermark("first_loaded_at", lateness).groupBy("source", burst).agg(*sums).drop("session_window")
 
 
 class BurstMonitor:
-    """Watches the estimates of ``location`` and writes closed bursts under ``root``."""
+    """Watches the estimates of ``location`` and writes closed bursts under ``root``.
+
+    Rows of a source within one slice of time as long as the quiet time always
+    belong together.  Each batch of deliveries is reduced to these slices, so the
+    stream's state holds no rows or settlements, however large a burst is.  A
+    burst's settlements are counted over its slices when it is closed.
+    """
 
     def __init__(self, spark: SparkSession, location: str, root: str, quiet: str = QUIET, lateness: str = LATENESS):
         self.spark, self.location, self.root = spark, location, root
         self.quiet, self.lateness = quiet, lateness
-        # A row in this folder moves time on when no delivery does.
-        self.clock = f"{root}/clock"
+        spark.createDataFrame([], DELIVERED).write.parquet(f"{root}/delivered/{uuid.uuid4().hex}")
         self._tell_time([])
 
     def _tell_time(self, rows: list) -> None:
-        self.spark.createDataFrame(rows, "source string, global_id string, loaded_at timestamp").coalesce(1).write.mode("append").parquet(self.clock)
+        """A span among those delivered moves time on when no delivery does."""
+        self.spark.createDataFrame(rows, SPAN).coalesce(1).write.parquet(f"{self.root}/spans/{uuid.uuid4().hex}")
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what a batch delivers by slice; the same batch again replaces it."""
+        delivered, at = f"{self.root}/delivered/batch-{batch_id}", F.col("loaded_at")
+        sums = [F.min(at).alias("first_loaded_at"), F.max(at).alias("last_loaded_at"), F.count("*").alias("rows")]
+        batch.groupBy("source", _slice("loaded_at", self.quiet).alias("slice"), "global_id").agg(*sums).write.mode("overwrite").parquet(delivered)
+        slices = self.spark.read.schema(f"{SPAN}, slice long").parquet(delivered).groupBy("source", "slice")
+        spans = slices.agg(F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"), F.sum("rows").alias("rows"))
+        spans.drop("slice").write.mode("overwrite").parquet(f"{self.root}/spans/batch-{batch_id}")
+
+    def _close(self, closed: DataFrame, batch_id: int) -> None:
+        """Write closed bursts with their settlements; the same batch again replaces them."""
+        slices = F.explode(F.sequence(_slice("first_loaded_at", self.quiet), _slice("last_loaded_at", self.quiet)))
+        bursts = closed.where(~F.col("source").eqNullSafe(MARK)).withColumn("slice", slices).alias("b")
+        delivered = self.spark.read.schema(DELIVERED).parquet(f"{self.root}/delivered/*").alias("d")
+        counted = bursts.join(delivered, F.col("b.source").eqNullSafe(F.col("d.source")) & (F.col("b.slice") == F.col("d.slice")))
+        sizes = counted.groupBy("b.source", "first_loaded_at", "last_loaded_at", "rows").agg(F.count_distinct("global_id").alias("settlements"))
+        sizes.write.mode("overwrite").parquet(f"{self.root}/bursts/batch-{batch_id}")
 
     def catch_up(self) -> None:
-        """Take in what was delivered since the last call; the stream's checkpoint remembers how far that was."""
+        """Take in what was delivered since the last call; the streams' checkpoints remember how far that was."""
         files = estimates_stream(self.spark, self.location).select(standard_source().alias("source"), "global_id", "loaded_at")
-        clock = self.spark.readStream.schema("source string, global_id string, loaded_at timestamp").parquet(self.clock)
-        closed = delivery_bursts(files.unionByName(clock), self.quiet, self.lateness)
-        query = closed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{self.root}/_progress").trigger(availableNow=True).start(f"{self.root}/bursts")
-        query.awaitTermination()
+        run_until_caught_up(files, self._take_in, f"{self.root}/_taken")
+        spans = self.spark.readStream.schema(SPAN).parquet(f"{self.root}/spans/*")
+        run_until_caught_up(delivery_bursts(spans, self.quiet, self.lateness), self._close, f"{self.root}/_closed")
 
     def finish(self) -> None:
         """Close all bursts: nothing will be delivered any more."""
-        self._tell_time([(MARK, uuid.uuid4().hex, END)])
+        self._tell_time([(MARK, END, END, 1)])
         self.catch_up()
 
     def bursts(self) -> DataFrame:
         """The bursts closed so far."""
-        return self.spark.read.schema(BURST).parquet(f"{self.root}/bursts").where(F.coalesce(F.col("source") != MARK, F.lit(True)))
+        return self.spark.read.schema(BURST).parquet(f"{self.root}/bursts/*")
 
 
 def stream_delivery_bursts(spark: SparkSession, location: str) -> DataFrame:

@@ -42,3 +42,13 @@ def test_a_late_row_joins_two_bursts_and_closed_ones_come_once(spark, scratch):
     monitor = bursts.BurstMonitor(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"), lateness="1 hour")
     monitor.finish()
     assert found() == [(0, 20, 4, 3), (300, 300, 1, 1)]
+
+
+def test_the_stream_keeps_slices_of_time_and_not_rows(spark, scratch):
+    rows = [estimate(i, "W1", " A", "M", 4, 1.0, at=LOADED + dt.timedelta(seconds=i)) for i in range(1500)]
+    spark.createDataFrame(rows, ESTIMATES).write.parquet(os.path.join(scratch, "in", "pop_estimates.parquet"))
+    monitor = bursts.BurstMonitor(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"))
+    monitor.catch_up()
+    assert spark.read.parquet(os.path.join(scratch, "out", "spans", "*")).count() <= 4
+    monitor.finish()
+    assert [(r.rows, r.settlements) for r in monitor.bursts().collect()] == [(1500, 1500)]
