@@ -91,7 +91,8 @@ class IncrementalPivot:
         number, build = max((n for _, n in parts), default=0) + 1, new_build_id()
         self._write(revisions.latest_estimates(conform_estimates(batch)), "estimates", build)
         delivered = self._read("estimates", ESTIMATES, [build])
-        groups = pivot.estimate_groups(revisions.latest_estimates(self._with_earlier(delivered, list(parts.values()))))
+        stored = self._read("estimates", ESTIMATES, [build, *parts.values()]).count()
+        groups = pivot.estimate_groups(revisions.latest_estimates(self._with_earlier(delivered, list(parts.values())), stored))
         self._write(groups.withColumn("batch", F.lit(number).cast("long")), "groups", build)
         self.ns.log_many([("tier 0", str(number), build, True), ("applied_batch", source, batch_id, True)])
         self._merge_parts(parts | {(0, number): build})

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from popflow.operators import balance, history, planning
+from popflow.operators import balance, history, planning, revisions
 from popflow.plans import update
 from popflow.schemas import ESTIMATES
 from popflow.sources.tables import read_estimates
@@ -59,3 +60,11 @@ def test_totals_that_no_factors_meet_are_reported(spark):
     assert balanced.where("gender = 'M' AND balanced IS NOT NULL").isEmpty()
 
 
+
+
+@pytest.mark.parametrize("group", [revisions.latest_estimates])
+def test_more_estimates_are_grouped_in_more_parts(spark, monkeypatch, capsys, group):
+    estimates = spark.createDataFrame([estimate(i, "W1", "A", "M", 4, 1.0) for i in range(400)], ESTIMATES)
+    monkeypatch.setattr(revisions, "ROWS_PER_PART", 10)
+    group(estimates).explain()
+    assert re.search(r"hashpartitioning\(global_id#\d+, 40\)", capsys.readouterr().out)
