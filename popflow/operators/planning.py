@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from popflow.functions.columns import round_to_int
 from popflow.operators.pivot import ESTIMATE_GROUP, band_aggregates
+from popflow.operators.revisions import by_settlement
 from popflow.operators.zones import EFFECTIVE_LOOKUPS_CTE
 from popflow.schemas import ADJUSTED_SOURCES, AGE_BANDS, ESTIMATE_KEY, MEASURES
 
@@ -56,7 +57,7 @@ def at_once(estimates: DataFrame) -> DataFrame:
     ``value`` is the greatest delivered at that moment, ``n`` the number of rows.
     """
     usable = estimates.where(_reason().isNull()).withColumns({"source": standard_source(), "gender": _standard_gender()})
-    return usable.repartition("global_id").groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n"))
+    return by_settlement(usable, estimates.count()).groupBy(*ESTIMATE_KEY, "loaded_at").agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n"))
 
 
 def standard_estimates(estimates: DataFrame) -> DataFrame:
