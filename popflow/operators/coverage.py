@@ -133,7 +133,7 @@ def population_grid(cells: DataFrame, people: DataFrame) -> DataFrame:
     return grid.withColumn("density", F.col("people") / km2)
 
 
-def nearest_others(places: DataFrame, wanted: int, first_km: float = 4.0) -> DataFrame:
+def nearest_others(places: DataFrame, wanted: int, first_km: float = 0.5) -> DataFrame:
     """``global_id, other, rank``: the ``wanted`` nearest other rows of ``places`` (``global_id, lon, lat, ...``), nearest first.
 
     ``other`` holds the neighbour's columns but for its place.  The search begins

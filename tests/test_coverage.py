@@ -93,3 +93,10 @@ def test_given_tables(spark, odd):
     found = population.unusual_settlements(spark, odd)
     assert 0 < found.count() <= read_table(spark, odd, "settlement_areas").select("global_id").distinct().count()
     assert found.where("density <= 0 OR ratio IS NULL").isEmpty()
+
+
+def test_dense_places_meet_only_those_close_by(spark, monkeypatch):
+    reaches, within_reach = [], coverage.within_reach
+    monkeypatch.setattr(coverage, "within_reach", lambda places, km, **more: reaches.append(km) or within_reach(places, km, **more))
+    places = spark.createDataFrame([(f"{i:03d}", 7 + i % 10 / 1000, 9 + i // 10 / 1000) for i in range(100)], "global_id string, lon double, lat double")
+    assert coverage.nearest_others(places, 3).count() == 300 and max(reaches) < 1
