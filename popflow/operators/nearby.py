@@ -1,12 +1,12 @@
 """Settlements beside others: probable double registrations, and sites that reach the most people.
 
-Both compare settlements within a few kilometres only, so their work grows with
-the number of neighbours and not with the square of the register.
+Both look at settlements within a few kilometres only.  Where very many lie
+within that distance, names meet by their rare parts, so that not every pair of
+neighbours is compared.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from popflow.operators.places import EARTH_KM
 from popflow.sources.staging import staged
 
 FRAGMENT = 3  # letters of a fragment of a name
+LIKENESSES = (0.8, 0.6, 0.4, 0.2, 0.0)  # names at least so much alike are looked for one after another
 
 
 def _point(lon: Column, lat: Column) -> Column:
@@ -25,6 +26,11 @@ def _point(lon: Column, lat: Column) -> Column:
     return F.struct(*[(v * EARTH_KM).alias(c) for c, v in parts.items()])
 
 
+def _chord(distance_km: float) -> float:
+    """Straight distance in space of places so far apart."""
+    return 2 * EARTH_KM * math.sin(min(distance_km / (2 * EARTH_KM), math.pi / 2))
+
+
 def within_reach(places: DataFrame, distance_km: float, same: tuple[str, ...] = (), others: DataFrame | None = None) -> DataFrame:
     """``a, b, distance_km``: rows of ``places`` at most ``distance_km`` apart, each way and with themselves.
 
@@ -32,20 +38,26 @@ def within_reach(places: DataFrame, distance_km: float, same: tuple[str, ...] =
 
     ``places`` needs ``lon, lat``, neither null; ``a`` and ``b`` hold its other
     columns.  With ``same`` only rows equal in these columns meet.  Points are
-    sorted into cubes as wide as the reach, so only neighbouring cubes are joined.
+    sorted into cubes twice as wide as the reach, so each meets those of the few
+    cubes that it reaches.
     """
-    reach = 2 * EARTH_KM * math.sin(min(distance_km / (2 * EARTH_KM), math.pi / 2))
+    reach = _chord(distance_km)
+    side = 2 * reach
 
-    def in_cubes(rows: DataFrame) -> DataFrame:
+    def in_space(rows: DataFrame, name: str, point: str) -> DataFrame:
         own = F.struct(*[c for c in places.columns if c not in ("lon", "lat")])
-        points = rows.select(*same, own.alias("own"), _point(F.col("lon"), F.col("lat")).alias("point"))
-        return points.withColumn("cube", F.struct(*[F.floor(F.col(f"point.{c}") / reach).alias(c) for c in "xyz"]))
-
-    around = F.explode(F.array(*[F.struct(*[(F.col(f"cube.{c}") + d).alias(c) for c, d in zip("xyz", s)]) for s in itertools.product((-1, 0, 1), repeat=3)]))
-    left = in_cubes(places if others is None else others).select(*same, F.col("own").alias("a"), F.col("point").alias("p"), around.alias("cube"))
-    right = in_cubes(places).select(*same, F.col("own").alias("b"), F.col("point").alias("q"), "cube")
+        return rows.select(*same, own.alias(name), _point(F.col("lon"), F.col("lat")).alias(point))
+
+    left, right = in_space(places if others is None else others, "a", "p"), in_space(places, "b", "q")
+    for c in "xyz":
+        ends = [F.floor((F.col(f"p.{c}") + d * reach * (1 + 1e-9)) / side) for d in (-1, 1)]
+        left = left.withColumn(f"cube_{c}", F.explode(F.sequence(*ends)))
+        right = right.withColumn(f"cube_{c}", F.floor(F.col(f"q.{c}") / side))
+    # Cubes that the earth's surface doesn't cross hold no places.
+    near, far = (sum(F.pow(F.greatest(F.abs(F.col(f"cube_{c}") + 0.5) + d, F.lit(0.0)), F.lit(2)) for c in "xyz") for d in (-0.5, 0.5))
+    left = left.where((near * side**2 <= (EARTH_KM + 1e-3) ** 2) & (far * side**2 >= (EARTH_KM - 1e-3) ** 2))
     chord = F.sqrt(sum((F.col(f"p.{c}") - F.col(f"q.{c}")) * (F.col(f"p.{c}") - F.col(f"q.{c}")) for c in "xyz"))
-    near = left.join(right, [*same, "cube"]).withColumn("chord", chord).where(F.col("chord") <= reach)
+    near = left.join(right, [*same, *(f"cube_{c}" for c in "xyz")]).withColumn("chord", chord).where(F.col("chord") <= reach)
     return near.select("a", "b", (2 * EARTH_KM * F.asin(F.col("chord") / (2 * EARTH_KM))).alias("distance_km"))
 
 
@@ -54,6 +66,21 @@ def _fragments(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(padded) - (FRAGMENT - 1)), lambda i: F.substring(padded, i, F.lit(FRAGMENT))))
 
 
+def _rare_fragments(named: DataFrame, likeness: float) -> DataFrame:
+    """A row for each ``fragment`` by which a name meets all those alike by ``likeness`` or more.
+
+    ``rest`` is the weight of the fragment and of all that come after it, from
+    the heaviest to the lightest.  Of the fragments that two names share, the
+    first has the weight of all of them after it in both names, so it is among
+    those whose ``rest`` is at least that part of the name's weight.
+    """
+    heaviest = F.reverse(F.array_sort(F.filter(F.arrays_zip("weights", "fragments"), lambda f: f["weights"] > 0)))
+    rest = lambda f, i: F.aggregate(F.slice(F.col("heaviest"), i + 1, F.size("heaviest")), F.lit(0.0), lambda total, g: total + g["weights"])
+    ranked = F.transform("heaviest", lambda f, i: F.struct(f["fragments"].alias("fragment"), rest(f, i).alias("rest")))
+    rows = named.withColumn("heaviest", heaviest).select(*named.columns, F.explode(ranked).alias("f"))
+    return rows.select(*named.columns, "f.*").where(F.col("rest") >= (likeness - 1e-9) * F.col("weight"))
+
+
 def settlement_matches(areas: DataFrame, places: DataFrame, distance_km: float) -> DataFrame:
     """For each settlement the one within ``distance_km`` whose name is most like its own.
 
@@ -62,6 +89,9 @@ def settlement_matches(areas: DataFrame, places: DataFrame, distance_km: float)
     weighs more the fewer settlements have it.  Of a settlement with several
     names the one most alike counts.  Equally alike ones go by distance, then id.
     Settlements without a like neighbour have no row.
+
+    Names much alike are looked for first, by their rarest fragments; only
+    settlements without such a neighbour go on to less likeness.
     """
     name = F.btrim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
     names = staged(areas.select("global_id", name.alias("name")).where("name != ''").distinct(), "names")
@@ -75,13 +105,21 @@ def settlement_matches(areas: DataFrame, places: DataFrame, distance_km: float)
     columns = ["global_id", "lon", "lat", F.col("fragments.fragment").alias("fragments"), F.col("fragments.weight").alias("weights"), whole.alias("weight")]
     named = staged(placed.join(weighed, "global_id").select(columns), "named-places")
 
-    pairs = within_reach(named, distance_km).where("a.global_id != b.global_id")
     weight = lambda f: F.get("a.weights", (F.array_position("a.fragments", f) - 1).cast("int"))
     shared = F.aggregate(F.array_intersect("a.fragments", "b.fragments"), F.lit(0.0), lambda total, f: total + weight(f))
-    alike = pairs.select(F.col("a.global_id").alias("global_id"), F.col("b.global_id").alias("match_id"), "distance_km", shared.alias("shared"), (F.col("a.weight") + F.col("b.weight")).alias("both"))
-    alike = alike.where("shared > 0").withColumn("likeness", F.col("shared") / (F.col("both") - F.col("shared")))
-    best = alike.groupBy("global_id").agg(F.min(F.struct((-F.round("likeness", 9)).alias("unlike"), "distance_km", "match_id", "likeness")).alias("best"))
-    return best.select("global_id", "best.match_id", "best.likeness", "best.distance_km")
+    both = F.col("a.weight") + F.col("b.weight")
+    left, found = named, None
+    for least in LIKENESSES:
+        pairs = within_reach(_rare_fragments(named, least), distance_km, ("fragment",), _rare_fragments(left, least)).where("a.global_id != b.global_id")
+        pairs = pairs.where(F.least("a.rest", "b.rest") * (1 + least) >= (least - 1e-9) * both)
+        alike = pairs.select(F.col("a.global_id").alias("global_id"), F.col("b.global_id").alias("match_id"), "distance_km", shared.alias("shared"), both.alias("both"))
+        alike = alike.where("shared > 0").withColumn("likeness", F.col("shared") / (F.col("both") - F.col("shared")))
+        best = alike.groupBy("global_id").agg(F.min(F.struct((-F.round("likeness", 9)).alias("unlike"), "distance_km", "match_id", "likeness")).alias("best"))
+        # Less alike ones may have met by chance, while others as much alike did not.
+        best = staged(best.where(F.col("best.likeness") >= (least + 1e-8 if least else 0)), "matches")
+        found = best if found is None else found.union(best)
+        left = staged(left.join(best, "global_id", "left_anti"), "unmatched")
+    return found.select("global_id", "best.match_id", "best.likeness", "best.distance_km")
 
 
 def lga_members(places: DataFrame, wards: DataFrame, people: DataFrame) -> DataFrame:

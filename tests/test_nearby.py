@@ -60,6 +60,17 @@ def test_matches_of_a_dense_town(spark):
         assert (found[i].match_id, found[i].likeness, found[i].distance_km) == (match, pytest.approx(-unlike, abs=1e-8), pytest.approx(gap, abs=1e-6))
 
 
+def test_names_meet_by_their_rare_parts(spark, monkeypatch):
+    rng, met, within_reach = random.Random(5), [], nearby.within_reach
+    monkeypatch.setattr(nearby, "within_reach", lambda *given: met.append(within_reach(*given)) or met[-1])
+    words = ["".join(rng.choice("bdfgklmnrstz") + rng.choice("aeiou") for _ in range(5)) for _ in range(150)]
+    areas = spark.createDataFrame([(f"{word}{end}", f"{word} {end}", None, None, None) for word in words for end in ("gari", "tudu")], SETTLEMENT_AREAS)
+    located = areas.selectExpr("global_id", "8 + rand(1) / 100 AS lon", "9 + rand(2) / 100 AS lat")
+    found = nearby.settlement_matches(areas, located, 5).collect()
+    assert len(found) == 300 and all(r.global_id[:10] == r.match_id[:10] for r in found)
+    assert sum(pairs.count() for pairs in met) < 300 * 300 / 2
+
+
 def plain_sites(members, km, sites):
     """Greedy choice in each area, trying every settlement each time."""
     out = []
