@@ -1,8 +1,8 @@
 """Settlements beside others: probable double registrations, and sites that reach the most people.
 
 Both look at settlements within a few kilometres only.  Where very many lie
-within that distance, names meet by their rare parts, so that not every pair of
-neighbours is compared.
+within that distance, names meet by their rare parts, and people are counted by
+map cell, so that not every pair of neighbours is compared.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from popflow.sources.staging import staged
 
 FRAGMENT = 3  # letters of a fragment of a name
 LIKENESSES = (0.8, 0.6, 0.4, 0.2, 0.0)  # names at least so much alike are looked for one after another
+PAIRS_PER_MEMBER = 64  # pairs of settlements, for each settlement, that are compared one by one
 
 
 def _point(lon: Column, lat: Column) -> Column:
@@ -130,6 +131,67 @@ def lga_members(places: DataFrame, wards: DataFrame, people: DataFrame) -> DataF
     return members.join(people, "global_id", "left").select("lga_code", "global_id", "lon", "lat", F.coalesce("people", F.lit(0)).alias("people"))
 
 
+def _cube(side: float) -> Column:
+    return F.struct(*[F.floor(F.col(c) / side).alias(c) for c in "xyz"])
+
+
+def _boxes(points: DataFrame, name: str, side: float) -> DataFrame:
+    """Cubes that hold ``points`` of an LGA: their number and people, and the ends of the box around them.
+
+    ``name`` is the column of the cube, ``name_in`` that of the one twice as wide around it.
+    """
+    ends = [f(c).alias(f"{end}_{c}") for c in "xyz" for end, f in (("low", F.min), ("high", F.max))]
+    box = points.groupBy("lga_code", _cube(2 * side).alias(f"{name}_in"), _cube(side).alias(name)).agg(*ends, F.count("*").alias("n"), F.sum("people").alias("people"))
+    return box.select("lga_code", f"{name}_in", name, F.struct(*box.columns[3:]).alias(f"{name}_box"))
+
+
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))
+
+
+def _best_sites(spots: DataFrame, people: DataFrame, reach: float, comparable: int) -> DataFrame:
+    """The spot of each LGA with the most people within ``reach``: ``lga_code, new_people, site, x, y, z``.
+
+    Both tables hold points in space, each once for an LGA.  People are counted by cube
+    where a cube lies within reach as a whole or not at all.  Only cubes that may hold the
+    best spot are halved, with those on the edge of their reach, until at most
+    ``comparable`` pairs of points are left to compare.
+    """
+    side, edge, kept = 8 * reach, None, None
+    while True:
+        sites, homes = _boxes(spots, "a", side), _boxes(people, "b", side)
+        if edge is None:
+            beside = sites
+            for c in "xyz":
+                beside = beside.withColumn(f"b_{c}", F.explode(F.sequence(F.col(f"a.{c}") - 1, F.col(f"a.{c}") + 1)))
+            pairs = beside.withColumn("b", F.struct(*[F.col(f"b_{c}").alias(c) for c in "xyz"])).join(homes, ["lga_code", "b"])
+        else:
+            pairs = edge.join(sites, ["lga_code", "a_in"]).join(homes, ["lga_code", "b_in"])
+        ends = {c: (F.col(f"b_box.low_{c}") - F.col(f"a_box.high_{c}"), F.col(f"a_box.low_{c}") - F.col(f"b_box.high_{c}")) for c in "xyz"}
+        nearest, farthest = _length([F.greatest(*e, F.lit(0.0)) for e in ends.values()]), _length([F.least(*e) for e in ends.values()])
+        work = (F.col("a_box.n") * F.col("b_box.n")).alias("work")
+        pairs = staged(pairs.where(nearest <= reach).select("lga_code", "a", "b", F.col("b_box.people").alias("people"), work, (farthest <= reach).alias("whole")), "cubes")
+
+        sums = pairs.select("lga_code", "a", F.when(F.col("whole"), F.col("people")).otherwise(0).alias("sure"), F.col("people").alias("most"))
+        if kept is not None:
+            sums = sums.union(kept.join(sites, ["lga_code", "a_in"]).select("lga_code", "a", "sure", F.col("sure").alias("most")))
+        sums = sums.groupBy("lga_code", "a").agg(F.sum("sure").alias("sure"), F.sum("most").alias("most"))
+        least = sums.groupBy("lga_code").agg(F.max("sure").alias("least"))
+        kept = staged(sums.join(least, "lga_code").where("most >= least").select("lga_code", F.col("a").alias("a_in"), "sure"), "cubes")
+        edge = pairs.where("NOT whole").select("lga_code", F.col("a").alias("a_in"), F.col("b").alias("b_in"), "work").join(kept, ["lga_code", "a_in"], "left_semi")
+        if (edge.agg(F.sum("work")).first()[0] or 0) <= comparable:
+            break
+        edge, side = edge.drop("work"), side / 2
+
+    sites = spots.select("lga_code", "site", F.struct(*"xyz").alias("p"), _cube(side).alias("a_in")).join(kept, ["lga_code", "a_in"])
+    homes = people.select("lga_code", "people", F.struct(*"xyz").alias("q"), _cube(side).alias("b_in"))
+    near = edge.join(sites, ["lga_code", "a_in"]).join(homes, ["lga_code", "b_in"]).where(_length([F.col(f"p.{c}") - F.col(f"q.{c}") for c in "xyz"]) <= reach)
+    counts = near.select("lga_code", "site", "p", "people").union(sites.select("lga_code", "site", "p", "sure"))
+    gains = counts.groupBy("lga_code", "site", "p").agg(F.sum("people").alias("new_people")).where("new_people > 0")
+    best = gains.groupBy("lga_code").agg(F.min(F.struct((-F.col("new_people")).alias("fewer"), "site", "p")).alias("best"))
+    return best.select("lga_code", (-F.col("best.fewer")).alias("new_people"), "best.site", "best.p.*")
+
+
 def campaign_sites(members: DataFrame, distance_km: float, sites: int) -> tuple[DataFrame, DataFrame]:
     """Up to ``sites`` settlements of each LGA that reach the most people, chosen one after another.
 
@@ -139,24 +201,18 @@ def campaign_sites(members: DataFrame, distance_km: float, sites: int) -> tuple[
     nobody new can be reached.  Returns the sites, and for every member the site
     that reaches it first (null if none does).
     """
-    members = staged(members, "members")
-    pairs = within_reach(members, distance_km, same=("lga_code",))
-    reach = staged(pairs.select("a.lga_code", F.col("a.global_id").alias("site"), F.col("b.global_id").alias("global_id"), "b.people"), "reach")
-    open_, chosen, reached = reach.where("people > 0"), [], []
+    reach = _chord(distance_km)
+    points = members.select("lga_code", "global_id", "people", _point(F.col("lon"), F.col("lat")).alias("point"))
+    members = staged(points.select("lga_code", "global_id", "people", "point.*", F.lit(None).cast("string").alias("site")), "members")
+    spots = staged(members.groupBy("lga_code", *"xyz").agg(F.min("global_id").alias("site"), F.sum("people").alias("people")), "spots")
+    everyone, comparable, all_sites = members.groupBy("lga_code").agg(F.sum("people").alias("lga_people")), PAIRS_PER_MEMBER * members.count(), None
     for rank in range(1, sites + 1):
-        gains = open_.groupBy("lga_code", "site").agg(F.sum("people").alias("new_people"))
-        best = gains.groupBy("lga_code").agg(F.min(F.struct((-F.col("new_people")).alias("fewer"), "site")).alias("best"))
-        site = staged(best.select("lga_code", "best.site", F.lit(rank).alias("site_rank"), (-F.col("best.fewer")).alias("new_people")), "sites")
-        now = reach.join(site.select("lga_code", "site", "site_rank"), ["lga_code", "site"]).select("lga_code", "site", "site_rank", "global_id")
-        open_ = staged(open_.join(now.select("lga_code", "global_id"), ["lga_code", "global_id"], "left_anti"), "unreached")
-        chosen.append(site)
-        reached.append(now)
-    all_sites, all_reached = chosen[0], reached[0]
-    for site, now in zip(chosen[1:], reached[1:]):
-        all_sites, all_reached = all_sites.union(site), all_reached.union(now)
+        unreached = staged(members.where("site IS NULL AND people > 0").groupBy("lga_code", *"xyz").agg(F.sum("people").alias("people")), "unreached")
+        chosen = staged(_best_sites(spots, unreached, reach, comparable).withColumn("site_rank", F.lit(rank)), "sites")
+        new = chosen.select("lga_code", F.col("site").alias("new"), F.struct(*"xyz").alias("p"))
+        is_near = _length([F.col(f"p.{c}") - F.col(c) for c in "xyz"]) <= reach
+        members = staged(members.join(new, "lga_code", "left").withColumn("site", F.coalesce("site", F.when(is_near, F.col("new")))).drop("new", "p"), "members")
+        all_sites = chosen if all_sites is None else all_sites.union(chosen)
     so_far = F.sum("new_people").over(Window.partitionBy("lga_code").orderBy("site_rank"))
-    everyone = members.groupBy("lga_code").agg(F.sum("people").alias("lga_people"))
     table = all_sites.withColumn("reached_people", so_far).join(everyone, "lga_code")
-    first = all_reached.groupBy("lga_code", "global_id").agg(F.min_by("site", "site_rank").alias("site"))
-    served = members.select("lga_code", "global_id").join(first, ["lga_code", "global_id"], "left")
-    return table.select("lga_code", "site_rank", F.col("site").alias("global_id"), "new_people", "reached_people", "lga_people"), served
+    return table.select("lga_code", "site_rank", F.col("site").alias("global_id"), "new_people", "reached_people", "lga_people"), members.select("lga_code", "global_id", "site")

@@ -88,7 +88,9 @@ def plain_sites(members, km, sites):
     return sorted(out)
 
 
-def test_sites_equal_a_plain_greedy_search(spark):
+@pytest.mark.parametrize("compared", [nearby.PAIRS_PER_MEMBER, 1, 0])
+def test_sites_equal_a_plain_greedy_search(spark, monkeypatch, compared):
+    monkeypatch.setattr(nearby, "PAIRS_PER_MEMBER", compared)
     rng = random.Random(4)
     members = [(rng.choice("ABC"), f"s{i:03}", 8 + rng.random() / 4, 9 + rng.random() / 4, rng.choice([0, 10, 10, 500])) for i in range(150)]
     members += [("D", "alone", 3.0, 3.0, 7), ("E", "empty", 3.0, 3.0, 0)]
@@ -98,6 +100,15 @@ def test_sites_equal_a_plain_greedy_search(spark):
     assert served.count() == len(members) and [r.site for r in served.where("lga_code IN ('D', 'E')").orderBy("lga_code").collect()] == ["alone", None]
 
 
+def test_sites_of_a_dense_town_need_no_table_of_all_pairs(spark, monkeypatch):
+    written, staged = [], nearby.staged
+    monkeypatch.setattr(nearby, "staged", lambda rows, name: written.append(staged(rows, name)) or written[-1])
+    table = spark.range(1000).selectExpr("'A' AS lga_code", "cast(id AS string) AS global_id", "8 + rand(1) / 50 AS lon", "9 + rand(2) / 50 AS lat", "id AS people")
+    found, _ = nearby.campaign_sites(table, 5, 1)
+    assert found.first().new_people == 999 * 500
+    assert max(rows.count() for rows in written) <= 1000
+
+
 def test_given_tables(spark, odd):
     areas = read_table(spark, odd, "settlement_areas")
     matches = population.settlement_matches(spark, odd)
