@@ -62,7 +62,12 @@ def test_totals_that_no_factors_meet_are_reported(spark):
 
 
 
-@pytest.mark.parametrize("group", [revisions.latest_estimates, revisions.revision_impact_by_ward, planning.standard_estimates, history.estimate_periods])
+USES_OF_GROUPS = {
+    "consistency": lambda e: revisions.mf_consistency(revisions.latest_estimates(e)),
+}
+
+
+@pytest.mark.parametrize("group", [revisions.latest_estimates, revisions.revision_impact_by_ward, planning.standard_estimates, history.estimate_periods, *USES_OF_GROUPS.values()])
 def test_more_estimates_are_grouped_in_more_parts(spark, monkeypatch, capsys, group):
     estimates = spark.createDataFrame([estimate(i, "W1", "A", "M", 4, 1.0) for i in range(400)], ESTIMATES)
     monkeypatch.setattr(revisions, "ROWS_PER_PART", 10)
