@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from popflow.operators import balance, history, planning, revisions
+from popflow.operators import balance, history, pivot, planning, revisions
 from popflow.plans import update
 from popflow.schemas import ESTIMATES
 from popflow.sources.tables import read_estimates
@@ -64,6 +64,7 @@ def test_totals_that_no_factors_meet_are_reported(spark):
 
 USES_OF_GROUPS = {
     "consistency": lambda e: revisions.mf_consistency(revisions.latest_estimates(e)),
+    "pivot": lambda e: pivot.estimate_groups(revisions.latest_estimates(e)),
 }
 
 
