@@ -65,6 +65,7 @@ def test_totals_that_no_factors_meet_are_reported(spark):
 USES_OF_GROUPS = {
     "consistency": lambda e: revisions.mf_consistency(revisions.latest_estimates(e)),
     "pivot": lambda e: pivot.estimate_groups(revisions.latest_estimates(e)),
+    "past pivot": lambda e: pivot.estimate_groups(revisions.latest_estimates(revisions.delivered_by(e, dt.datetime(2900, 1, 1, tzinfo=dt.timezone.utc)))),
 }
 
 
