@@ -67,6 +67,7 @@ USES_OF_GROUPS = {
     "pivot": lambda e: pivot.estimate_groups(revisions.latest_estimates(e)),
     "past pivot": lambda e: pivot.estimate_groups(revisions.latest_estimates(revisions.delivered_by(e, dt.datetime(2900, 1, 1, tzinfo=dt.timezone.utc)))),
     "sources": lambda e: reports.source_comparison(pivot.settlement_pop(revisions.latest_estimates(e), e.selectExpr("global_id", "'Gari' AS name"))),
+    "planning": lambda e: planning.planning_population(planning.standard_estimates(e), e, e.selectExpr("'ward' AS level", "ward_code AS code", "ward_code")),
 }
 
 
