@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from popflow.operators import balance, history, pivot, planning, reports, revisions
+from popflow.operators import balance, history, pivot, places, planning, reports, revisions
 from popflow.plans import update
 from popflow.schemas import ESTIMATES
 from popflow.sources.tables import read_estimates
@@ -68,6 +68,7 @@ USES_OF_GROUPS = {
     "past pivot": lambda e: pivot.estimate_groups(revisions.latest_estimates(revisions.delivered_by(e, dt.datetime(2900, 1, 1, tzinfo=dt.timezone.utc)))),
     "sources": lambda e: reports.source_comparison(pivot.settlement_pop(revisions.latest_estimates(e), e.selectExpr("global_id", "'Gari' AS name"))),
     "planning": lambda e: planning.planning_population(planning.standard_estimates(e), e, e.selectExpr("'ward' AS level", "ward_code AS code", "ward_code")),
+    "people": lambda e: places.settlement_people(planning.standard_estimates(e), "A"),
 }
 
 
