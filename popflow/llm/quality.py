@@ -31,6 +31,7 @@ SPARE_DIMENSIONS, ITERATIONS = 16, 10  # of the search for the leading axes
 SAMPLE_DOCS = 1500  # labelled documents of each class that the space and the votes come from
 NEIGHBOURS = 15
 GOOD = 0.7
+DIGITS = 12  # of a score; the last ones of a product depend on the other texts of its block
 
 # Classes: 0-31 single ASCII marks, then capital, letter, digit, blank, line end.
 _CLASSES = np.zeros(256, dtype=np.int64)
@@ -88,7 +89,7 @@ class Neighbours:
     share: float  # of label 1 among all labelled documents
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(_weighed(counts, self.weights) @ self.axes)
+        return _unit(_weighed(counts, self.weights).astype(float) @ self.axes)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among the votes of the nearest neighbours."""
@@ -99,7 +100,7 @@ class Neighbours:
         nearest = np.argpartition(-alike, near - 1, axis=1)[:, :near]
         weight = np.maximum(np.take_along_axis(alike, nearest, axis=1), 0) ** 8 * self.votes[nearest] + 1e-9
         scores = (weight * self.good[nearest]).sum(axis=1) / weight.sum(axis=1)
-        return np.where(counts.any(axis=1), scores, self.share)
+        return np.where(counts.any(axis=1), scores.round(DIGITS), self.share)
 
 
 TERM_LISTS = "doc_id long, quality int, terms binary, counts binary"
