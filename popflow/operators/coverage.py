population_grid: work out covered cells for many settlements at once

Symptom: The step that shares settlements among map cells took most of the job's CPU time, nearly all of it in Python.
Evidence: A profile shows each settlement paying for its own tables, grouping and some hundred array calls, though most have only about thirty corners. That step took 161 of some 200 task seconds over 39,441 settlements.
Fix: Outlines are cut into strips together, in blocks of about 64 KB. Only settlements whose edges cross are cut again. Every area stays the same to the last bit on the settlements compared, overlapping outlines included.
Effect: at 1 GB of input CPU 3344 -> 1174 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 245 -> 63 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 16324 -> 5468 s, shuffle 7.88 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 9.45 GB, longest task 387 -> 109 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3045 -> 1238 s, shuffle 1.41 -> 1.41 GB, spill 0.14 -> 0.14 GB, read 1.54 -> 1.54 GB, longest task 222 -> 72 s, peak JVM execution memory of a task 2730 -> 2718 MB.

@@ -23,32 +23,65 @@ from popflow.sources.staging import staged
 CELLS_PER_DEGREE = 120  # about one a kilometre
 LEAST_COVERED = 1e-8  # square degrees; smaller settlements cover nothing
 FARTHEST_KM = EARTH_KM * math.pi
-
-
-def _edges(outlines: Iterable[bytes]) -> np.ndarray:
-    """Edges of all outlines that aren't level, upwards: x and y of both ends in cells, and the outline's number."""
-    found = []
-    for number, outline in enumerate(outlines):
-        for ring in (np.asarray(r, dtype=float) for rings in polygons(outline) for r in rings):
-            ends = np.hstack([ring[:-1], ring[1:]]) * CELLS_PER_DEGREE
-            found.append(np.column_stack([ends, np.full(len(ends), number)]))
-    edges = np.concatenate(found) if found else np.zeros((0, 5))
-    edges = edges[edges[:, 1] != edges[:, 3]]
+BLOCK_BYTES = 1 << 16  # outlines are cut into strips together up to about this size
+
+
+def _each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every index as often as its count says, and the numbers from 0 within each."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
+
+
+def _edges(settlements: Iterable[Iterable[bytes]]) -> np.ndarray:
+    """Edges of all outlines that aren't level, upwards: x and y of both ends in cells, and the numbers of outline and settlement."""
+    rings, owners, number = [], [], 0
+    for settlement, outlines in enumerate(settlements):
+        for outline in outlines:
+            own = [ring for polygon in polygons(outline) for ring in polygon]
+            rings += own
+            owners += [(number, settlement)] * len(own)
+            number += 1
+    if not rings:
+        return np.zeros((0, 6))
+    ring = np.repeat(np.arange(len(rings)), [len(r) for r in rings])
+    points = np.concatenate(rings) * CELLS_PER_DEGREE
+    edges = np.hstack([points[:-1], points[1:], np.array(owners)[ring[1:]]])
+    edges = edges[(ring[:-1] == ring[1:]) & (edges[:, 1] != edges[:, 3])]
     falls = edges[:, 1] > edges[:, 3]
     edges[falls, :4] = edges[falls][:, [2, 3, 0, 1]]
     return edges
 
 
-def _strips(edges: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, ...]:
+def _levels(settlement: np.ndarray, height: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each settlement's distinct heights, upwards, and where among them the given ones are."""
+    order = np.lexsort((height, settlement))
+    settlement, height = settlement[order], height[order]
+    new = np.concatenate([[True], (settlement[1:] != settlement[:-1]) | (height[1:] != height[:-1])])
+    place = np.empty(len(order), dtype=int)
+    place[order] = np.cumsum(new) - 1
+    return settlement[new], height[new], place
+
+
+def _strips(edges: np.ndarray, heights: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
     """Edges by strip from west to east: strip, outline, and x at its lower and upper end."""
-    low, high = np.searchsorted(heights, edges[:, 1]), np.searchsorted(heights, edges[:, 3])
-    edge = np.repeat(np.arange(len(edges)), high - low)
-    strip = np.arange(len(edge)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
-    x1, y1, x2, y2, outline = edges[edge].T
-    slope = (x2 - x1) / (y2 - y1)
-    lower, upper = (x1 + (heights[strip + k] - y1) * slope for k in (0, 1))
+    edge, above = _each(high - low)
+    strip = low[edge] + above
+    x1, y1, x2, y2, outline, _ = edges.T
+    x, y, slope = x1[edge], y1[edge], ((x2 - x1) / (y2 - y1))[edge]
+    lower, upper = (x + (heights[strip + k] - y) * slope for k in (0, 1))
     order = np.lexsort((lower + upper, strip))
-    return strip[order], outline[order].astype(int), lower[order], upper[order]
+    return strip[order], outline[edge[order]], lower[order], upper[order]
+
+
+def _is_covered(strip: np.ndarray, outline: np.ndarray) -> np.ndarray:
+    """Whether the places just east of each edge are inside any outline, for edges by strip from west to east."""
+    order = np.lexsort((outline, strip))
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(strip[order]) != 0) | (np.diff(outline[order]) != 0)]))
+    _, nth = _each(np.diff(begins, append=len(order)))
+    enters = np.empty(len(order), dtype=int)
+    enters[order] = np.where(nth % 2 == 0, 1, -1)
+    entered = np.concatenate([[0], np.cumsum(enters)])
+    return entered[1:] > entered[np.searchsorted(strip, strip)]
 
 
 def _left_of(x: np.ndarray, lower: np.ndarray, upper: np.ndarray, height: np.ndarray) -> np.ndarray:
@@ -58,52 +91,67 @@ def _left_of(x: np.ndarray, lower: np.ndarray, upper: np.ndarray, height: np.nda
     return height * np.where(least >= 0, most + least, part) / 2
 
 
-def covered_cells(outlines: Iterable[bytes]) -> pd.DataFrame:
-    """``cell_x, cell_y, covered``: square degrees inside any outline, by map cell.
+def _trapezoids(edges: np.ndarray, of: np.ndarray, heights: np.ndarray) -> np.ndarray:
+    """Covered parts of strips: settlement, bottom, top, then x at both for the west and for the east side.
 
-    A point is inside an outline if a line from it outwards crosses the
-    outline's rings an odd number of times.
+    Strips end at the given heights of each settlement, at corners and where edges cross.
     """
-    edges = _edges(outlines)
-    if not len(edges):
-        return pd.DataFrame({"cell_x": [], "cell_y": [], "covered": []})
-    corner = np.floor(edges[:, :2].min(axis=0))
-    corner[0] = min(corner[0], np.floor(edges[:, 2].min()))
-    edges[:, :4] -= np.tile(corner, 2)
-    heights = np.unique(np.concatenate([edges[:, 1], edges[:, 3], np.arange(1, np.ceil(edges[:, 3].max()))]))
-    while True:
-        strip, outline, lower, upper = _strips(edges, heights)
+    found = []
+    while len(edges):
+        owner = edges[:, 5].astype(int)
+        of, heights, place = _levels(np.concatenate([owner, owner, of]), np.concatenate([edges[:, 1], edges[:, 3], heights]))
+        strip, outline, lower, upper = _strips(edges, heights, *np.split(place[: 2 * len(edges)], 2))
         beside = strip[1:] == strip[:-1]
         # Neighbours in the middle of a strip that are the other way round at one end cross inside it.
         gaps = lower[1:] - lower[:-1], upper[1:] - upper[:-1]
         crossing = beside & (np.minimum(*gaps) < -1e-12) & (np.maximum(*gaps) > 1e-12)
-        share = gaps[0][crossing] / (gaps[0][crossing] - gaps[1][crossing])
-        at = heights[strip[1:][crossing]] + share * np.diff(heights)[strip[1:][crossing]]
-        more = np.union1d(heights, at)
-        if len(more) == len(heights) or np.diff(more).min() < 1e-13:
-            break
-        heights = more
-    first = np.searchsorted(strip, strip)  # of the edge's strip
-    inside = np.zeros(len(strip), dtype=bool)
-    for number in np.unique(outline):
-        crossed = np.concatenate([[0], np.cumsum(outline == number)])
-        inside |= (crossed[1:] - crossed[first]) % 2 == 1
-    left = np.flatnonzero(inside[:-1] & beside)
-    sides = lower[left], upper[left], lower[left + 1], upper[left + 1]
-    height, row = np.diff(heights)[strip[left]], np.floor((heights[strip[left]] + heights[strip[left] + 1]) / 2)
-    west, east = np.floor(np.minimum(sides[0], sides[1])), np.floor(np.maximum(sides[2], sides[3]))
-    columns = (east - west).astype(int) + 1
-    part = np.repeat(np.arange(len(left)), columns)
-    column = np.arange(len(part)) - np.repeat(np.cumsum(columns) - columns, columns) + west[part]
-    up_to = lambda x: _left_of(x, sides[0][part], sides[1][part], height[part]) - _left_of(x, sides[2][part], sides[3][part], height[part])
-    table = pd.DataFrame({"cell_x": column + corner[0], "cell_y": row[part] + corner[1], "covered": (up_to(column + 1) - up_to(column)) / CELLS_PER_DEGREE**2})
-    return table[table.covered > 0].groupby(["cell_x", "cell_y"], as_index=False).sum()
+        share, crossed = gaps[0][crossing] / (gaps[0][crossing] - gaps[1][crossing]), strip[1:][crossing]
+        at = heights[crossed] + share * np.diff(heights)[crossed]
+        more_of, more, _ = _levels(np.concatenate([of, of[crossed]]), np.concatenate([heights, at]))
+        close = more_of[1:][(np.diff(more_of) == 0) & (np.diff(more) < 1e-13)]
+        count = lambda numbers: np.bincount(numbers, minlength=of[-1] + 1)
+        again = (count(more_of) > count(of)) & (count(close) == 0)  # settlements to cut at more heights
+        left = np.flatnonzero(_is_covered(strip, outline)[:-1] & beside & ~again[of[strip[:-1]]])
+        at = strip[left]
+        found.append([of[at], heights[at], heights[at + 1], lower[left], upper[left], lower[left + 1], upper[left + 1]])
+        edges, of, heights = edges[again[owner]], more_of[again[more_of]], more[again[more_of]]
+    return np.concatenate(found, axis=1)
+
+
+def covered_cells(*settlements: Iterable[bytes]) -> pd.DataFrame:
+    """``settlement, cell_x, cell_y, covered``: square degrees inside any outline of a settlement, by map cell.
+
+    Each argument has the outlines of one settlement, which ``settlement`` numbers
+    from 0.  A point is inside an outline if a line from it outwards crosses the
+    outline's rings an odd number of times.
+    """
+    edges = _edges(settlements)
+    if not len(edges):
+        return pd.DataFrame({"settlement": [], "cell_x": [], "cell_y": [], "covered": []})
+    owner = edges[:, 5].astype(int)
+    corner, top = np.full((len(settlements), 2), np.inf), np.zeros(len(settlements))
+    np.minimum.at(corner, owner, np.floor(np.minimum(edges[:, :2], edges[:, 2:4])))
+    edges[:, :4] -= np.tile(corner[owner], 2)
+    np.maximum.at(top, owner, np.ceil(edges[:, 3]))
+    of, row = _each(np.maximum(top - 1, 0).astype(int))
+    settlement, bottom, top, *sides = _trapezoids(edges, of, row + 1)
+    west, east = np.floor(np.minimum(*sides[:2])), np.floor(np.maximum(*sides[2:]))
+    part, step = _each((east - west).astype(int) + 1)
+    column, height, sides = west[part] + step, (top - bottom)[part], [x[part] for x in sides]
+    up_to = lambda x: _left_of(x, *sides[:2], height) - _left_of(x, *sides[2:], height)
+    settlement, row = settlement[part].astype(int), np.floor((bottom + top) / 2)[part]
+    covered = (up_to(column + 1) - up_to(column)) / CELLS_PER_DEGREE**2
+    table = pd.DataFrame({"settlement": settlement, "cell_x": column + corner[settlement, 0], "cell_y": row + corner[settlement, 1], "covered": covered})
+    return table[table.covered > 0].groupby(["settlement", "cell_x", "cell_y"], as_index=False).sum()
 
 
 def _cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for global_id, outlines in zip(batch["global_id"], batch["outlines"]):
-            yield covered_cells(outlines).astype({"cell_x": int, "cell_y": int}).assign(global_id=global_id)
+        size = np.cumsum([sum(map(len, outlines)) for outlines in batch["outlines"]])
+        for _, block in batch.groupby(size // BLOCK_BYTES):
+            cells = covered_cells(*block["outlines"]).astype({"settlement": int, "cell_x": int, "cell_y": int})
+            owner = cells.pop("settlement")
+            yield cells.assign(global_id=block["global_id"].to_numpy()[owner])
 
 
 def settlement_cells(areas: DataFrame) -> DataFrame:

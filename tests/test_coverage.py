@@ -7,6 +7,7 @@ import random
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from popflow.functions.outlines import polygons
@@ -57,6 +58,20 @@ def test_covered_cells_equal_sampled_ones(seed):
         assert found.get(cell, 0) == pytest.approx(sampled.get(cell, 0), abs=0.04 / 120**2)
 
 
+def test_settlements_cut_together_equal_those_cut_alone():
+    rng = random.Random(7)
+    ring = lambda n, x: (lambda p: [*p, p[0]])([(x + rng.random() / 40, -2 + rng.random() / 40) for _ in range(n)])
+    outlines = [[shape([ring(3 + i % 7, i % 3)]) for _ in range(i % 4)] for i in range(40)] + [[shape()], [shape([square(1, 1, 0.01)])]]
+    together = coverage.covered_cells(*outlines)
+    for i, own in enumerate(outlines):
+        alone = coverage.covered_cells(own)
+        columns = ["cell_x", "cell_y", "covered"]
+        assert together.loc[together.settlement == i, columns].to_numpy().tolist() == alone[columns].to_numpy().tolist()
+    ids = [None, *map(str, range(1, len(outlines)))]
+    [table] = coverage._cover([pd.DataFrame({"global_id": ids, "outlines": outlines})])
+    assert table.global_id.tolist() == [ids[int(i)] for i in together.settlement]
+
+
 def test_grid_holds_all_people(spark, odd):
     found = population.population_grid(spark, odd).toPandas()
     assert not found.duplicated(["source", "cell_x", "cell_y"]).any() and (found.people >= 0).all()
