op10_order_fingerprints: fewer steps for each word of a text

Symptom: Nearly all CPU time of the job goes into the fingerprint expression, which runs over every text twice.
Evidence: The stage that writes fingerprints took 162 task seconds, the next longest 14. Timed part by part, numbering repeated runs, finding words and writing marks led. Each character was tested against every range of unspaced scripts, each run was compared with both neighbours, twice, and marks were also made for elements that have none.
Fix: The word pattern names plain ASCII first, a run is compared with the one before it only, and marks are made only where a bin begins. Fingerprints stay the same: none of those compared differs, and a test pins those of odd texts to what they were.
Effect: at 0.6 GB of input CPU 1341 -> 964 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 90 -> 57 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 12251 -> 8123 s, shuffle 9.53 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 9.01 GB, longest task 106 -> 66 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 694 -> 552 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -20,8 +20,8 @@ from popflow.llm.arrays import let, running
 WORDS = 3  # of an element
 # Scripts written without blanks (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each character is a word.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
-# Longer runs of other characters are cut, so they can be alike in part.
-WORD = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}"
+# Longer runs of other characters are cut, so they can be alike in part.  Plain ASCII is named first, as most characters need no other test then.
+WORD = rf"[!-~[^\x20\x09-\x0D{_UNSPACED}]]{{1,24}}|[{_UNSPACED}]"
 BIN_BITS = 6  # a fingerprint has a mark for each of 64 bins
 IN_ORDER = 2  # elements that make a mark
 MARK_DIGITS = 4  # hexadecimal
@@ -64,27 +64,27 @@ def _elements(words: Column) -> Column:
 
 def _numbered(elements: Column) -> Column:
     """The elements in order of a hash that also counts how often each came before."""
-    again = lambda x, i: F.coalesce((_hash(x) == _hash(F.get(elements, i - 1))) | (_hash(x) == _hash(F.get(elements, i + 1))), F.lit(False))
+    again = lambda x, i: _hash(x).eqNullSafe(_hash(F.get(elements, i - 1)))
     number = lambda x, n: _element(F.xxhash64(_hash(x), n), _position(x))
-    once = F.transform(F.filter(elements, lambda x, i: ~again(x, i)), lambda x: number(x, F.lit(0)))
-    count = lambda repeated: let(_run_starts(repeated), lambda starts: F.transform(repeated, lambda x, i: number(x, i - F.get(starts, i))))
-    return F.sort_array(F.concat(once, let(F.filter(elements, again), count)))
+    first = F.transform(F.filter(elements, lambda x, i: ~again(x, i)), lambda x: number(x, F.lit(0)))
+    count = lambda repeats: let(_run_starts(repeats), lambda starts: F.transform(repeats, lambda x, i: number(x, i - F.get(starts, i) + 1)))
+    return F.sort_array(F.concat(first, let(F.filter(elements, again), count)))
 
 
 def _marks(least: Column) -> Column:
     """Marks by bin, from the one or two least elements of each bin."""
 
-    def mark(x: Column, i: Column) -> Column:
-        after = F.get(least, i + 1)
+    def mark(x: Column, after: Column) -> Column:
         other = F.when(_bin(x) == _bin(after), after)
         in_order = F.when(_position(other) < _position(x), F.xxhash64(_hash(other), _hash(x))).otherwise(F.xxhash64(_hash(x), _hash(other)))
-        return F.struct(_bin(x).alias("bin"), F.lpad(F.hex(in_order.bitwiseAND(F.lit(16**MARK_DIGITS - 1))), MARK_DIGITS, "0").alias("mark"), _new_bin(least, x, i - 1).alias("first"))
+        return F.struct(_bin(x).alias("bin"), F.lpad(F.hex(in_order.bitwiseAND(F.lit(16**MARK_DIGITS - 1))), MARK_DIGITS, "0").alias("mark"))
 
-    return F.map_from_entries(F.transform(F.filter(F.transform(least, mark), lambda m: m["first"]), lambda m: F.struct(m["bin"], m["mark"])))
+    marks = F.transform(least, lambda x, i: F.when(_new_bin(least, x, i - 1), mark(x, F.get(least, i + 1))))
+    return F.map_from_entries(F.filter(marks, lambda m: m.isNotNull()))
 
 
 def _new_bin(elements: Column, x: Column, before: Column) -> Column:
-    return F.coalesce(_bin(x) != _bin(F.get(elements, before)), F.lit(True))
+    return ~_bin(x).eqNullSafe(_bin(F.get(elements, before)))
 
 
 def fingerprint(text: Column) -> Column:

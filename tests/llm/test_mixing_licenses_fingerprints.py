@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -148,3 +149,13 @@ def test_fingerprints_of_odd_rows(spark):
     marks = {r.doc_id: r.f for r in rows}
     assert marks[3] == marks[4] == marks[5] == edit_fingerprints.NO_MARK * 64
     assert all(len(r.f) == 256 for r in rows)
+
+
+def test_fingerprints_stay_comparable_with_stored_ones(spark):
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdefgh", k=rng.choice([1, 2, 5, 30, 60]))) for _ in range(400)]
+    wide = "".join(chr(c) for c in range(1, 0xD800, 7)) + "".join(chr(c) for c in range(0xE000, 0x110000, 997))
+    texts = [None, "", " \n", "one", "one two", "again " * 500, " ".join(words), " ".join(words + words[:90] + words[:40] * 3), wide, "a\u00a0b\x1fc\x7fd\u0e01e\u4e00\u4e00\u4e00"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", edit_fingerprints.fingerprint(F.col("text")).alias("f")).collect()
+    marks = "".join(r.f for r in sorted(rows))
+    assert hashlib.sha256(marks.encode()).hexdigest() == "8c0bcb93604728afaba6fbf7dd9495b1dd57f9002393c36feba425ac0d11809f"
